@@ -21,10 +21,11 @@ from tastescope.sources.scratch import materialize
 PENALTY = 0.001
 MAX_ITERATIONS = 10
 
-# A gradient is as large as the model, so it is summed in a tree with about this many inputs per
-# node, and computed over blocks of examples that are not much smaller than it.
-GRADIENTS_PER_MERGE = 16
+# Every task and every block of examples yields a gradient as large as the model. So neither may be
+# small, and the tasks' gradients are summed in a tree with a limited number of inputs per node.
+EXAMPLES_PER_TASK = 40_000
 BLOCK_MEGABYTES = 16
+GRADIENTS_PER_MERGE = 16
 
 
 class DomainClassifier:
@@ -144,7 +145,8 @@ class TrainingSet:
         """Fit weights with an L2 ``penalty`` and unpenalized intercepts."""
         if not self.size:
             raise ValueError("there are no labelled examples to train on")
-        tasks = shuffle_width(self.examples.sparkSession)
+        spark = self.examples.sparkSession
+        tasks = min(math.ceil(self.size / EXAMPLES_PER_TASK), shuffle_width(spark))
         estimator = LogisticRegression(
             family=family,
             regParam=penalty,
@@ -154,6 +156,7 @@ class TrainingSet:
             aggregationDepth=max(2, math.ceil(math.log(tasks, GRADIENTS_PER_MERGE))),
             maxBlockSizeInMB=BLOCK_MEGABYTES,
         )
-        indexed = self.index.encoder(self.label, "label_index").transform(self.examples)
+        encoder = self.index.encoder(self.label, "label_index")
+        indexed = encoder.transform(self.examples.coalesce(tasks))
         decoder = self.index.decoder("prediction", "predicted")
         return DomainClassifier(PipelineModel([self.vectorizer, estimator.fit(indexed), decoder]))

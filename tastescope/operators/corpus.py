@@ -20,7 +20,7 @@ def id_table(spark: SparkSession, ids: Sequence[int]) -> DataFrame:
 
 def select_seeds(courses: DataFrame, seed_ids: DataFrame) -> DataFrame:
     """The rows whose ``id`` is asked for; repeated, null and unknown ids change nothing."""
-    return courses.join(seed_ids.select("id").distinct(), "id", "left_semi")
+    return courses.join(seed_ids.select("id"), "id", "left_semi")
 
 
 def in_seed_languages(courses: DataFrame, seed_ids: DataFrame) -> DataFrame:

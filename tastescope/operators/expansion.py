@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastescope.operators.audience import Audience
 from tastescope.operators.joins import Lookup
+from tastescope.session import shuffle_width
 from tastescope.sources.scratch import materialize
 
 # A user or domain with more edges than this is split into slices that different tasks join.
@@ -56,10 +57,12 @@ def _with_slices(edges: DataFrame, counts: DataFrame, node: str, size: int) -> D
 
 def _pass_scores(edges: DataFrame, scores: DataFrame, source: str, target: str) -> DataFrame:
     """Give each ``target`` node the hit-weighted mean score of its ``source`` nodes."""
+    keys = [source, f"{source}_slice"]
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    copies = scores.select(source, "score", every_slice.alias(f"{source}_slice"))
+    copies = scores.select(source, every_slice, "score").toDF(*keys, "score")
     return (
-        edges.join(copies, [source, f"{source}_slice"])
+        edges.repartition(shuffle_width(edges.sparkSession), *keys)
+        .join(copies.hint("shuffle_hash"), keys)
         .groupBy(target)
         .agg(
             F.max(f"{target}_slices").alias("slices"),

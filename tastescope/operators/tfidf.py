@@ -3,14 +3,14 @@
 A term is either a hash bucket or the token itself. Its weight is ``tf · ln((N + 1) / (df + 1))``.
 """
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastescope.functions.arrays import sparse_vector
+from tastescope.functions.arrays import evaluated_once, sparse_vector
 from tastescope.operators.joins import Lookup
 from tastescope.operators.ranking import by_score, top_per_group
 from tastescope.sources.scratch import materialize
@@ -18,6 +18,8 @@ from tastescope.sources.tables import write_table
 
 BUCKETS = 10_000
 
+_SAVED = ("documents", "frequencies", "weights")
+
 
 @dataclass(frozen=True)
 class TfIdfIndex:
@@ -25,11 +27,13 @@ class TfIdfIndex:
 
     Attributes:
         documents: ``(id, lang)`` of every document, those without tokens too.
-        frequencies: ``(term, df, n_documents, idf)``, with ``lang`` if fitted per language.
+        counts: ``(id, lang, term, tf)``, which is cheaper to read than the weights.
+        frequencies: ``(term, df, idf)``, with ``lang`` if they were fitted per language.
         weights: ``(id, lang, term, tf, df, weight)``.
     """
 
     documents: DataFrame
+    counts: DataFrame
     frequencies: DataFrame
     weights: DataFrame
 
@@ -47,32 +51,43 @@ class TfIdfIndex:
             documents = documents.where(F.col("lang").isNotNull())
         stored = materialize(_term_rows(documents, buckets))
         listed = stored.where("is_first").select("id", "lang")
-        counts = stored.where(F.col("term").isNotNull())
+        counts = stored.where(F.col("term").isNotNull()).drop("is_first")
         frequencies = Lookup(_fit_frequencies(listed, counts, scope), *scope, "term")
-        weight = (F.col("tf") * F.col("idf")).alias("weight")
-        weights = frequencies.attach(counts).select("id", "lang", "term", "tf", "df", weight)
-        return cls(listed, frequencies.table, weights)
+        weights = frequencies.attach(counts).select(*counts.columns, "df", _weight())
+        return cls(listed, counts, frequencies.table, weights)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TfIdfIndex":
         """An index from ``save``, to search again without the texts."""
-        return cls(*(spark.read.parquet(f"{path}/{part.name}") for part in fields(cls)))
+        documents, frequencies, weights = (spark.read.parquet(f"{path}/{name}") for name in _SAVED)
+        return cls(documents, weights.drop("df", "weight"), frequencies, weights)
 
     def save(self, path: str) -> "TfIdfIndex":
-        """Store the three tables below ``path`` and return the index that reads them."""
-        names = (part.name for part in fields(self))
-        return TfIdfIndex(*(write_table(getattr(self, name), f"{path}/{name}") for name in names))
+        """Store the index as tables below ``path``, and return the index that reads them."""
+        documents, frequencies, weights = (
+            write_table(getattr(self, name), f"{path}/{name}") for name in _SAVED
+        )
+        return TfIdfIndex(documents, weights.drop("df", "weight"), frequencies, weights)
 
     def in_language(self, lang: str) -> "TfIdfIndex":
         """The documents of one language, with their weights unchanged."""
-        matches = F.col("lang") == lang
-        return TfIdfIndex(
-            self.documents.where(matches), self.frequencies, self.weights.where(matches)
+        documents, counts, weights = (
+            rows.where(F.col("lang") == lang)
+            for rows in (self.documents, self.counts, self.weights)
         )
+        return TfIdfIndex(documents, counts, self.frequencies, weights)
+
+    def weigh(self, counts: DataFrame) -> DataFrame:
+        """Add ``idf`` and ``weight`` to the term counts of a few documents, known or new.
+
+        Terms that the corpus never used are left out.
+        """
+        fitted = self.frequencies.drop("df")
+        return counts.join(fitted, fitted.drop("idf").columns).select("*", _weight())
 
 
 def term_counts(documents: DataFrame, buckets: int | None = BUCKETS) -> DataFrame:
-    """``(id, lang, term, tf)``. Counting into hash buckets needs no shuffle."""
+    """``(id, lang, term, tf)``, counted without a shuffle."""
     return _term_rows(documents, buckets).where(F.col("term").isNotNull()).drop("is_first")
 
 
@@ -116,27 +131,38 @@ def _hash_tokens(documents: DataFrame, buckets: int) -> DataFrame:
 
 def _term_rows(documents: DataFrame, buckets: int | None) -> DataFrame:
     """Term counts in which ``is_first`` marks one row per document, even one without a term."""
+    rows = _token_rows(documents) if buckets is None else _bucket_rows(documents, buckets)
     is_first = F.coalesce("pos", F.lit(0)) == 0
-    if buckets is None:
-        tokens = documents.select("id", "lang", F.posexplode_outer("tokens").alias("pos", "term"))
-        return tokens.groupBy("id", "lang", "term").agg(
-            F.count("term").alias("tf"), F.bool_or(is_first).alias("is_first")
-        )
-    counts = F.arrays_zip("hashed.indices", "hashed.values")
-    entries = _hash_tokens(documents, buckets).select(
-        "id", "lang", F.posexplode_outer(counts).alias("pos", "entry")
+    return rows.select("id", "lang", "term", F.col("tf").cast("bigint"), is_first.alias("is_first"))
+
+
+def _bucket_rows(documents: DataFrame, buckets: int) -> DataFrame:
+    rows = _hash_tokens(documents, buckets).select(
+        "id", "lang", "hashed.values", F.posexplode_outer("hashed.indices").alias("pos", "term")
+    )
+    return rows.withColumn("tf", F.get("values", "pos"))
+
+
+def _token_rows(documents: DataFrame) -> DataFrame:
+    """Count within each row: once sorted, equal tokens form a run whose length is their count."""
+    ordered = documents.select("id", "lang", evaluated_once(F.sort_array("tokens")).alias("tokens"))
+    run_ends = F.filter(
+        F.sequence(F.lit(0), F.size("tokens")),
+        lambda at: ~F.get("tokens", at).eqNullSafe(F.get("tokens", at + 1)),
     )
-    return entries.select(
-        "id",
-        "lang",
-        F.col("entry.indices").alias("term"),
-        F.col("entry.values").cast("bigint").alias("tf"),
-        is_first.alias("is_first"),
+    runs = ordered.withColumn("ends", run_ends).select(
+        "*", F.posexplode_outer("ends").alias("pos", "end")
     )
+    previous_end = F.coalesce(F.get("ends", F.col("pos") - 1), F.lit(-1))
+    return runs.withColumns({"term": F.get("tokens", "end"), "tf": F.col("end") - previous_end})
 
 
 def _fit_frequencies(documents: DataFrame, counts: DataFrame, scope: list[str]) -> DataFrame:
     used = counts.groupBy(*scope, "term").agg(F.count("*").alias("df"))
-    sizes = documents.groupBy(*scope).agg(F.count("*").alias("n_documents"))
-    sized = used.join(sizes, scope) if scope else used.withColumn("n_documents", sizes.scalar())
-    return sized.withColumn("idf", F.ln((F.col("n_documents") + 1) / (F.col("df") + 1)))
+    sizes = documents.groupBy(*scope).agg(F.count("*").alias("size"))
+    sized = used.join(sizes, scope) if scope else used.withColumn("size", sizes.scalar())
+    return sized.select(*used.columns, F.ln((F.col("size") + 1) / (F.col("df") + 1)).alias("idf"))
+
+
+def _weight() -> Column:
+    return (F.col("tf") * F.col("idf")).alias("weight")

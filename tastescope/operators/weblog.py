@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastescope.functions.arrays import evaluated_once
 from tastescope.functions.numbers import parse_integer
 from tastescope.functions.times import log_time_millis, utc_day
 from tastescope.functions.urls import percent_decode, strict_domain, strict_domain_matches
@@ -17,7 +18,8 @@ def parse_log(lines: DataFrame) -> DataFrame:
         "ts": F.get("fields", 1),
         "url": F.get("fields", 2),
     }
-    return lines.withColumn("fields", F.split("line", r"\s+", 4)).withColumns(fields).drop("fields")
+    split = lines.withColumn("fields", evaluated_once(F.split("line", r"\s+", 4)))
+    return split.withColumns(fields).drop("fields")
 
 
 def log_hits(lines: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def log_hits(lines: DataFrame) -> DataFrame:
 
 def dated_hits(hits: DataFrame) -> DataFrame:
     """The hits with a usable time, and its UTC ``hit_day``."""
-    dated = hits.withColumn("hit_day", utc_day(log_time_millis(F.col("ts"))))
+    dated = hits.withColumn("hit_day", evaluated_once(utc_day(log_time_millis(F.col("ts")))))
     return dated.dropna(subset="hit_day")
 
 
@@ -65,7 +67,7 @@ def daily_visits(lines: DataFrame) -> DataFrame:
     """``(uid, visit_day, visits)``: each user's requests of one UTC day, oldest first."""
     requests = (
         parse_log(lines)
-        .select("id", "url", log_time_millis(F.col("ts")).alias("timestamp"))
+        .select("id", "url", evaluated_once(log_time_millis(F.col("ts"))).alias("timestamp"))
         .where(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & (F.col("url") != ""))
     )
     days = requests.groupBy("id", utc_day(F.col("timestamp")).alias("visit_day")).agg(

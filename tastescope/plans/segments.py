@@ -8,15 +8,15 @@ from tastescope.models.classifier import DomainClassifier, TrainingSet
 from tastescope.operators.audience import Audience
 from tastescope.operators.visits import EXAMPLE, example_counts, unlabelled_counts
 from tastescope.operators.weblog import log_hits
-from tastescope.sources.scratch import materialize, result_path
+from tastescope.sources.scratch import materialize, result_path, working_path
 from tastescope.sources.tables import read_table, write_table
 
 PREDICTION = ("predicted", "probability")
 
 
 def train_and_save(spark: SparkSession, data_dir: str) -> str:
-    """Train the standard model on a data folder's histories and return where it was saved."""
-    path = result_path(spark, "model")
+    """Train the standard model on a data folder and save it for this application's use."""
+    path = working_path(spark)
     TrainingSet.of_histories(_histories(spark, data_dir)).fit().save(path)
     return path
 
@@ -33,7 +33,7 @@ def segment_train_heuristic(
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model's predictions beside those of its copy, saved over an untrained model and loaded."""
-    path = result_path(spark, "model")
+    path = working_path(spark)
     training = TrainingSet.of_histories(_histories(spark, data_dir))
     training.fit(max_iterations=0).save(path)
     model = training.fit()

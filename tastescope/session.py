@@ -19,7 +19,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session; ``settings`` and anything given to spark-submit win over ``TUNING``."""
-    builder = SparkSession.builder.appName("tastescope").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("tastescope").config(
+        map={"spark.ui.enabled": "false", **(settings or {})}
+    )
     spark = (builder.master(master) if master else builder).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in TUNING.items():
