@@ -21,18 +21,9 @@ STANDARD_HOST = (
 )
 
 
-def strict_domain_matches(url: Column) -> Column:
-    """A list of the URL's strict domain, or an empty one.
-
-    Exploding it extracts and filters in one step; a filter on ``strict_domain`` would be pushed
-    below the projection and run the pattern twice.
-    """
-    return F.regexp_extract_all(F.replace(url, F.lit("%2F"), F.lit("/")), F.lit(STRICT_DOMAIN))
-
-
 def strict_domain(url: Column) -> Column:
     """The host without ``www.`` or a final dot, in its own case and escapes; null if rejected."""
-    return F.get(strict_domain_matches(url), 0)
+    return _first_group(F.replace(url, F.lit("%2F"), F.lit("/")), STRICT_DOMAIN)
 
 
 def heuristic_domain(url: Column) -> Column:
@@ -57,9 +48,13 @@ def domain_rule(name: str) -> Callable[[Column], Column]:
 
 def standard_host(url: Column) -> Column:
     """The host of a URL of any scheme, without user info and port; null if there is none."""
-    return F.get(F.regexp_extract_all(url, F.lit(STANDARD_HOST)), 0)
+    return _first_group(url, STANDARD_HOST)
 
 
 def percent_decode(domain: Column) -> Column:
     """The domain percent-decoded once as UTF-8; unchanged if any escape is incomplete."""
     return F.when(domain.rlike("%(?![0-9A-Fa-f]{2})"), domain).otherwise(F.try_url_decode(domain))
+
+
+def _first_group(text: Column, pattern: str) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tastescope.models.classifier import MAX_ITERATIONS, PENALTY, DomainClassifier, TrainingSet
 from tastescope.models.insights import score_log_users
 from tastescope.operators.visits import EXAMPLE, count_domains, domain_lists
-from tastescope.operators.weblog import log_hits
 from tastescope.sources.files import read_histories, read_lines
 from tastescope.sources.tables import write_table
 
@@ -41,5 +40,5 @@ def score_histories(spark: SparkSession, histories: str, model: str, output: str
 
 def score_log(spark: SparkSession, log: str, model: str, output: str) -> DataFrame:
     """Predict the segment of every user in raw log files with a saved model."""
-    hits = log_hits(read_lines(spark, log))
-    return write_table(score_log_users(DomainClassifier.load(model), hits), output)
+    scored = score_log_users(DomainClassifier.load(model), read_lines(spark, log))
+    return write_table(scored, output)

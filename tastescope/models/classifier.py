@@ -119,14 +119,11 @@ class TrainingSet:
 
     @classmethod
     def of_counts(
-        cls,
-        counts: DataFrame,
-        label: str = LABEL,
-        rule: str = "strict",
-        vocabulary_size: int = features.VOCABULARY_SIZE,
+        cls, counts: DataFrame, label: str = LABEL, rule: str = "strict"
     ) -> "TrainingSet":
         """Learn the vocabulary and the labels from stored counts, and from nothing else."""
-        vectorizer = features.fit_vectorizer(counts, rule, vocabulary_size)
+        vocabulary = features.most_visited(features.domain_totals(counts))
+        vectorizer = features.vectorizer_for(vocabulary, rule)
         examples = materialize(features.vectorize_counts(counts, vectorizer))
         return cls(counts, examples, label, vectorizer, LabelIndex.fit(examples, label))
 

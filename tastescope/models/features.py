@@ -45,16 +45,14 @@ def domain_totals(counts: DataFrame) -> DataFrame:
     )
 
 
-def fit_vectorizer(
-    counts: DataFrame, rule: str = "strict", size: int = VOCABULARY_SIZE
-) -> CountVectorizerModel:
-    """A vectorizer over the most visited domains.
+def vectorizer_for(vocabulary: DataFrame, rule: str = "strict") -> CountVectorizerModel:
+    """A vectorizer over the domains of a vocabulary from ``most_visited``, fresh or stored.
 
-    MLlib breaks ties at the cut arbitrarily, so it is shown only the domains already chosen.
+    Left to choose for itself, MLlib would break ties at the cut arbitrarily.
     """
     column = rule + INPUT_SUFFIX
-    chosen = most_visited(domain_totals(counts), size).select(F.array("domain").alias(column))
-    fitted = CountVectorizer(inputCol=column, outputCol="features", vocabSize=size).fit(chosen)
+    estimator = CountVectorizer(inputCol=column, outputCol="features", vocabSize=VOCABULARY_SIZE)
+    fitted = estimator.fit(vocabulary.select(F.array("domain").alias(column)))
     if fitted.vocabulary:
         return fitted
     return CountVectorizerModel.from_vocabulary([PLACEHOLDER_DOMAIN], column, "features")

@@ -5,13 +5,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastescope.functions.urls import domain_rule
 from tastescope.models.classifier import DomainClassifier, TrainingSet
 from tastescope.models.features import PLACEHOLDER_DOMAIN
 from tastescope.operators.audience import Audience
 from tastescope.operators.ranking import SCORE_PLACES, top_per_group
 from tastescope.operators.visits import LABEL
-from tastescope.operators.weblog import user_domain_counts
+from tastescope.operators.weblog import log_hits, user_domain_counts
 from tastescope.sources.scratch import materialize
 
 # Users whose id is a multiple of this are kept out of the membership model's training.
@@ -40,10 +39,9 @@ def telling_domains(model: DomainClassifier, training: TrainingSet, k: int = 20)
     return explained.select(label, "rank", "domain", "weight", "n_visits")
 
 
-def score_log_users(model: DomainClassifier, hits: DataFrame) -> DataFrame:
-    """``(id, n_hits, gender_age, probability)`` for each known user, from all of their hits."""
-    if model.rule != "strict":
-        hits = hits.withColumn("domain", domain_rule(model.rule)(F.col("url")))
+def score_log_users(model: DomainClassifier, lines: DataFrame) -> DataFrame:
+    """``(id, n_hits, gender_age, probability)`` for each known user of raw log lines."""
+    hits = log_hits(lines, model.rule)
     return model.predict_counts(user_domain_counts(hits)).select(
         "id", F.col("n_visits").alias("n_hits"), F.col("predicted").alias(LABEL), "probability"
     )

@@ -2,18 +2,24 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The model holds a weight per label and domain; a column with more values is no set of segments.
 MAX_LABELS = 10_000
 
 
+def number_labels(examples: DataFrame, column: str) -> DataFrame:
+    """``(column, label_index, n_examples)``, numbered from 0 with the most frequent label first."""
+    counts = examples.groupBy(column).agg(F.count("*").alias("n_examples"))
+    place = F.row_number().over(Window.orderBy(F.desc("n_examples"), column))
+    return counts.select(column, (place - 1).alias("label_index"), "n_examples")
+
+
 @dataclass(frozen=True)
 class LabelIndex:
-    """Labels numbered from 0, the most frequent first, with their numbers of examples."""
+    """The numbering of ``number_labels``, as a mapping in both directions."""
 
     labels: list[str]
     frequencies: list[int]
@@ -21,11 +27,10 @@ class LabelIndex:
     @classmethod
     def fit(cls, examples: DataFrame, column: str) -> "LabelIndex":
         """Number the values of ``column``, given one row per example."""
-        counts = examples.groupBy(column).count().orderBy(F.desc("count"), column)
-        rows = counts.take(MAX_LABELS + 1)
+        rows = number_labels(examples, column).orderBy("label_index").take(MAX_LABELS + 1)
         if len(rows) > MAX_LABELS:
             raise ValueError(f"{column} has more than {MAX_LABELS} different labels")
-        return cls([row[column] for row in rows], [row["count"] for row in rows])
+        return cls([row[column] for row in rows], [row.n_examples for row in rows])
 
     def encoder(self, label: str, index: str) -> StringIndexerModel:
         """A transformer that adds the column ``index`` for the column ``label``."""
@@ -34,12 +39,3 @@ class LabelIndex:
     def decoder(self, index: str, label: str) -> IndexToString:
         """A transformer that adds the column ``label`` for the column ``index``."""
         return IndexToString(labels=self.labels, inputCol=index, outputCol=label)
-
-    def as_table(self, spark: SparkSession, column: str) -> DataFrame:
-        """``(column, label_index, n_examples)``."""
-        columns = {
-            column: pa.array(self.labels, pa.string()),
-            "label_index": pa.array(range(len(self.labels)), pa.int32()),
-            "n_examples": pa.array(self.frequencies, pa.int64()),
-        }
-        return spark.createDataFrame(pa.table(columns))

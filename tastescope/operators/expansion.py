@@ -8,10 +8,10 @@ from tastescope.operators.joins import Lookup
 from tastescope.session import shuffle_width
 from tastescope.sources.scratch import materialize
 
-# A user or domain with more edges than this is split into slices that different tasks join.
-EDGES_PER_SLICE = 100_000
+# A user or domain with more edges than this is split into slices that different tasks handle.
+EDGES_PER_SLICE = 50_000
 
-# Sweeps within one plan share the shuffled edges; saving the scores bounds the cost of a failure.
+# Sweeps within one plan share the shuffled edges; saving in between bounds the cost of a failure.
 SWEEPS_PER_SAVE = 5
 
 
@@ -27,46 +27,54 @@ def expand_audience(
     its hits' users, and then each non-member takes the mean score of their hits' domains.
     """
     counts = materialize(user_counts)
-    edges = audience.flag(counts)
-    for node in ("id", "domain"):
-        edges = _with_slices(edges, counts, node, edges_per_slice)
-    edges = materialize(edges)
-
-    users = edges.groupBy("id").agg(
-        F.max("id_slices").alias("slices"),
-        F.max("autouser").alias("autouser"),
-        F.max("autouser").cast("double").alias("score"),
-    )
+    users = _Side(counts, "id", "domain", edges_per_slice, audience)
+    domains = _Side(counts, "domain", "id", edges_per_slice)
+    received = counts.select("id", F.lit(0.0).alias("received")).limit(0)
     for sweep in range(sweeps):
         if sweep and sweep % SWEEPS_PER_SAVE == 0:
-            users = materialize(users)
-        domains = _pass_scores(edges, users, "id", "domain")
-        users = _pass_scores(edges, domains, "domain", "id").withColumn(
-            "score", F.when(F.col("autouser") == 1, 1.0).otherwise(F.col("score"))
-        )
-    return users.select("id", "autouser", "score")
+            received = materialize(received)
+        received = domains.pass_on(users.pass_on(received))
+    return users.scored(received).select("id", "autouser", "score").dropDuplicates(["id"])
 
 
-def _with_slices(edges: DataFrame, counts: DataFrame, node: str, size: int) -> DataFrame:
-    """Add how many slices the edge's ``node`` has, and which of them holds the edge."""
-    slices = f"{node}_slices"
-    needed = counts.groupBy(node).agg(F.ceil(F.count("*") / size).alias(slices))
-    sliced = Lookup(needed.where(F.col(slices) > 1), node).attach(edges, "left").fillna(1, slices)
-    return sliced.withColumn(f"{node}_slice", F.pmod(F.xxhash64("id", "domain"), F.col(slices)))
+class _Side:
+    """The users or the domains, each stored with the list of its edges to the other side.
 
+    Scores are joined to these lists and not to single edges, so a sweep shuffles a row per node.
+    """
 
-def _pass_scores(edges: DataFrame, scores: DataFrame, source: str, target: str) -> DataFrame:
-    """Give each ``target`` node the hit-weighted mean score of its ``source`` nodes."""
-    keys = [source, f"{source}_slice"]
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    copies = scores.select(source, every_slice, "score").toDF(*keys, "score")
-    return (
-        edges.repartition(shuffle_width(edges.sparkSession), *keys)
-        .join(copies.hint("shuffle_hash"), keys)
-        .groupBy(target)
-        .agg(
-            F.max(f"{target}_slices").alias("slices"),
-            F.max("autouser").alias("autouser"),
-            (F.sum(F.col("n") * F.col("score")) / F.sum("n")).alias("score"),
+    def __init__(
+        self, counts: DataFrame, node: str, other: str, size: int, audience: Audience | None = None
+    ):
+        self.other = other
+        loads = counts.groupBy(node).agg(
+            F.ceil(F.count("*") / size).alias("slices"), F.sum("n").alias("hits")
         )
-    )
+        self.crowded = Lookup(loads.where(F.col("slices") > 1), node)
+        self.keys = [node] if self.crowded.table.isEmpty() else [node, "slice"]
+        lists = (
+            self.crowded.attach(counts, "left")
+            .withColumn("slice", F.pmod(F.xxhash64(other), F.coalesce("slices", F.lit(1))))
+            .groupBy(*self.keys)
+            .agg(
+                F.coalesce(F.max("hits"), F.sum("n")).alias("hits"),
+                F.collect_list(F.struct(other, "n")).alias("edges"),
+            )
+        )
+        flagged = audience.flag(lists) if audience else lists.withColumn("autouser", F.lit(0))
+        self.lists = materialize(flagged).repartition(shuffle_width(counts.sparkSession), *self.keys)
+
+    def scored(self, received: DataFrame) -> DataFrame:
+        """The lists with their node's ``score``, from the hit-weighted sum that it ``received``."""
+        if "slice" in self.keys:
+            every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))
+            received = self.crowded.attach(received, "left").withColumn("slice", every_slice)
+        sums = received.select(*self.keys, "received").hint("shuffle_hash")
+        mean = F.coalesce("received", F.lit(0.0)) / F.col("hits")
+        score = F.when(F.col("autouser") == 1, 1.0).otherwise(mean)
+        return self.lists.join(sums, self.keys, "left").withColumn("score", score)
+
+    def pass_on(self, received: DataFrame) -> DataFrame:
+        """What each node of the other side receives: the scores at its edges, times their hits."""
+        sent = self.scored(received).select("score", F.inline("edges"))
+        return sent.groupBy(self.other).agg(F.sum(F.col("n") * F.col("score")).alias("received"))

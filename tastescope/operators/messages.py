@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tastescope.functions.arrays import evaluated_once
 from tastescope.functions.times import hour_start
-from tastescope.functions.urls import strict_domain_matches
-from tastescope.operators.visits import flatten_visits
+from tastescope.operators.visits import flatten_visits, with_domain
 from tastescope.sources.schemas import VISITS
 
 STRICT_JSON = {
@@ -62,11 +61,8 @@ def distinct_visits(messages: DataFrame) -> DataFrame:
 def hourly_domain_counts(messages: DataFrame) -> DataFrame:
     """Visits per domain and hour of the visit itself, however late or early it arrived."""
     visits = flatten_visits(messages.select("visits")).where(F.col("visit_ms") >= 0)
-    domains = visits.select(
-        hour_start(F.col("visit_ms")).alias("hour_ms"),
-        F.explode(strict_domain_matches(F.col("url"))).alias("domain"),
-    )
-    return domains.groupBy("hour_ms", "domain").agg(F.count("*").alias("n_visits"))
+    hour = hour_start(F.col("visit_ms")).alias("hour_ms")
+    return with_domain(visits).groupBy(hour, "domain").agg(F.count("*").alias("n_visits"))
 
 
 def _parse(fields: str) -> Column:

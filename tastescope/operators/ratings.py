@@ -13,6 +13,7 @@ from tastescope.functions.arrays import collect_in_order
 from tastescope.functions.numbers import parse_integer
 from tastescope.functions.text import is_blank
 from tastescope.functions.times import utc_month, utc_text
+from tastescope.sources.scratch import materialize
 
 STARS = (1, 2, 3, 4, 5)
 
@@ -108,11 +109,13 @@ def film_profiles(ratings: DataFrame, films: DataFrame) -> DataFrame:
     def share(counts: str, index: int) -> Column:
         return F.try_divide(F.col(counts)[index], total(counts))
 
+    rated = materialize(ratings.groupBy("item_id").agg(histogram(F.col("rating")).alias("hist")))
+    overall = F.array(*(F.sum(F.col("hist")[index]) for index in range(len(STARS))))
     listed = films.select("item_id").dropna().distinct()
-    profiles = listed.join(star_histograms(ratings), "item_id", "left").select(
+    profiles = listed.join(rated, "item_id", "left").select(
         "item_id",
         F.coalesce("hist", F.array_repeat(F.lit(0).cast("bigint"), len(STARS))).alias("hist"),
-        ratings.agg(histogram(F.col("rating"))).scalar().alias("overall"),
+        rated.agg(overall).scalar().alias("overall"),
     )
     gaps = (F.abs(share("hist", index) - share("overall", index)) for index in range(len(STARS)))
     return profiles.select(

@@ -10,7 +10,7 @@ from tastescope.operators.audience import Audience
 # 2^14 registers give a standard error of 0.8%; small sets are held almost exactly.
 REACH_PRECISION = 14
 
-# A frequent-items sketch with m slots miscounts by at most this factor times total / m.
+# A frequent-items sketch that tracks m items miscounts by at most this factor times total / m.
 SKETCH_ERROR_FACTOR = 3.5
 
 # The tasks' sketches are merged in this many groups first, so no task receives all of them.
@@ -40,8 +40,8 @@ def heavy_domains(hits: DataFrame, share: float = 0.001) -> DataFrame:
     It takes one pass and shuffles only sketches. No domain below half that share is reported, and
     ``n_hits`` is off by at most a quarter of it.
     """
-    slots = 2 ** math.ceil(math.log2(4 * SKETCH_ERROR_FACTOR / share))
-    tracked = slots * 3 // 4
+    error = share / 4
+    tracked = math.ceil(SKETCH_ERROR_FACTOR / error)
     partial = (
         hits.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("group")
@@ -50,12 +50,11 @@ def heavy_domains(hits: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty log, where there is no sketch to read.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )
     most_frequent = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
-    return (
-        merged.select(F.inline(most_frequent).alias("domain", "n_hits"), "total")
-        .where(F.col("n_hits") >= 0.75 * share * F.col("total"))
-    )
+    estimates = merged.select(F.inline(most_frequent).alias("domain", "n_hits"), "total")
+    return estimates.where(F.col("n_hits") >= (share - error) * F.col("total"))

@@ -3,13 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastescope.functions.urls import (
-    domain_rule,
-    heuristic_domain,
-    standard_host,
-    strict_domain,
-    strict_domain_matches,
-)
+from tastescope.functions.arrays import evaluated_once
+from tastescope.functions.urls import domain_rule, heuristic_domain, standard_host, strict_domain
 from tastescope.operators.joins import Lookup
 
 # A training example is a person under one label.
@@ -42,10 +37,15 @@ def flatten_visits(histories: DataFrame) -> DataFrame:
     )
 
 
+def with_domain(rows: DataFrame, rule: str = "strict") -> DataFrame:
+    """The rows whose ``url`` the rule accepts, with its ``domain``."""
+    domain = evaluated_once(domain_rule(rule)(F.col("url")))
+    return rows.withColumn("domain", domain).where(F.col("domain").isNotNull())
+
+
 def visited_domains(histories: DataFrame, *keep: str) -> DataFrame:
     """One row per visit that has a strict ``domain``, with the columns ``keep``."""
-    urls = histories.select(*keep, F.explode("visits.url").alias("url"))
-    return urls.select(*keep, F.explode(strict_domain_matches(F.col("url"))).alias("domain"))
+    return with_domain(histories.select(*keep, F.explode("visits.url").alias("url"))).drop("url")
 
 
 def labelled(histories: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tastescope.functions.arrays import evaluated_once
 from tastescope.functions.numbers import parse_integer
 from tastescope.functions.times import log_time_millis, utc_day
-from tastescope.functions.urls import percent_decode, strict_domain, strict_domain_matches
-
-KEPT = "kept"
+from tastescope.functions.urls import percent_decode, strict_domain
+from tastescope.operators.visits import with_domain
+from tastescope.sources.scratch import materialize
 
 
 def parse_log(lines: DataFrame) -> DataFrame:
@@ -22,9 +22,9 @@ def parse_log(lines: DataFrame) -> DataFrame:
     return split.withColumns(fields).drop("fields")
 
 
-def log_hits(lines: DataFrame) -> DataFrame:
-    """The parsed lines whose URL has a ``domain`` by the strict rule. Anonymous ones stay."""
-    return parse_log(lines).withColumn("domain", F.explode(strict_domain_matches(F.col("url"))))
+def log_hits(lines: DataFrame, rule: str = "strict") -> DataFrame:
+    """The parsed lines whose URL has a ``domain``, anonymous ones too."""
+    return with_domain(parse_log(lines).where(F.col("url") != ""), rule)
 
 
 def dated_hits(hits: DataFrame) -> DataFrame:
@@ -44,23 +44,32 @@ def domain_spellings(hits: DataFrame) -> DataFrame:
     return counts.select("domain", percent_decode(F.col("domain")).alias("decoded"), "n_hits")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """The parsed lines with their ``outcome``: ``kept``, or the reason they give no domain."""
+def sift_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Count each file's lines by ``outcome``, and list those that give no domain, in one pass.
+
+    The outcome is ``kept`` or the reason for the rejection. Returns the counts, with the lines that
+    name no user in ``n_anonymous``, and the rejected ``(line_id, file_name, line)`` rows.
+    """
     url = F.col("url")
     outcome = (
         F.when(url.isNull() | (url == ""), "no_url")
         .when(~url.startswith("http"), "not_http")
         .when(strict_domain(url).isNull(), "no_domain")
-        .otherwise(KEPT)
+        .otherwise("kept")
     )
-    return parse_log(lines).withColumn("outcome", outcome)
-
-
-def outcome_counts(classified: DataFrame) -> DataFrame:
-    """Lines per file and outcome, and how many of them name no user."""
-    return classified.groupBy("file_name", "outcome").agg(
-        F.count("*").alias("n_lines"), F.count_if(F.col("id").isNull()).alias("n_anonymous")
+    # Kept lines shrink to a count within each task; a rejected line stays a group of its own.
+    is_rejected = F.col("outcome") != "kept"
+    identity = (F.when(is_rejected, F.col(name)).alias(name) for name in ("line_id", "line"))
+    groups = materialize(
+        parse_log(lines)
+        .withColumn("outcome", outcome)
+        .groupBy("file_name", "outcome", *identity)
+        .agg(F.count("*").alias("n_lines"), F.count_if(F.col("id").isNull()).alias("n_anonymous"))
+    )
+    counts = groups.groupBy("file_name", "outcome").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("n_anonymous").alias("n_anonymous")
     )
+    return counts, groups.where(is_rejected).select("line_id", "file_name", "line", "outcome")
 
 
 def daily_visits(lines: DataFrame) -> DataFrame:

@@ -98,28 +98,29 @@ def segment_score_weblog(
 ) -> DataFrame:
     """Every log user's predicted segment, stored as a table; trains a model if none is given."""
     classifier = DomainClassifier.load(model or train_and_save(spark, data_dir))
-    scored = insights.score_log_users(classifier, _hits(spark, data_dir))
+    scored = insights.score_log_users(classifier, _lines(spark, data_dir))
     return write_table(scored, output or result_path(spark, "user_segments"))
 
 
 def audience_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted gender and age mix of the audience beside that of all other log users."""
     model = TrainingSet.of_histories(_histories(spark, data_dir)).fit()
-    scored = insights.score_log_users(model, _hits(spark, data_dir))
+    scored = insights.score_log_users(model, _lines(spark, data_dir))
     return insights.segment_profile(scored, _audience(spark, data_dir), model.labels)
 
 
 def audience_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each log user is to belong to the audience, learned from visited domains."""
-    return insights.membership_propensity(_hits(spark, data_dir), _audience(spark, data_dir))
+    hits = log_hits(_lines(spark, data_dir))
+    return insights.membership_propensity(hits, _audience(spark, data_dir))
 
 
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labelled_visits")
 
 
-def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_hits(read_table(spark, data_dir, "weblog"))
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "weblog")
 
 
 def _audience(spark: SparkSession, data_dir: str) -> Audience:

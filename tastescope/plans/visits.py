@@ -1,9 +1,10 @@
 """Queries on the ``labelled_visits`` and ``visit_messages`` tables that fit no classifier."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastescope.models import features
-from tastescope.models.labels import LabelIndex
+from tastescope.models.labels import number_labels
 from tastescope.operators import visits
 from tastescope.operators.affinity import rank_by_segment
 from tastescope.operators.joins import Lookup
@@ -57,7 +58,7 @@ def domain_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment labels numbered from the most frequent one."""
     examples = visits.labelled(_histories(spark, data_dir)).select(*EXAMPLE).distinct()
-    return LabelIndex.fit(examples, LABEL).as_table(spark, LABEL)
+    return number_labels(examples, LABEL)
 
 
 def decode_visits_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +68,11 @@ def decode_visits_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's traffic goes to domains that the classifier never saw."""
-    counts = materialize(visits.example_counts(_histories(spark, data_dir)))
+    domains = visits.visited_domains(visits.labelled(_histories(spark, data_dir)))
+    totals = materialize(domains.groupBy("domain").agg(F.count("*").alias("n_visits")))
+    vectorizer = features.vectorizer_for(features.most_visited(totals))
     messages = valid_messages(read_table(spark, data_dir, "visit_messages"))
-    return features.daily_coverage(messages, features.fit_vectorizer(counts))
+    return features.daily_coverage(messages, vectorizer)
 
 
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:

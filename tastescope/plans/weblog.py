@@ -28,11 +28,9 @@ def weblog_reject_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Per file, why lines give no domain; those lines are set aside unchanged in ``output``."""
-    lines = _lines(spark, data_dir)
-    classified = weblog.classify_lines(lines)
-    rejects = classified.where(F.col("outcome") != weblog.KEPT).select(*lines.columns, "outcome")
+    counts, rejects = weblog.sift_lines(_lines(spark, data_dir))
     write_table(rejects, output or result_path(spark, "quarantine"))
-    return weblog.outcome_counts(classified)
+    return counts
 
 
 def decode_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,8 @@ def list_file_names(spark: SparkSession, path: str) -> DataFrame:
 def line_text() -> Column:
     """The ``line`` of a text source split at line feeds, without the rest of a CRLF ending."""
     value = F.col("value")
-    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias(
-        "line"
-    )
+    without_return = F.left(value, F.length(value) - 1)
+    return F.when(value.endswith("\r"), without_return).otherwise(value).alias("line")
 
 
 def read_courses(spark: SparkSession, path: str) -> DataFrame:
@@ -68,4 +67,6 @@ def _open(spark: SparkSession, path: str, source: str) -> DataFrame:
 def _file_name(files: DataFrame) -> Column:
     if "file_name" in files.columns:
         return F.coalesce("file_name", F.lit("")).alias("file_name")
-    return F.col("_metadata.file_name").alias("file_name")
+    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
+    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")

@@ -76,7 +76,7 @@ def test_vocabulary_is_cut_by_visits_and_then_by_name(spark):
     counts = table(spark, rows, "uid string, domain string, n bigint")
     vocabulary = features.most_visited(features.domain_totals(counts), 3)
     assert_same_rows(vocabulary.select("domain", "feature_index"), [("top", 0), ("B", 1), ("b", 2)])
-    assert set(features.fit_vectorizer(counts, size=3).vocabulary) == {"top", "B", "b"}
+    assert set(features.vectorizer_for(vocabulary).vocabulary) == {"top", "B", "b"}
 
 
 def test_labels_map_to_numbers_and_back(spark):
