@@ -40,7 +40,11 @@ def merge_log_files(spark: SparkSession, delivery: str, audience: str, store: st
     """Add new log files to the stored counts per domain and return every domain's affinity."""
     table = stores.domain_counts(spark, store)
     listed = Audience(read_audience(spark, audience))
-    merge_new_files(table, delivery, lambda lines: affinity.audience_counts(log_hits(lines), listed))
+
+    def counts(lines: DataFrame) -> DataFrame:
+        return affinity.audience_counts(log_hits(lines), listed)
+
+    merge_new_files(table, delivery, counts)
     return affinity.with_metric(table.read())
 
 

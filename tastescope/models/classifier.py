@@ -136,7 +136,6 @@ class TrainingSet:
         self,
         penalty: float = PENALTY,
         max_iterations: int = MAX_ITERATIONS,
-        tolerance: float = 1e-6,
         family: str = "multinomial",
     ) -> DomainClassifier:
         """Fit weights with an L2 ``penalty`` and unpenalized intercepts."""
@@ -148,7 +147,6 @@ class TrainingSet:
             family=family,
             regParam=penalty,
             maxIter=max_iterations,
-            tol=tolerance,
             labelCol="label_index",
             aggregationDepth=max(2, math.ceil(math.log(tasks, GRADIENTS_PER_MERGE))),
             maxBlockSizeInMB=BLOCK_MEGABYTES,

@@ -16,7 +16,7 @@ from tastescope.sources.scratch import materialize
 PENALTIES = (0.0001, 0.001, 0.01, 0.1)
 FOLDS = 3
 
-CONVERGED_TOLERANCE = 1e-6
+# Far more than the optimizer needs to stop by itself, once the objective no longer falls.
 CONVERGED_ITERATIONS = 5_000
 
 
@@ -40,14 +40,13 @@ def label_scores(confusion: DataFrame) -> DataFrame:
     """Precision and recall of each label, beside the overall accuracy; null where undefined."""
     correct = F.sum(F.when(F.col(LABEL) == F.col("predicted"), F.col("n")).otherwise(0))
     actual = confusion.groupBy(LABEL).agg(F.sum("n").alias("n_true"), correct.alias("n_correct"))
-    guessed = confusion.groupBy(F.col("predicted").alias(LABEL)).agg(F.sum("n").alias("n_predicted"))
-    return actual.join(guessed, LABEL, "full").fillna(0).withColumns(
-        {
-            "precision": F.try_divide("n_correct", "n_predicted"),
-            "recall": F.try_divide("n_correct", "n_true"),
-            "accuracy": confusion.agg(F.try_divide(correct, F.sum("n"))).scalar(),
-        }
-    )
+    guessed = confusion.groupBy("predicted").sum("n").toDF(LABEL, "n_predicted")
+    scores = {
+        "precision": F.try_divide("n_correct", "n_predicted"),
+        "recall": F.try_divide("n_correct", "n_true"),
+        "accuracy": confusion.agg(F.try_divide(correct, F.sum("n"))).scalar(),
+    }
+    return actual.join(guessed, LABEL, "full").fillna(0).withColumns(scores)
 
 
 def cross_validate(
@@ -77,7 +76,7 @@ def cross_validate(
 
 def fit_to_convergence(training: TrainingSet) -> tuple[DomainClassifier, DataFrame]:
     """The converged model, and the ``objective`` after each ``iteration`` from 0."""
-    model = training.fit(max_iterations=CONVERGED_ITERATIONS, tolerance=CONVERGED_TOLERANCE)
+    model = training.fit(max_iterations=CONVERGED_ITERATIONS)
     history = list(enumerate(model.regression.summary.objectiveHistory))
     spark = training.examples.sparkSession
     return model, spark.createDataFrame(history, "iteration int, objective double").coalesce(1)

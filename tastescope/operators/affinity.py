@@ -96,13 +96,14 @@ def rank_weighted(counts: DataFrame, k: int = TOP_DOMAINS) -> DataFrame:
     else:
         size = F.struct((a * a / n).alias("whole"))
     fits = F.col("size.whole") < F.abs(total)
-    scored = with_total(counts).withColumn("size", size).withColumn("metric", F.when(fits, _metric()))
+    sized = with_total(counts).withColumn("size", size)
+    metric = F.when(fits, _metric()).alias("metric")
     order = [
         F.when(fits & (total > 0), F.col("size")).desc_nulls_last(),
         F.when(fits & (total < 0), F.col("size")).asc_nulls_last(),
         "domain",
     ]
-    return top_overall(scored, order, k).select("rank", "domain", "metric")
+    return top_overall(sized, order, k).select("rank", "domain", metric)
 
 
 def lookalike_scores(hits: DataFrame, audience: Audience) -> DataFrame:

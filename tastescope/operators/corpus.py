@@ -64,7 +64,8 @@ def drop_stop_words(
     if len(listed) <= inline_limit:
         return documents.withColumn("tokens", F.filter("tokens", lambda token: ~token.isin(listed)))
     used = documents.select("id", F.explode(F.array_distinct("tokens")).alias("word"))
-    found = Lookup(words, "word").attach(used).groupBy("id").agg(F.collect_set("word").alias("stop"))
+    matched = Lookup(words, "word").attach(used)
+    found = matched.groupBy("id").agg(F.collect_set("word").alias("stop"))
     kept = F.filter("tokens", lambda token: ~F.array_contains(F.coalesce("stop", F.array()), token))
     return documents.join(found, "id", "left").withColumn("tokens", kept).select(*documents.columns)
 

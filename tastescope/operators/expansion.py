@@ -62,7 +62,8 @@ class _Side:
             )
         )
         flagged = audience.flag(lists) if audience else lists.withColumn("autouser", F.lit(0))
-        self.lists = materialize(flagged).repartition(shuffle_width(counts.sparkSession), *self.keys)
+        width = shuffle_width(counts.sparkSession)
+        self.lists = materialize(flagged).repartition(width, *self.keys)
 
     def scored(self, received: DataFrame) -> DataFrame:
         """The lists with their node's ``score``, from the hit-weighted sum that it ``received``."""

@@ -181,7 +181,7 @@ ODD_ROWS = {
             payload('quote " and\nnewline', "http://a.example/"),
             payload(""),
             payload(None, "http://a.example/"),
-            b'{"visits": [null, {}, {"url": "http:\\/\\/a.example", "timestamp": -5}], "uid": "u5"}',
+            b'{"visits": [null, {}, {"url": "http:\\/\\/a.example", "timestamp": -5}],"uid":"u5"}',
             b' {\n "uid": "\\u0443", "extra": {"uid": 1}, "visits": null } ',
             b'{"UID": "u6"}',
             b'{"uid": "u6", "visits": [{"url": "http://a.example/"',

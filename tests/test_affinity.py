@@ -27,7 +27,9 @@ VISITORS = {"a.example": [1, 1, 3], "%D1%8F.example": [2], "c.example": [3, 4]}
 
 def log_text(visitors: dict[str, list]) -> str:
     return "".join(
-        f"{user}\t1709251200\thttp://{domain}/\n" for domain in visitors for user in visitors[domain]
+        f"{user}\t1709251200\thttp://{domain}/\n"
+        for domain, users in visitors.items()
+        for user in users
     )
 
 
@@ -86,14 +88,18 @@ def test_ties_hold_where_doubles_would_break_them(spark):
     a, n = 1_234_567_891_234_567, 9_000_000_000_000_001
     rows = [(f"d{scale}", a * scale, n * scale**2) for scale in range(1, 10)]
     ranking = affinity.rank_domains(table(spark, rows, "domain string, a bigint, n bigint"))
-    assert_same_rows(ranking.select("rank", "domain"), [(rank, f"d{rank}") for rank in range(1, 10)])
+    assert_same_rows(ranking.select("rank", "domain"), [(n, f"d{n}") for n in range(1, 10)])
 
 
 def test_log_files_merge_to_the_counts_of_one_run(spark, log, members, tmp_path):
     again = {"a.log": log_text(VISITORS), "b.log": log_text({"c.example": [1, "-"]})}
     for delivery in (log, write_files(tmp_path / "later", again)):
         merged = jobs.merge_log_files(spark, delivery, members, str(tmp_path / "store"))
-    expected = [("a.example", 3, 2, 1 / 3), ("%D1%8F.example", 1, 1, 1 / 4), ("c.example", 4, 1, 1 / 16)]
+    expected = [
+        ("a.example", 3, 2, 1 / 3),
+        ("%D1%8F.example", 1, 1, 1 / 4),
+        ("c.example", 4, 1, 1 / 16),
+    ]
     assert_same_rows(merged, expected)
 
 

@@ -56,8 +56,10 @@ def test_counts_visit_lists_and_summed_evidence_agree(spark, histories, model):
 
 
 def test_saved_model_replaces_the_earlier_one_and_keeps_its_rule(spark, model, tmp_path):
-    people = [("a", "F", "http://sport.example:80/"), ("b", "M", "http://news.example:80/")]
-    records = [{"uid": uid, "gender_age": label, "visits": visits(url)} for uid, label, url in people]
+    records = [
+        {"uid": "a", "gender_age": "F", "visits": visits("http://sport.example:80/")},
+        {"uid": "b", "gender_age": "M", "visits": visits("http://news.example:80/")},
+    ]
     source = write_files(tmp_path / "in", {"a.json": "\n".join(map(json.dumps, records))})
     path = str(tmp_path / "model")
     model.save(path)
@@ -72,8 +74,8 @@ def test_saved_model_replaces_the_earlier_one_and_keeps_its_rule(spark, model, t
 
 
 def test_vocabulary_is_cut_by_visits_and_then_by_name(spark):
-    rows = [("u", "top", 9), ("u", "b", 2), ("u", "я", 2), ("u", "B", 2), ("u", "a", 1), ("v", None, 0)]
-    counts = table(spark, rows, "uid string, domain string, n bigint")
+    rows = [("top", 9), ("b", 2), ("я", 2), ("B", 2), ("a", 1), (None, 0)]
+    counts = table(spark, rows, "domain string, n bigint")
     vocabulary = features.most_visited(features.domain_totals(counts), 3)
     assert_same_rows(vocabulary.select("domain", "feature_index"), [("top", 0), ("B", 1), ("b", 2)])
     assert set(features.vectorizer_for(vocabulary).vocabulary) == {"top", "B", "b"}

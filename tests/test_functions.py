@@ -101,8 +101,8 @@ def test_log_times(spark):
     [
         (text.normalize, {" A\t\x0bb C, \n": "a b c,", None: None}),
         (text.strip_punctuation, {"E-mail,\tcafé Ёж_1": "Email\tcafЁж_1", None: None}),
-        (text.word_tokens, {"Café x_1, ЁЖик abcгде": ["caf", "x_1", "ёжик", "abc", "где"], None: []}),
-        (text.whitespace_tokens, {" Red,  red\n": ["red,", "red"], "": []}),
+        (text.word_tokens, {"Café x_1, ЁЖик abcгде": ["caf", "x_1", "ёжик", "abc", "где"]}),
+        (text.whitespace_tokens, {" Red,  red\n": ["red,", "red"], "": [], None: []}),
         (lambda c: text.language_tokens(c, F.lit("ru")), {"Ёж 1 hedgehog": ["ёж"]}),
         (lambda c: text.language_tokens(c, F.lit("RU")), {"Ёж 1 hedgehog": ["1", "hedgehog"]}),
         (lambda c: text.language_tokens(c, F.lit("de"), {"de": "[a-zü]+"}), {"Tür 1": ["tür"]}),

@@ -75,7 +75,8 @@ def fruit_file(tmp_path):
 def test_seeded_search(spark, index, every_pair):
     seeds = [course[0] for course in topical_courses()[::-37]]
     found = nearest_to_seeds(index, corpus.id_table(spark, [*seeds, *seeds, 99_999]), 3, 12)
-    assert_same_rows(found, [pair for pair in every_pair if pair[0] in seeds and 3 <= pair[4] <= 12])
+    expected = [pair for pair in every_pair if pair[0] in seeds and 3 <= pair[4] <= 12]
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize(
@@ -104,9 +105,10 @@ def test_approximate_search_reaches_its_quality_from_a_poor_start(index, every_p
 def test_weights_equal_those_of_mllib(spark):
     documents = corpus.whitespace_documents(table(spark, FRUIT, COURSES))
     counts = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=BUCKETS).transform(documents)
-    expected = IDF(inputCol="tf", outputCol="features").fit(counts).transform(counts).collect()
+    weighted = IDF(inputCol="tf", outputCol="features").fit(counts).transform(counts)
+    expected = [(row.id, row.lang, row.features.toArray().tolist()) for row in weighted.collect()]
     dense = tfidf.dense_vectors(TfIdfIndex.build(documents, per_language=False).weights)
-    assert_same_rows(dense, [(row.id, row.lang, row.features.toArray().tolist()) for row in expected])
+    assert_same_rows(dense, expected)
 
 
 def test_rarity_within_the_language_or_across_the_catalogue(spark, fruit_file):

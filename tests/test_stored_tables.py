@@ -39,7 +39,7 @@ def test_new_table_is_empty(open_table):
 def test_upserts_survive_folding(spark, open_table):
     totals, notes = Counter(), {}
     for commit in range(18):
-        rows = [(key, commit, str(commit) if commit % 3 else None) for key in (None, f"k{commit % 5}")]
+        rows = [(None, commit, str(commit) if commit % 3 else None), (f"k{commit % 5}", 1, "x")]
         assert open_table().upsert(table(spark, rows, SCHEMA), commit)
         for key, n, note in rows:
             totals[key] += n

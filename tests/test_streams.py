@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tastescope.jobs import streams
 from tastescope.models.classifier import DomainClassifier, TrainingSet
@@ -117,7 +116,8 @@ def test_person_segments_equal_scoring_whole_histories(spark, topic, model, outp
         topic, lambda: streams.track_person_segments(spark, topic.path, model, output, DRAIN)
     )
     stored = stores.person_segments(spark, output).read()
-    whole = DomainClassifier.load(model).predict_counts(count_domains(topic.valid_messages(), "uid"))
+    counts = count_domains(topic.valid_messages(), "uid")
+    whole = DomainClassifier.load(model).predict_counts(counts)
     assert_same_rows(stored.drop("n_messages"), whole.select("uid", "n_visits", "predicted"))
     assert_same_rows(stored.select("uid", "n_messages"), [("ann", 2), ("bob", 3), ("eve", 1)])
 
