@@ -25,8 +25,3 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     )
     schema = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
-
-
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a one-row generator, so that later filters read it instead of recomputing it."""
-    return F.explode(F.array(value))

@@ -8,13 +8,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastescope.models import features
 from tastescope.models.labels import LabelIndex
 from tastescope.operators.visits import LABEL, example_counts
 from tastescope.session import shuffle_width
+from tastescope.sources.filesystem import ensure_replaceable
 from tastescope.sources.scratch import materialize
 
 # The L2 penalty and the iteration limit of the standard model.
@@ -42,6 +43,7 @@ class DomainClassifier:
 
     def save(self, path: str) -> None:
         """Save the model, replacing an earlier one."""
+        ensure_replaceable(SparkSession.active(), path, "metadata", "stages")
         self.pipeline.write().overwrite().save(path)
 
     @property

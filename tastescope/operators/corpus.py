@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,7 @@ INLINE_STOP_WORDS = 1_000
 
 def id_table(spark: SparkSession, ids: Sequence[int]) -> DataFrame:
     """Course ids from a caller as a table with the column ``id``."""
-    listed = F.array(*map(F.lit, ids)).cast("array<bigint>")
-    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("id"))
+    return spark.createDataFrame(pa.table({"id": pa.array(ids, pa.int64())}))
 
 
 def select_seeds(courses: DataFrame, seed_ids: DataFrame) -> DataFrame:
@@ -55,6 +56,12 @@ def cleaned_documents(courses: DataFrame, stop_words: DataFrame) -> DataFrame:
     return drop_stop_words(_documents(courses, tokens), stop_words)
 
 
+def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
+    """MLlib's stop words of a language as a ``word`` table, for callers without their own list."""
+    words = pa.table({"word": StopWordsRemover.loadDefaultStopWords(language)})
+    return spark.createDataFrame(words)
+
+
 def drop_stop_words(
     documents: DataFrame, stop_words: DataFrame, inline_limit: int = INLINE_STOP_WORDS
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastescope.functions.arrays import evaluated_once
+from tastescope.functions.planning import evaluated_once
 from tastescope.functions.times import hour_start
 from tastescope.operators.visits import flatten_visits, with_domain
 from tastescope.sources.schemas import VISITS

@@ -10,7 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastescope.functions.arrays import evaluated_once, sparse_vector
+from tastescope.functions.arrays import sparse_vector
+from tastescope.functions.planning import evaluated_once
 from tastescope.operators.joins import Lookup
 from tastescope.operators.ranking import by_score, top_per_group
 from tastescope.sources.scratch import materialize
@@ -160,7 +161,7 @@ def _token_rows(documents: DataFrame) -> DataFrame:
 def _fit_frequencies(documents: DataFrame, counts: DataFrame, scope: list[str]) -> DataFrame:
     used = counts.groupBy(*scope, "term").agg(F.count("*").alias("df"))
     sizes = documents.groupBy(*scope).agg(F.count("*").alias("size"))
-    sized = used.join(sizes, scope) if scope else used.withColumn("size", sizes.scalar())
+    sized = Lookup(sizes, *scope).attach(used) if scope else used.withColumn("size", sizes.scalar())
     return sized.select(*used.columns, F.ln((F.col("size") + 1) / (F.col("df") + 1)).alias("idf"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastescope.functions.arrays import evaluated_once
+from tastescope.functions.planning import evaluated_once
 from tastescope.functions.urls import domain_rule, heuristic_domain, standard_host, strict_domain
 from tastescope.operators.joins import Lookup
 

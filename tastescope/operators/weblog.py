@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastescope.functions.arrays import evaluated_once
 from tastescope.functions.numbers import parse_integer
+from tastescope.functions.planning import evaluated_once
 from tastescope.functions.times import log_time_millis, utc_day
 from tastescope.functions.urls import percent_decode, strict_domain
 from tastescope.operators.visits import with_domain

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +30,11 @@ def merge_new_files(
     merged = 0
     while True:
         commit = table.last_commit() + 1
-        batch = _without_merged(delivered, table, commit).orderBy("file_name")
-        record = write_table(batch.limit(files_per_commit), f"{table.path}/files/commit={commit}")
-        names = [row.file_name for row in record.collect()]
+        waiting = _without_merged(delivered, table, commit).orderBy("file_name")
+        names = [row.file_name for row in waiting.take(files_per_commit)]
         if names:
+            record = table.spark.createDataFrame(pa.table({"file_name": names})).coalesce(1)
+            write_table(record, f"{table.path}/files/commit={commit}")
             table.upsert(summarise(lines.where(F.col("file_name").isin(names))), commit)
         merged += len(names)
         if len(names) < files_per_commit:

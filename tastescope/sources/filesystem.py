@@ -23,6 +23,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def ensure_replaceable(spark: SparkSession, path: str, *own_entries: str) -> None:
+    """Refuse to replace ``path`` if it holds anything but entries that match these patterns.
+
+    Spark's overwrite mode clears the whole folder, so a mistyped output path could destroy data.
+    """
+    system, everything = _resolve(spark, f"{path}/[!._]*")
+    _, own = _resolve(spark, f"{path}/{{{','.join(own_entries)}}}")
+    foreign = len(system.globStatus(everything) or []) - len(system.globStatus(own) or [])
+    if foreign or is_file(spark, path):
+        raise FileExistsError(f"{path} is not an earlier output of this kind; choose another path")
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file to ``target``, replacing the content of an earlier file there."""
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tastescope.sources.filesystem import copy_file, matching_paths
 from tastescope.sources.scratch import working_path
+from tastescope.sources.tables import replacing_writer
 
 SEEDS_PER_MAP = 10_000
 
 
 def write_json_lines(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a folder with one JSON object per row, and return the stored rows."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).json(path, ignoreNullFields=False)
+    replacing_writer(rows, path, *partition_by).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path).select(*rows.columns)
 
 
@@ -51,7 +51,7 @@ def write_neighbour_map(
     objects = lists.groupBy(F.pmod(F.xxhash64("seed_id"), F.lit(maps))).agg(
         F.to_json(F.map_from_entries(entries)).alias("value")
     )
-    objects.select("value").write.mode("overwrite").text(path)
+    replacing_writer(objects.select("value"), path).text(path)
     return read_neighbour_map(lists.sparkSession, path)
 
 

@@ -1,7 +1,8 @@
 """Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tastescope.sources.filesystem import ensure_replaceable
 from tastescope.sources.schemas import TABLES
 
 
@@ -17,6 +18,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` and return the stored rows, so nothing is computed twice."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    replacing_writer(rows, path, *partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def replacing_writer(rows: DataFrame, path: str, *partition_by: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, and nothing else."""
+    partitions = (f"{column}=*" for column in partition_by)
+    ensure_replaceable(rows.sparkSession, path, "part-*", *partitions)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by)

@@ -6,7 +6,7 @@ output only, ``console``.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tastescope.sources.files import line_text
 from tastescope.sources.filesystem import is_file
@@ -39,8 +39,7 @@ def read_messages(spark: SparkSession, source: str) -> DataFrame:
     A folder source holds Parquet files of those columns, as an archive of a topic does.
     """
     if is_folder(source):
-        reader = spark.readStream.schema(MESSAGES).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        return reader.parquet(_watchable(spark, source))
+        return _watch(spark, source).format("parquet").schema(MESSAGES).load()
     servers, topic = kafka_address(source)
     options = {
         "kafka.bootstrap.servers": servers,
@@ -62,9 +61,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``line`` rows of text files as they appear in a folder, however old a late file is."""
-    reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
-    return reader.text(_watchable(spark, folder), lineSep="\n").select(line_text())
+    """The ``line`` rows of text files as they appear in a folder."""
+    return _watch(spark, folder).format("text").option("lineSep", "\n").load().select(line_text())
 
 
 def as_json(rows: DataFrame) -> DataFrame:
@@ -101,9 +99,12 @@ def update_writer(updates: DataFrame, sink: str) -> DataStreamWriter:
     return updates.writeStream.outputMode("update").foreachBatch(write)
 
 
-def _watchable(spark: SparkSession, path: str) -> str:
-    """A file stream watches a folder or a pattern, so a lone file is written as a pattern."""
-    if not is_file(spark, path):
-        return path
-    parent, slash, name = path.rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+def _watch(spark: SparkSession, path: str) -> DataStreamReader:
+    """A reader of every file that appears at ``path``, however old a late one is."""
+    if is_file(spark, path):
+        # Spark watches only folders and patterns, so a lone file is written as a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.options(
+        path=path, maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d"
+    )

@@ -19,7 +19,7 @@ from tastescope.plans import weblog_sql
 from tastescope.sources.files import read_histories
 from tastescope.sources.schemas import AUDIENCE
 from tastescope.sources.tables import read_table
-from tests.support import assert_same_rows, data_folder, run_sql, table, write_files
+from tests.support import assert_matches_sql, assert_same_rows, sorted_rows, table, write_files
 
 HITS = "id bigint, domain string"
 VISITORS = {"a.example": [1, 1, 3], "%D1%8F.example": [2], "c.example": [3, 4]}
@@ -138,14 +138,20 @@ def test_expansion_with_sliced_users_and_domains(spark):
     assert_same_rows(expanded, [(user, int(user in listed), scores[user]) for user in scores])
 
 
-def test_reach_is_close_to_the_exact_counts(spark):
-    data_dir = data_folder("sf0.1")
-    exact = {row[0]: row[1:] for row in run_sql(weblog_sql.EXACT_REACH, data_dir)[1]}
-    estimates = {row[0]: row[1:] for row in plans.domain_reach_approx(spark, data_dir).collect()}
-    assert estimates.keys() == exact.keys()
-    for domain, (hits, *people) in exact.items():
-        assert estimates[domain][0] == hits
-        assert list(estimates[domain][1:]) == pytest.approx(people, rel=0.03)
+def test_reach_is_exact_for_few_users(spark, odd_dir):
+    assert_matches_sql(plans.domain_reach_approx(spark, odd_dir), weblog_sql.EXACT_REACH, odd_dir)
+
+
+def test_reach_is_close_for_many_users(spark):
+    domain = F.concat(F.length(F.col("id").cast("string")), F.lit("-digits.example"))
+    hits = spark.range(300_000).union(spark.range(50_000)).withColumn("domain", domain)
+    audience = Audience(spark.range(0, 300_000, 4).selectExpr("array(string(id)) AS autousers"))
+    exact = hits.groupBy("domain").agg(
+        F.count("*"), F.count_distinct("id"), F.count_distinct(F.expr("if(id % 4 = 0, id, NULL)"))
+    )
+    estimates = sorted_rows(traffic.domain_reach(hits, audience))
+    for found, wanted in zip(estimates, sorted_rows(exact), strict=True):
+        assert found[:2] == wanted[:2] and found[2:] == pytest.approx(wanted[2:], rel=0.03)
 
 
 def test_heavy_domains_stand_out_from_a_tail_larger_than_the_sketch(spark):

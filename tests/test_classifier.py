@@ -1,6 +1,7 @@
 """Training, saving and judging the classifier on histories with a planted signal."""
 
 import json
+import random
 
 import numpy as np
 import pytest
@@ -10,10 +11,12 @@ from tastescope.jobs import segments as jobs
 from tastescope.models import evaluation, features, insights
 from tastescope.models.classifier import PENALTY, DomainClassifier, TrainingSet
 from tastescope.models.labels import LabelIndex
+from tastescope.operators.audience import Audience
 from tastescope.operators.visits import example_counts
-from tastescope.sources.schemas import HISTORIES
+from tastescope.operators.weblog import log_hits
+from tastescope.sources.schemas import AUDIENCE, HISTORIES
 from tests.odd_tables import visits
-from tests.planted import LABELS, planted_histories
+from tests.planted import LABELS, planted_histories, typical_urls
 from tests.support import assert_same_rows, table, write_files
 
 
@@ -143,3 +146,32 @@ def test_telling_domains_are_the_planted_ones(model, training):
     assert len(rows) == 4 * len(LABELS)
     for row in rows:
         assert row.domain.startswith(f"own{LABELS.index(row.gender_age)}") and row.n_visits > 0
+
+
+def planted_log(spark):
+    """Log lines in which odd users browse like the last label, and the audience of odd users."""
+    rng = random.Random(6)
+    lines = [
+        (f"{user}\t0\t{url}",)
+        for user in range(-10, 50)
+        for url in typical_urls(LABELS[2 if user % 2 else 0], 12, rng)
+    ]
+    lines += [("-\t0\thttp://mail.example/",), ("77\t0\tno url",), ("",)]
+    lists = [([str(user) for user in range(-9, 99, 2)],), (None,)]
+    return table(spark, lines, "line string"), Audience(table(spark, lists, AUDIENCE))
+
+
+def test_profile_separates_the_audience_from_other_users(spark, model):
+    lines, audience = planted_log(spark)
+    profile = insights.segment_profile(insights.score_log_users(model, lines), audience, LABELS)
+    typical = {(0, LABELS[0]), (1, LABELS[2])}
+    groups = [(autouser, label) for autouser in (0, 1) for label in LABELS]
+    expected = [(*group, 30, 30 * (group in typical), float(group in typical)) for group in groups]
+    assert_same_rows(profile, expected)
+
+
+def test_propensity_recognises_held_out_members(spark):
+    lines, audience = planted_log(spark)
+    users = insights.membership_propensity(log_hits(lines), audience)
+    expected = [(user, user % 2, user % 5 == 0, user % 2 == 1) for user in range(-10, 50)]
+    assert_same_rows(users.withColumn("probability", F.col("probability") > 0.5), expected)

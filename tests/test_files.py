@@ -2,7 +2,10 @@
 
 import json
 
+import pytest
+
 from tastescope.sources import files, reports
+from tastescope.sources.tables import write_table
 from tests.support import assert_same_rows, table, write_files
 
 
@@ -66,3 +69,17 @@ def test_neighbour_map_is_split_only_when_large(spark, tmp_path):
     assert len(written()) == 3
     reports.write_neighbour_map(lists, str(tmp_path), seeds_per_map=30)
     assert written() == [{str(seed): ids for seed, ids in rows}]
+
+
+def test_rerun_replaces_all_partitions_of_a_table(spark, tmp_path):
+    write_table(table(spark, [(1, "a"), (2, "b")], "day int, x string"), str(tmp_path), "day")
+    stored = write_table(table(spark, [(2, "c")], "day int, x string"), str(tmp_path), "day")
+    assert_same_rows(stored, [(2, "c")])
+
+
+def test_other_content_is_never_replaced(spark, tmp_path):
+    write_files(tmp_path, {"part-0": "", "notes.txt": "keep"})
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"

@@ -1,12 +1,15 @@
 """Column functions on hand-checked values."""
 
+import random
 from fractions import Fraction
 
+import duckdb
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tastescope.functions import arrays, numbers, text, times, urls
+from tastescope.plans import fields_sql
 from tests.support import evaluate, table
 
 # A URL with its strict domain, its heuristic domain and its standard host.
@@ -37,6 +40,22 @@ def test_url_rules(spark, rule, position):
     assert evaluate(spark, rule, expected) == expected
 
 
+@pytest.mark.parametrize(
+    ("rule", "sql"),
+    [
+        (urls.strict_domain, fields_sql.strict_domain),
+        (urls.heuristic_domain, fields_sql.heuristic_domain),
+    ],
+)
+def test_domain_rules_on_random_urls(spark, rule, sql):
+    rng = random.Random(5)
+    schemes = ["http://", "https%3A%2F%2F", "http:/%2F", "http:/", ""]
+    pieces = ["www.", "www", "a.", "sh", "Я", "ё", ".", ".", "-", "7", "%", "%2F", "/", ":", "\n"]
+    samples = [rng.choice(schemes) + "".join(rng.choices(pieces, k=5)) for _ in range(5_000)]
+    expected = duckdb.execute(f"SELECT url, {sql('url')} FROM unnest(?) t(url)", [samples])
+    assert evaluate(spark, rule, samples) == dict(expected.fetchall())
+
+
 def test_host_with_very_many_labels(spark):
     host = "a." * 50_000 + "example"
     expected = {f"http://{host}/": host, f"http://{host}:80/": None}

@@ -1,6 +1,10 @@
 """Decoding of made-up, partly corrupted message payloads."""
 
+import json
+import random
+
 from tastescope.operators.messages import decode_messages
+from tests.odd_tables import payload
 from tests.support import assert_same_rows, table
 
 MALFORMED = ("malformed", None, None)
@@ -33,3 +37,24 @@ def test_status_and_fields(spark):
     records = table(spark, enumerate(DECODED), "number int, payload binary")
     expected = [(number, *fields) for number, fields in enumerate(DECODED.values())]
     assert_same_rows(decode_messages(records), expected)
+
+
+def test_randomly_damaged_payloads_are_judged_like_a_strict_parser_would(spark):
+    rng = random.Random(4)
+    sound = payload("ann", "http://a.example/", None)
+    payloads = []
+    for _ in range(5_000):
+        start = rng.randrange(len(sound) + 1)
+        filler = bytes(rng.choices(b'{}[]",: \\/0-.ex\n\x00\xff', k=rng.randrange(3)))
+        payloads.append(sound[:start] + filler + sound[start + rng.choice([0, 1, 2, 9, 999]) :])
+
+    def judge(body: bytes) -> tuple:
+        try:
+            uid = json.loads(body.decode()).get("uid")
+        except (ValueError, AttributeError):
+            return "malformed", None
+        return "no_uid" if uid is None else "ok", uid
+
+    decoded = decode_messages(table(spark, enumerate(payloads), "number int, payload binary"))
+    expected = [(number, *judge(body)) for number, body in enumerate(payloads)]
+    assert_same_rows(decoded.drop("visits"), expected)

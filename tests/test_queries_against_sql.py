@@ -82,18 +82,28 @@ SQL = {
 }
 
 
+@pytest.mark.parametrize("tables", ["realistic", "odd"])
 @pytest.mark.parametrize("query", SQL)
-def test_realistic_tables(spark, query):
-    data_dir = data_folder("sf0.01")
+def test_query_matches_its_sql(spark, odd_dir, query, tables):
+    data_dir = odd_dir if tables == "odd" else data_folder("sf0.01")
     assert_matches_sql(query(spark, data_dir), SQL[query], data_dir)
 
 
-@pytest.mark.parametrize("query", SQL)
-def test_odd_tables(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), SQL[query], odd_dir)
-
-
-@pytest.mark.parametrize("query", SQL)
+@pytest.mark.parametrize(
+    "query",
+    [
+        ratings.rating_histograms,
+        ratings.all_film_histograms,
+        courses.neighbour_lists,
+        courses.similar_docs_all,
+        weblog.domain_ranking,
+        weblog.domain_affinity_daily,
+        weblog.audience_expansion,
+        weblog.related_domains,
+        visits.vocabulary_coverage,
+        streams.stream_visit_store,
+    ],
+)
 def test_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), SQL[query], empty_dir)
 

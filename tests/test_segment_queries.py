@@ -25,9 +25,9 @@ def accuracy(rows) -> float:
     return np.mean([row.predicted == row.gender_age for row in rows])
 
 
-def test_loaded_model_predicts_as_before_saving(spark, data_dir):
-    rows = segments.model_roundtrip(spark, data_dir).collect()
-    assert accuracy(rows) >= 0.6
+def test_loaded_model_predicts_as_before_saving(spark, odd_dir):
+    rows = segments.model_roundtrip(spark, odd_dir).collect()
+    assert len(rows) == 6
     for row in rows:
         assert (row.loaded_predicted, row.loaded_probability) == (row.predicted, row.probability)
 

@@ -13,8 +13,10 @@ from tastescope.operators.neighbours import approximate_neighbours, exact_neighb
 from tastescope.operators.similarity import nearest_to_seeds
 from tastescope.operators.tfidf import BUCKETS, TfIdfIndex
 from tastescope.operators.vector_search import SearchSizes
+from tastescope.plans.courses import similar_docs_approx
+from tastescope.plans.courses_sql import ALL_NEIGHBOURS
 from tastescope.sources.schemas import COURSES
-from tests.support import assert_same_rows, table, write_files
+from tests.support import assert_matches_sql, assert_same_rows, table, write_files
 
 FRUIT = [
     (1, "en", "red apple"),
@@ -140,6 +142,17 @@ def test_stop_words(spark, inline_limit):
     assert_same_rows(kept, [(1, ["red", "red", "theory", "sky"]), (2, ["sky"]), (3, [])])
 
 
+def test_default_stop_words(spark):
+    documents = corpus.word_documents(table(spark, [(1, "en", "This is about Spark")], COURSES))
+    kept = corpus.drop_stop_words(documents, corpus.default_stop_words(spark))
+    assert kept.first().tokens == ["spark"]
+
+
+def test_approximate_query_is_exact_on_small_languages(spark, odd_dir):
+    positive = f"SELECT * FROM ({ALL_NEIGHBOURS}) WHERE cosine_sim > 0"
+    assert_matches_sql(similar_docs_approx(spark, odd_dir), positive, odd_dir)
+
+
 def test_reversed_rank_band_is_refused(spark, index):
     with pytest.raises(ValueError, match="ranks 5 to 2"):
         nearest_to_seeds(index, corpus.id_table(spark, [1]), 5, 2)
