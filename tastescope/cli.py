@@ -9,7 +9,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tastescope.jobs import courses, ratings, segments, streams, weblog
+from tastescope.jobs import courses, ratings, segments, stores, streams, weblog
 from tastescope.plans import courses as course_plans
 from tastescope.plans import ratings as rating_plans
 from tastescope.plans import segments as segment_plans
@@ -20,7 +20,7 @@ from tastescope.session import build_session
 from tastescope.sources.tables import write_table
 from tastescope.streaming.running import Schedule
 
-JOB_MODULES = (ratings, courses, weblog, segments, streams)
+JOB_MODULES = (ratings, courses, weblog, segments, streams, stores)
 QUERY_MODULES = (rating_plans, course_plans, weblog_plans, visit_plans, segment_plans, stream_plans)
 
 

@@ -37,7 +37,10 @@ def rank_domains_weighted(
 
 
 def merge_log_files(spark: SparkSession, delivery: str, audience: str, store: str) -> DataFrame:
-    """Add new log files to the stored counts per domain and return every domain's affinity."""
+    """Add new log files to the stored counts per domain and return every domain's affinity.
+
+    A hit counts for the audience as it is listed when the hit's file is merged.
+    """
     table = stores.domain_counts(spark, store)
     listed = Audience(read_audience(spark, audience))
 

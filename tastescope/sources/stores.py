@@ -66,3 +66,20 @@ def hourly_segments(spark: SparkSession, path: str) -> KeyedTable:
     """The mix of predicted segments in each hour."""
     schema = "hour_ms bigint, n_messages bigint, counts array<struct<gender_age:string,n:bigint>>"
     return KeyedTable(spark, path, schema, {"n_messages": latest, "counts": latest})
+
+
+KINDS = {
+    store.__name__: store
+    for store in (
+        rating_counts,
+        film_catalogue,
+        film_histograms,
+        domain_counts,
+        domain_ranking,
+        url_histories,
+        distinct_visits,
+        hourly_domains,
+        person_segments,
+        hourly_segments,
+    )
+}

@@ -6,6 +6,13 @@ from tastescope.session import build_session
 from tastescope.sources.schemas import TABLES
 from tests.odd_tables import ODD_ROWS, write_tables
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and not into running it.
+QUICK_COMPILATION = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    with build_session("local[*]", settings) as session:
+    with build_session("local[*]", settings | QUICK_COMPILATION) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

@@ -143,7 +143,7 @@ ODD_ROWS = {
     "courses": [
         (13702, "en", "Red apple, the e-mail café"),
         (23126, "en", "red  APPLE, the e-mail café "),
-        (1, "en", "red pear tree\n🍐 the"),
+        (1, "en", "red pear\u00a0tree\n🍐 the"),
         (2, "en", "blue sky sky sky"),
         (3, "en", ""),
         (4, "en", None),

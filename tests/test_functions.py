@@ -71,7 +71,7 @@ def test_percent_decoding(spark):
     expected = {
         "a.%D1%80%d1%84": "a.рф",
         "%2541.example": "%41.example",
-        "a%D0.example": "a�.example",
+        "a%D0.example": "a\ufffd.example",
         "50%off.%41": "50%off.%41",
         "a%-0.example": "a%-0.example",
         "a.example%4": "a.example%4",
@@ -118,8 +118,8 @@ def test_log_times(spark):
 @pytest.mark.parametrize(
     ("function", "expected"),
     [
-        (text.normalize, {" A\t\x0bb C, \n": "a b c,", None: None}),
-        (text.strip_punctuation, {"E-mail,\tcafé Ёж_1": "Email\tcafЁж_1", None: None}),
+        (text.normalize, {" A\t\x0bb\u00a0C, \n": "a b\u00a0c,", None: None}),
+        (text.strip_punctuation, {"E-mail,\tcafé\u00a0Ёж_1": "Email\tcafЁж_1", None: None}),
         (text.word_tokens, {"Café x_1, ЁЖик abcгде": ["caf", "x_1", "ёжик", "abc", "где"]}),
         (text.whitespace_tokens, {" Red,  red\n": ["red,", "red"], "": [], None: []}),
         (lambda c: text.language_tokens(c, F.lit("ru")), {"Ёж 1 hedgehog": ["ёж"]}),

@@ -39,7 +39,7 @@ def test_status_and_fields(spark):
     assert_same_rows(decode_messages(records), expected)
 
 
-def test_randomly_damaged_payloads_are_judged_like_a_strict_parser_would(spark):
+def test_randomly_damaged_payloads_get_the_status_of_a_strict_parser(spark):
     rng = random.Random(4)
     sound = payload("ann", "http://a.example/", None)
     payloads = []
@@ -48,7 +48,7 @@ def test_randomly_damaged_payloads_are_judged_like_a_strict_parser_would(spark):
         filler = bytes(rng.choices(b'{}[]",: \\/0-.ex\n\x00\xff', k=rng.randrange(3)))
         payloads.append(sound[:start] + filler + sound[start + rng.choice([0, 1, 2, 9, 999]) :])
 
-    def judge(body: bytes) -> tuple:
+    def parse(body: bytes) -> tuple:
         try:
             uid = json.loads(body.decode()).get("uid")
         except (ValueError, AttributeError):
@@ -56,5 +56,5 @@ def test_randomly_damaged_payloads_are_judged_like_a_strict_parser_would(spark):
         return "no_uid" if uid is None else "ok", uid
 
     decoded = decode_messages(table(spark, enumerate(payloads), "number int, payload binary"))
-    expected = [(number, *judge(body)) for number, body in enumerate(payloads)]
+    expected = [(number, *parse(body)) for number, body in enumerate(payloads)]
     assert_same_rows(decoded.drop("visits"), expected)

@@ -91,8 +91,12 @@ def test_exact_search_for_all(index, every_pair, sizes):
 
 @pytest.mark.parametrize(
     "sizes",
-    [SearchSizes(probes=1, cell=16, block=512), SearchSizes(probes=1, cell=40, block=64)],
-    ids=["widens", "falls back"],
+    [
+        SearchSizes(probes=2, cell=32, block=512),
+        SearchSizes(probes=4, cell=64, block=512, pairs_from=100),
+        SearchSizes(probes=1, cell=40, block=64),
+    ],
+    ids=["widens", "widens pairs", "falls back"],
 )
 def test_approximate_search_reaches_its_quality_from_a_poor_start(index, every_pair, sizes):
     found = approximate_neighbours(index, 10, 0.97, sizes).collect()
