@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tastescope.operators.audience import Audience
 from tastescope.operators.joins import Lookup
-from tastescope.session import shuffle_width
 from tastescope.sources.scratch import materialize
 
 # A user or domain with more edges than this is split into slices that different tasks handle.
@@ -62,8 +61,7 @@ class _Side:
             )
         )
         flagged = audience.flag(lists) if audience else lists.withColumn("autouser", F.lit(0))
-        width = shuffle_width(counts.sparkSession)
-        self.lists = materialize(flagged).repartition(width, *self.keys)
+        self.lists = materialize(flagged)
 
     def scored(self, received: DataFrame) -> DataFrame:
         """The lists with their node's ``score``, from the hit-weighted sum that it ``received``."""

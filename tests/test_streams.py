@@ -20,7 +20,7 @@ from tastescope.streaming import endpoints, scoring
 from tastescope.streaming.running import Schedule
 from tests.odd_tables import message_rows, payload
 from tests.planted import LABELS, planted_histories, typical_urls
-from tests.support import assert_same_rows, table, write_files
+from tests.support import assert_same_rows, settings, table, write_files
 
 DRAIN = Schedule(drain=True)
 
@@ -53,6 +53,12 @@ class Topic:
         return messages.valid_messages(self.spark.read.parquet(self.path))
 
 
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def topic(spark, tmp_path):
     return Topic(spark, tmp_path)
