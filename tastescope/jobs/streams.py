@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastescope.models.classifier import DomainClassifier
-from tastescope.operators import affinity, messages
+from tastescope.operators import affinity
 from tastescope.operators.audience import Audience
+from tastescope.operators.messages import (
+    distinct_visits,
+    hourly_domain_counts,
+    url_histories,
+    valid_messages,
+)
 from tastescope.operators.ratings import parse_rating_lines, star_histograms
-from tastescope.operators.visits import LABEL, accepted_domains
+from tastescope.operators.visits import LABEL, has_domain
 from tastescope.operators.weblog import log_hits
 from tastescope.sources import stores
 from tastescope.sources.files import read_audience
@@ -58,7 +64,7 @@ def emit_segment_updates(
     """Emit a fresh prediction for each person whose history has grown since the last batch."""
     classifier = DomainClassifier.load(model)
     scoring.tie_state_to_model(spark, schedule.checkpoint_for(sink), classifier)
-    growing = _valid_messages(spark, source).where(F.size(accepted_domains(classifier.rule)) > 0)
+    growing = _valid_messages(spark, source).where(has_domain(classifier.rule))
     updates = scoring.history_predictions(growing, classifier).select("uid", "n_visits", LABEL)
     return schedule.start(endpoints.update_writer(updates, sink), sink)
 
@@ -70,7 +76,7 @@ def track_person_segments(
     classifier = DomainClassifier.load(model)
     scoring.tie_state_to_model(spark, schedule.checkpoint_for(store), classifier)
     people = scoring.history_predictions(_valid_messages(spark, source), classifier)
-    return schedule.start(upsert_updates(people, stores.person_segments(spark, store)), store)
+    return upsert_updates(people, stores.person_segments(spark, store), schedule)
 
 
 def track_hourly_segments(
@@ -78,17 +84,15 @@ def track_hourly_segments(
 ) -> StreamingQuery:
     """Keep the hourly mix of predicted segments current."""
     hours = scoring.hourly_segment_mix(_valid_messages(spark, source), DomainClassifier.load(model))
-    return schedule.start(upsert_updates(hours, stores.hourly_segments(spark, store)), store)
+    return upsert_updates(hours, stores.hourly_segments(spark, store), schedule)
 
 
 def track_url_histories(
     spark: SparkSession, source: str, store: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
     """Accumulate every URL that each person has visited."""
-    writer = upsert_summaries(
-        _valid_messages(spark, source), messages.url_histories, stores.url_histories(spark, store)
-    )
-    return schedule.start(writer, store)
+    table = stores.url_histories(spark, store)
+    return upsert_summaries(_valid_messages(spark, source), url_histories, table, schedule)
 
 
 def track_visits(
@@ -96,8 +100,7 @@ def track_visits(
 ) -> StreamingQuery:
     """Keep a table that holds each visit once, however often it is delivered."""
     table = stores.distinct_visits(spark, store)
-    writer = upsert_summaries(_valid_messages(spark, source), messages.distinct_visits, table)
-    return schedule.start(writer, store)
+    return upsert_summaries(_valid_messages(spark, source), distinct_visits, table, schedule)
 
 
 def track_hourly_domains(
@@ -105,8 +108,7 @@ def track_hourly_domains(
 ) -> StreamingQuery:
     """Count visits per domain and hour, correcting past hours as late visits arrive."""
     table = stores.hourly_domains(spark, store)
-    writer = upsert_summaries(_valid_messages(spark, source), messages.hourly_domain_counts, table)
-    return schedule.start(writer, store)
+    return upsert_summaries(_valid_messages(spark, source), hourly_domain_counts, table, schedule)
 
 
 def track_film_histograms(
@@ -114,7 +116,7 @@ def track_film_histograms(
 ) -> StreamingQuery:
     """Keep every film's five-star histogram current as rating files appear in a folder."""
     histograms = star_histograms(parse_rating_lines(endpoints.read_line_files(spark, inbox)))
-    return schedule.start(upsert_updates(histograms, stores.film_histograms(spark, store)), store)
+    return upsert_updates(histograms, stores.film_histograms(spark, store), schedule)
 
 
 def track_domain_ranking(
@@ -135,8 +137,8 @@ def track_domain_ranking(
         ranking.upsert(affinity.rank_domains(counts.read(), top).drop("n", "a"), batch_id)
 
     lines = endpoints.read_line_files(spark, inbox)
-    return schedule.start(lines.writeStream.foreachBatch(refresh), store)
+    return schedule.feed(lines.writeStream.foreachBatch(refresh), counts)
 
 
 def _valid_messages(spark: SparkSession, source: str) -> DataFrame:
-    return messages.valid_messages(endpoints.read_messages(spark, source))
+    return valid_messages(endpoints.read_messages(spark, source))

@@ -28,7 +28,7 @@ def most_visited(totals: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
 
     The few distinct visit counts show where the cut falls, so the long tail is never sorted.
     """
-    levels = totals.groupBy("n_visits").count()
+    levels = totals.groupBy("n_visits").count().orderBy(F.desc("n_visits")).limit(size)
     above = F.sum("count").over(Window.orderBy(F.desc("n_visits"))) - F.col("count")
     cut = levels.withColumn("above", above).where(F.col("above") < size).agg(F.min("n_visits"))
     contenders = totals.where(F.col("n_visits") >= cut.scalar())

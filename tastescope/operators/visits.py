@@ -22,6 +22,12 @@ def accepted_domains(rule: str = "strict") -> Column:
     return F.array_compact(F.transform(visit_urls(), domain_rule(rule)))
 
 
+def has_domain(rule: str = "strict") -> Column:
+    """Whether the rule accepts any of the visits."""
+    domain = domain_rule(rule)
+    return F.exists(visit_urls(), lambda url: domain(url).isNotNull())
+
+
 def domain_lists(histories: DataFrame, rule: str = "strict") -> DataFrame:
     """``(uid, urls, domains)`` with one entry per visit; a rejected URL has the empty domain."""
     domain = domain_rule(rule)

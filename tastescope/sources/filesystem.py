@@ -37,8 +37,11 @@ def ensure_replaceable(spark: SparkSession, path: str, *own_entries: str) -> Non
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file to ``target``, replacing the content of an earlier file there."""
+    system, location = _resolve(spark, target)
+    if system.isDirectory(location):
+        raise IsADirectoryError(f"{target} is a folder; give the path of a file")
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_resolve(spark, source), *_resolve(spark, target), False, spark._jsc.hadoopConfiguration()
+        *_resolve(spark, source), system, location, False, spark._jsc.hadoopConfiguration()
     )
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tastescope.sources.filesystem import is_file
 from tastescope.sources.keyed_table import KeyedTable
 from tastescope.streaming.endpoints import is_folder
 
@@ -36,8 +37,15 @@ class Schedule:
         writer = writer.option("checkpointLocation", self.checkpoint_for(sink))
         return writer.trigger(**trigger).start()
 
+    def feed(self, writer: DataStreamWriter, table: KeyedTable) -> StreamingQuery:
+        """Start or resume a stream whose batch numbers are the commit numbers of ``table``."""
+        is_new = not is_file(table.spark, f"{self.checkpoint_for(table.path)}/metadata")
+        if is_new and table.last_commit() >= 0:
+            raise ValueError(f"{table.path} was not written from this checkpoint")
+        return self.start(writer, table.path)
 
-def upsert_updates(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
+
+def upsert_updates(aggregate: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregate whose state is small per key."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -45,12 +53,15 @@ def upsert_updates(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
             # The table has this batch already, but Spark saves its state only if the batch runs.
             batch.write.format("noop").mode("overwrite").save()
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(upsert)
+    return schedule.feed(aggregate.writeStream.outputMode("update").foreachBatch(upsert), table)
 
 
 def upsert_summaries(
-    rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: KeyedTable
-) -> DataStreamWriter:
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    schedule: Schedule,
+) -> StreamingQuery:
     """Summarise each batch alone and let the table's merge rules add it to the earlier ones.
 
     The stream holds no state, so keys may grow without bound and no row is ever too late.
@@ -59,4 +70,4 @@ def upsert_summaries(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(summarise(batch), batch_id)
 
-    return rows.writeStream.foreachBatch(upsert)
+    return schedule.feed(rows.writeStream.foreachBatch(upsert), table)

@@ -82,4 +82,6 @@ def test_other_content_is_never_replaced(spark, tmp_path):
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
             write_table(spark.range(1), str(path))
+    with pytest.raises(IsADirectoryError):
+        reports.write_json_report(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").read_text() == "keep"

@@ -181,6 +181,18 @@ def test_film_histograms_follow_new_files(spark, tmp_path, output):
     assert_same_rows(stores.film_histograms(spark, output).read(), expected)
 
 
+def test_backlog_is_worked_off_in_batches_that_get_folded(spark, topic, output, monkeypatch):
+    monkeypatch.setattr(endpoints, "BYTES_PER_BATCH", 1)
+    for _ in range(3):
+        list(topic.arrivals())
+    streams.track_url_histories(spark, topic.path, output, DRAIN).awaitTermination()
+    stored = stores.url_histories(spark, output)
+    assert stored.last_commit() == 8
+    assert_same_rows(stored.read(), messages.url_histories(topic.valid_messages()))
+    with pytest.raises(ValueError, match="not written from this checkpoint"):
+        streams.track_url_histories(spark, topic.path, output, Schedule(checkpoint=f"{output}-new"))
+
+
 def test_domain_ranking_follows_new_files(spark, tmp_path, output):
     audience = write_files(tmp_path / "audience", {"a.json": '{"autousers": ["1"]}'})
     inbox = write_files(tmp_path / "inbox", {"a.log": "1 0 http://a.test/\n2 0 http://b.test/\n"})
