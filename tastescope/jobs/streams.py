@@ -128,7 +128,7 @@ def track_domain_ranking(
     schedule: Schedule = Schedule(),
 ) -> StreamingQuery:
     """Keep an audience's top domains current as log files appear in a folder."""
-    listed = Audience(read_audience(spark, audience))
+    listed = Audience(read_audience(spark, audience), reread=True)
     counts = stores.domain_counts(spark, store)
     ranking = stores.domain_ranking(spark, store)
 

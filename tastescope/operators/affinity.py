@@ -63,7 +63,7 @@ def readable_ranking(ranking: DataFrame) -> DataFrame:
 
 def rank_by_users(user_counts: DataFrame, audience: Audience, k: int = TOP_DOMAINS) -> DataFrame:
     """Rank domains with people in place of hits, given one row per user ``id`` and ``domain``."""
-    visitors = audience.flag(materialize(user_counts.select("id", "domain")))
+    visitors = materialize(audience.flag(user_counts.select("id", "domain")))
     counts = _sum_hits(visitors.withColumn("n", F.lit(1)))
     active = visitors.where(F.col("autouser") == 1).agg(F.count_distinct("id")).scalar()
     return rank_domains(counts, k, active).withColumnsRenamed({"n": "n_users", "a": "n_members"})
@@ -108,8 +108,7 @@ def rank_weighted(counts: DataFrame, k: int = TOP_DOMAINS) -> DataFrame:
 
 def lookalike_scores(hits: DataFrame, audience: Audience) -> DataFrame:
     """``(id, n_hits, score)`` for users outside the audience: the mean affinity of their hits."""
-    pairs = materialize(hits.groupBy("id", "domain").agg(F.count("*").alias("n")))
-    flagged = audience.flag(pairs)
+    flagged = materialize(audience.flag(hits.groupBy("id", "domain").agg(F.count("*").alias("n"))))
     metrics = with_metric(materialize(_sum_hits(flagged))).select("domain", "metric")
     outsiders = flagged.where(F.col("id").isNotNull() & (F.col("autouser") == 0))
     return (

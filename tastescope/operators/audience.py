@@ -17,8 +17,8 @@ def members(lists: DataFrame) -> DataFrame:
 class Audience(Lookup):
     """The members named in ``autousers`` lists, ready to be joined to rows with a user ``id``."""
 
-    def __init__(self, lists: DataFrame):
-        super().__init__(members(lists), "id")
+    def __init__(self, lists: DataFrame, reread: bool = False):
+        super().__init__(members(lists), "id", reread=reread)
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add ``autouser``: 1 for a member's rows, 0 for all others."""

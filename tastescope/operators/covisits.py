@@ -35,7 +35,7 @@ def related_domains(
     """
     visits = materialize(user_counts.select("id", "domain"))
     degrees = visits.groupBy("id").agg(F.count("*").alias("degree"))
-    wide = Lookup(degrees.where(F.col("degree") > domains_per_slice), "id")
+    wide = Lookup(degrees.where(F.col("degree") > domains_per_slice), "id", reread=True)
     robots = top_overall(wide.table, [F.desc("degree"), "id"], ROBOTS).select(
         "id", F.expr("shiftleft(1, rank - 1)").alias("robot")
     )

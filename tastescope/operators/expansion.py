@@ -49,7 +49,7 @@ class _Side:
         loads = counts.groupBy(node).agg(
             F.ceil(F.count("*") / size).alias("slices"), F.sum("n").alias("hits")
         )
-        self.crowded = Lookup(loads.where(F.col("slices") > 1), node)
+        self.crowded = Lookup(loads.where(F.col("slices") > 1), node, reread=True)
         self.keys = [node] if self.crowded.table.isEmpty() else [node, "slice"]
         lists = (
             self.crowded.attach(counts, "left")
@@ -67,7 +67,8 @@ class _Side:
         """The lists with their node's ``score``, from the hit-weighted sum that it ``received``."""
         if "slice" in self.keys:
             every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))
-            received = self.crowded.attach(received, "left").withColumn("slice", every_slice)
+            sized = received.join(self.crowded.table, self.crowded.keys, "left")
+            received = sized.withColumn("slice", every_slice)
         sums = received.select(*self.keys, "received").hint("shuffle_hash")
         mean = F.coalesce("received", F.lit(0.0)) / F.col("hits")
         score = F.when(F.col("autouser") == 1, 1.0).otherwise(mean)

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from tastescope.session import shuffle_width
 from tastescope.sources.filesystem import total_bytes
-from tastescope.sources.scratch import working_path
+from tastescope.sources.scratch import materialize, working_path
 
 BROADCAST_SETTING = "spark.tastescope.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# The share of rows inspected to find hot keys, and how many of those keys are salted.
+# Hot keys are recognised in this share of the rows. The join itself always gets every row.
 PROBE_SHARE = 0.01
+
+# At most this many keys are salted, and only those that give each salt this many rows.
 HOT_KEYS = 1_000
+ROWS_PER_SALT = 100
 
 
 class Lookup:
@@ -21,9 +24,12 @@ class Lookup:
     The table is stored without compression, so its size on disk is its true size. Up to
     ``spark.tastescope.broadcastBytes`` it is broadcast, and the other side is never shuffled.
     Beyond that both sides are shuffled, with the other side's hot keys salted.
+
+    Finding those keys takes a pass of its own, so the other side is then stored first. ``reread``
+    reads it twice instead, which suits a stored table or a micro-batch.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
+    def __init__(self, table: DataFrame, *keys: str, reread: bool = False):
         spark = table.sparkSession
         path = working_path(spark)
         table.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
@@ -31,22 +37,23 @@ class Lookup:
         self.keys = list(keys)
         self.table = spark.read.schema(table.schema).parquet(path)
         self.is_small = total_bytes(spark, path) <= limit
+        self._reread = reread
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        rows = rows if self._reread else materialize(rows)
         width = shuffle_width(rows.sparkSession)
-        is_hot = F.xxhash64(*self.keys).isin(self._hot_hashes(rows))
+        is_hot = F.xxhash64(*self.keys).isin(self._hot_hashes(rows, width * ROWS_PER_SALT))
         salts = F.when(is_hot, width).otherwise(1)
         # The input partition tells even identical rows apart, and a retried task keeps its number.
         salted = rows.withColumn("salt", F.spark_partition_id() % salts)
         copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.keys, "salt"], how).drop("salt")
 
-    def _hot_hashes(self, rows: DataFrame) -> list[int]:
-        """Hashes of the commonest keys, null included, that have more rows than there are salts."""
+    def _hot_hashes(self, rows: DataFrame, min_rows: int) -> list[int]:
+        """Hashes of the commonest keys, null included, that have about ``min_rows`` or more."""
         probe = rows.sample(PROBE_SHARE, seed=0).groupBy(F.xxhash64(*self.keys).alias("key"))
-        often = max(2, 100 * PROBE_SHARE * shuffle_width(rows.sparkSession))
-        common = probe.count().where(F.col("count") >= often)
+        common = probe.count().where(F.col("count") >= PROBE_SHARE * min_rows)
         return [row.key for row in common.orderBy(F.desc("count")).take(HOT_KEYS)]

@@ -53,7 +53,7 @@ class TfIdfIndex:
         stored = materialize(_term_rows(documents, buckets))
         listed = stored.where("is_first").select("id", "lang")
         counts = stored.where(F.col("term").isNotNull()).drop("is_first")
-        frequencies = Lookup(_fit_frequencies(listed, counts, scope), *scope, "term")
+        frequencies = Lookup(_fit_frequencies(listed, counts, scope), *scope, "term", reread=True)
         weights = frequencies.attach(counts).select(*counts.columns, "df", _weight())
         return cls(listed, counts, frequencies.table, weights)
 

@@ -69,10 +69,10 @@ seeds AS (SELECT id AS seed_id, lang FROM documents WHERE {seeds}),
 units AS (
     SELECT id, lang, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY id)) AS unit
     FROM weights WHERE weight > 0),
+seed_units AS MATERIALIZED (SELECT * FROM units WHERE {seeds}),
 dots AS (
-    SELECT seed_id, y.id, sum(x.unit * y.unit) AS dot
-    FROM seeds JOIN units x ON x.id = seed_id JOIN units y ON y.lang = x.lang AND y.term = x.term
-    GROUP BY ALL),
+    SELECT x.id AS seed_id, y.id, sum(x.unit * y.unit) AS dot
+    FROM seed_units x JOIN units y USING (lang, term) GROUP BY ALL),
 ranked AS (
     SELECT seed_id, id, lang, coalesce(dot, 0) AS cosine_sim,
            (row_number() OVER (PARTITION BY seed_id

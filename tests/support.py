@@ -42,7 +42,7 @@ def evaluate(
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for name in TABLES:
             path = table_path(data_dir, name)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
