@@ -132,7 +132,7 @@ def similar_docs_all(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def similar_docs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the ten most similar courses of every course, at a cost linear in the catalogue."""
+    """Nearly the ten most similar courses of every course, without comparing all pairs."""
     return neighbours.approximate_neighbours(TfIdfIndex.build(tokenize_words(spark, data_dir)))
 
 
