@@ -7,21 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastescope.sources.filesystem import make_temporary_folder
 
+LOCAL_FOLDER_SETTING = "spark.tastescope.localFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then gets a folder that goes when the application
+    ends, and the checkpoint folder of its context stays as it was.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastescope-"))
-    return context.getCheckpointDir()
+    if not spark.conf.get(LOCAL_FOLDER_SETTING, None):
+        parent = f"file:{tempfile.gettempdir()}"
+        spark.conf.set(LOCAL_FOLDER_SETTING, make_temporary_folder(spark, parent, "tastescope"))
+    return spark.conf.get(LOCAL_FOLDER_SETTING)
 
 
 def result_path(spark: SparkSession, name: str) -> str:
-    """A new, lasting place for a result whose caller named none."""
+    """A new place in the shared folder for a result whose caller named none."""
     return f"{shared_folder(spark)}/result-{uuid4().hex}/{name}"
 
 
