@@ -13,9 +13,15 @@ PUNCTUATION = r"[^A-Za-z0-9_\sа-яА-ЯёЁ]+"
 WORD_BY_LANGUAGE = {"ru": RUSSIAN_WORD}
 
 
+def lower(text: Column) -> Column:
+    """Lower case in any locale. Spark follows the JVM's, and a Turkish one treats I and İ apart."""
+    plain = F.replace(text, F.lit("I"), F.lit("i"))
+    return F.lower(F.replace(plain, F.lit("İ"), F.lit("i\u0307")))
+
+
 def normalize(text: Column) -> Column:
     """Lower-cased text with single spaces between words and none at the ends."""
-    return F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
+    return lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
 
 
 def is_blank(text: Column) -> Column:
@@ -49,4 +55,4 @@ def language_tokens(
 
 
 def _tokens(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
+    return F.regexp_extract_all(lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)

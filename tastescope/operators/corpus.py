@@ -30,6 +30,12 @@ def in_seed_languages(courses: DataFrame, seed_ids: DataFrame) -> DataFrame:
     return Lookup(languages, "lang").attach(courses, "left_semi").select(*courses.columns)
 
 
+def revised(courses: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The ``revisions``, and the courses whose id they lack; missing fields are null."""
+    unchanged = courses.join(revisions.select("id"), "id", "left_anti")
+    return unchanged.unionByName(revisions, allowMissingColumns=True)
+
+
 def with_text(courses: DataFrame) -> DataFrame:
     """The courses whose description holds more than whitespace."""
     return courses.where(~text.is_blank(F.col("description")))
@@ -66,7 +72,7 @@ def drop_stop_words(
     documents: DataFrame, stop_words: DataFrame, inline_limit: int = INLINE_STOP_WORDS
 ) -> DataFrame:
     """Remove from ``tokens`` each one that equals a lower-cased ``word``; the rest keep order."""
-    words = stop_words.select(F.lower("word").alias("word")).dropna().distinct()
+    words = stop_words.select(text.lower(F.col("word")).alias("word")).dropna().distinct()
     listed = [row.word for row in words.take(inline_limit + 1)]
     if len(listed) <= inline_limit:
         return documents.withColumn("tokens", F.filter("tokens", lambda token: ~token.isin(listed)))

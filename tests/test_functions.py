@@ -134,3 +134,15 @@ def test_text_functions(spark, function, expected):
 def test_sparse_vector_keeps_every_digit(spark):
     vector = arrays.sparse_vector(5, F.lit([1, 4]), F.lit([1 / 3, 1e-300]))
     assert spark.range(1).select(vector).first()[0] == Vectors.sparse(5, [1, 4], [1 / 3, 1e-300])
+
+
+def test_lower_casing_ignores_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        words = evaluate(spark, text.word_tokens, ["INTRO ЁЖ"])
+        normalized = evaluate(spark, text.normalize, ["İI Ё"])
+    finally:
+        locale.setDefault(before)
+    assert (words, normalized) == ({"INTRO ЁЖ": ["intro", "ёж"]}, {"İI Ё": "i\u0307i ё"})
