@@ -21,7 +21,8 @@ def decode_messages(records: DataFrame) -> DataFrame:
     The status is ``malformed`` unless the payload is exactly one well-formed UTF-8 JSON object,
     and otherwise ``no_uid`` or ``ok``. A value of the wrong type is read as null.
     """
-    typed = records.withColumn("typed", evaluated_once(_parse(f"uid:string,visits:{VISITS}")))
+    sealed = records.withColumn("seal", evaluated_once(F.sha2("payload", 256)))
+    typed = sealed.withColumn("typed", evaluated_once(_parse(f"uid:string,visits:{VISITS}")))
     # The typed parse reports bad syntax and wrong types alike. Only where it complains does a
     # second parse, which skips the visits, tell the two apart.
     sender = F.when(F.col("typed.error").isNull(), _sender(F.col("typed"))).otherwise(
@@ -36,7 +37,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
         *records.drop("payload").columns,
         status.alias("status"),
         "sender.uid",
-        F.when(is_object, F.get("typed.values", 0)["visits"]).alias("visits"),
+        F.when(is_object, F.get("typed.values", 1)["visits"]).alias("visits"),
     )
 
 
@@ -46,10 +47,25 @@ def valid_messages(records: DataFrame) -> DataFrame:
     return valid.withColumn("visits", F.coalesce("visits", F.array()))
 
 
+def url_counts(messages: DataFrame) -> DataFrame:
+    """``(uid, url, n)``: how often each person sent each URL; the null URL counts messages."""
+    urls = F.array_append(F.array_compact("visits.url"), F.lit(None).cast("string"))
+    sent = messages.select("uid", F.explode(urls).alias("url"))
+    return sent.groupBy("uid", "url").agg(F.count("*").alias("n"))
+
+
+def listed_urls(counts: DataFrame) -> DataFrame:
+    """``(uid, n_messages, urls)`` from ``url_counts``; repeats are spelled out only at the end."""
+    is_url = F.col("url").isNotNull()
+    entries = F.sort_array(F.collect_list(F.when(is_url, F.struct("url", "n"))))
+    urls = F.flatten(F.transform(entries, lambda e: F.array_repeat(e.url, e.n.cast("int"))))
+    n_messages = F.sum(F.when(~is_url, F.col("n"))).alias("n_messages")
+    return counts.groupBy("uid").agg(n_messages, urls.alias("urls"))
+
+
 def url_histories(messages: DataFrame) -> DataFrame:
     """``(uid, n_messages, urls)``: every URL that each person sent, sorted, repeats kept."""
-    urls = F.sort_array(F.flatten(F.collect_list(F.array_compact("visits.url"))))
-    return messages.groupBy("uid").agg(F.count("*").alias("n_messages"), urls.alias("urls"))
+    return listed_urls(url_counts(messages))
 
 
 def distinct_visits(messages: DataFrame) -> DataFrame:
@@ -66,15 +82,25 @@ def hourly_domain_counts(messages: DataFrame) -> DataFrame:
 
 
 def _parse(fields: str) -> Column:
-    """Parse the payload inside an envelope, as ``from_json`` alone ignores text after a value."""
+    """Parse the payload inside an envelope, as ``from_json`` alone ignores text after a value.
+
+    It stands between two seals of its own digest. No payload can hold that, so none can close the
+    envelope or open another.
+    """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"`values` array<struct<{fields}>>, closed boolean, error string"
+    seal = F.concat(F.lit('{"seal":"'), "seal", F.lit('"}'))
+    envelope = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    schema = f"`values` array<struct<seal:string,{fields}>>, error string"
     return F.from_json(envelope, schema, STRICT_JSON)
 
 
 def _sender(envelope: Column) -> Column:
     """A struct of the ``uid`` if the envelope holds one sound object, else null."""
-    message = F.get(envelope["values"], 0)
-    is_sound = envelope["error"].isNull() & envelope["closed"] & (F.size(envelope["values"]) == 1)
-    return F.when(is_sound & message.isNotNull(), F.struct(message["uid"].alias("uid")))
+
+    def opened(parsed: Column) -> Column:
+        before, message, after = (F.get(parsed["values"], index) for index in range(3))
+        is_sealed = (before["seal"] == F.col("seal")) & (after["seal"] == F.col("seal"))
+        is_sound = parsed["error"].isNull() & is_sealed & message.isNotNull()
+        return F.when(is_sound, F.struct(message["uid"].alias("uid")))
+
+    return F.transform(F.array(envelope), opened)[0]

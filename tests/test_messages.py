@@ -4,7 +4,8 @@ import json
 import random
 
 from tastescope.operators.messages import decode_messages
-from tests.odd_tables import payload
+from tastescope.plans.streams import stream_decode
+from tests.odd_tables import message_rows, payload, write_tables
 from tests.support import assert_same_rows, table
 
 MALFORMED = ("malformed", None, None)
@@ -22,6 +23,12 @@ DECODED = {
     b'{"uid": "a"}}': MALFORMED,
     b'{"uid": "a"}]}': MALFORMED,
     b'{"uid": "a"} {"uid": "b"}': MALFORMED,
+    b'{"uid":"a"}],"x":[1': MALFORMED,
+    b'{"uid":"a","visits":[]}],"closed":true} junk': MALFORMED,
+    b'{"uid":"a"}],"values":[{"uid":"b"}': MALFORMED,
+    b'{"uid":"a"}],"values":[{"seal":""},{"uid":"b"}': MALFORMED,
+    b'{"uid":"a"},{"seal":""}]} junk': MALFORMED,
+    b'{"uid": "a", "seal": [1]}': ("ok", "a", None),
     b'{"uid": "a",}': MALFORMED,
     b'{"uid": "a", "x": NaN}': MALFORMED,
     b'{"uid": "a", "x": "\\q"}': MALFORMED,
@@ -39,6 +46,12 @@ def test_status_and_fields(spark):
     assert_same_rows(decode_messages(records), expected)
 
 
+def test_stream_drops_all_but_the_valid_payloads(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, {"visit_messages": message_rows(list(DECODED))})
+    valid = [(number,) for number, fields in enumerate(DECODED.values()) if fields[0] == "ok"]
+    assert_same_rows(stream_decode(spark, folder).select("msg_offset"), valid)
+
+
 def test_randomly_damaged_payloads_get_the_status_of_a_strict_parser(spark):
     rng = random.Random(4)
     sound = payload("ann", "http://a.example/", None)
