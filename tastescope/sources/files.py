@@ -1,10 +1,15 @@
 """Readers for raw text and JSON Lines files."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastescope.sources import schemas
 
+logger = logging.getLogger(__name__)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)`` for every line of the UTF-8 text files at ``path``.
@@ -39,15 +44,28 @@ def line_text() -> Column:
     return F.when(value.endswith("\r"), without_return).otherwise(value).alias("line")
 
 
-def read_courses(spark: SparkSession, path: str) -> DataFrame:
-    """``(id, lang, description)`` from JSON Lines records that call the text ``desc``."""
-    records = spark.read.schema("id bigint, lang string, `desc` string").json(path)
+def read_courses(spark: SparkSession, path: str, fields: Sequence[str] = ()) -> DataFrame:
+    """``(id, lang, description)`` from JSON Lines records that call the text ``desc``.
+
+    ``fields`` names more to read, as in ``title`` for text or ``tags:array<string>``. Records that
+    are broken or have no id are left out, and a warning counts them.
+    """
+    named = (field.partition(":") for field in fields)
+    extra = "".join(f", `{name}` {kind or 'string'}" for name, _, kind in named)
+    records = spark.read.schema(f"id bigint, lang string, `desc` string{extra}").json(path)
+    _report_unreadable(records, F.col("id").isNull(), path)
     return records.where(F.col("id").isNotNull()).withColumnRenamed("desc", "description")
 
 
 def read_audience(spark: SparkSession, path: str) -> DataFrame:
-    """The ``autousers`` list of each JSON document; ids may be strings or numbers."""
-    return spark.read.schema(schemas.AUDIENCE).json(path)
+    """The ``autousers`` list of each one-line JSON document; ids may be strings or numbers.
+
+    A warning counts the lines that are no such document.
+    """
+    reader = spark.read.schema(f"{schemas.AUDIENCE}, error string")
+    records = reader.json(path, columnNameOfCorruptRecord="error")
+    _report_unreadable(records, F.col("error").isNotNull() & F.col("autousers").isNull(), path)
+    return records.drop("error")
 
 
 def read_histories(spark: SparkSession, path: str) -> DataFrame:
@@ -55,6 +73,12 @@ def read_histories(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.HISTORIES).json(path)
 
 
+def _report_unreadable(records: DataFrame, is_unreadable: Column, path: str) -> None:
+    lost, total = records.agg(F.count_if(is_unreadable), F.count("*")).first()
+    if lost:
+        logger.warning("%d of %d records in %s are unreadable and left out", lost, total, path)
+
+
 def _open(spark: SparkSession, path: str, source: str) -> DataFrame:
     reader = spark.read.format(source).option("lineSep", "\n")
     files = reader.load(path)

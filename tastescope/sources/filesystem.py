@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,14 +37,25 @@ def ensure_replaceable(spark: SparkSession, path: str, *own_entries: str) -> Non
         raise FileExistsError(f"{path} is not an earlier output of this kind; choose another path")
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file to ``target``, replacing the content of an earlier file there."""
+def join_files(
+    spark: SparkSession, parts: Iterable[str], target: str, head: str = "", tail: str = ""
+) -> None:
+    """Stream ``head``, the files ``parts`` and ``tail`` into one file, replacing an earlier one."""
     system, location = _resolve(spark, target)
     if system.isDirectory(location):
         raise IsADirectoryError(f"{target} is a folder; give the path of a file")
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_resolve(spark, source), system, location, False, spark._jsc.hadoopConfiguration()
-    )
+    with closing(system.create(location)) as output:
+        output.write(head.encode())
+        for part_system, part in (_resolve(spark, path) for path in parts):
+            with closing(part_system.open(part)) as content:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(content, output, 1 << 16)
+        output.write(tail.encode())
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

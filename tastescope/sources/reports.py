@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tastescope.sources.filesystem import copy_file, matching_paths
+from tastescope.sources.filesystem import join_files, matching_paths
 from tastescope.sources.scratch import working_path
 from tastescope.sources.tables import replacing_writer
 
-SEEDS_PER_MAP = 10_000
-
 
 def write_json_lines(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a folder with one JSON object per row, and return the stored rows."""
@@ -38,34 +36,31 @@ def write_ranking(ranking: DataFrame, path: str, decimals: int | None = None) ->
     _publish(ranking.sparkSession, writer, path)
 
 
-def write_neighbour_map(
-    lists: DataFrame, path: str, seeds_per_map: int = SEEDS_PER_MAP
-) -> DataFrame:
-    """Write ``{"<seed id>": [neighbour ids], ...}`` and return the stored lists.
+def write_neighbour_map(lists: DataFrame, path: str) -> DataFrame:
+    """Write ``{"<seed id>": [neighbour ids], ...}`` as one JSON file and return the stored lists.
 
-    Up to ``seeds_per_map`` seeds give one JSON object; more are spread over several lines, so that
-    no task has to hold them all. ``lists`` is read twice.
+    Tasks write a line for each seed, and their files are streamed between the braces, so nothing
+    ever holds the whole map. ``lists`` is read more than once.
     """
-    maps = lists.count() // (seeds_per_map + 1) + 1
-    entries = F.sort_array(F.collect_list(F.struct("seed_id", "neighbour_ids")))
-    objects = lists.groupBy(F.pmod(F.xxhash64("seed_id"), F.lit(maps))).agg(
-        F.to_json(F.map_from_entries(entries)).alias("value")
-    )
-    replacing_writer(objects.select("value"), path).text(path)
-    return read_neighbour_map(lists.sparkSession, path)
+    spark, draft = lists.sparkSession, working_path(lists.sparkSession)
+    comma = F.when(F.col("seed_id") == lists.agg(F.max("seed_id")).scalar(), "").otherwise(",")
+    entry = F.concat(F.lit('"'), "seed_id", F.lit('":'), F.to_json("neighbour_ids"), comma)
+    lists.orderBy("seed_id").select(entry).write.text(draft, compression="none")
+    parts = sorted(matching_paths(spark, f"{draft}/part-*"), key=lambda part: (len(part), part))
+    join_files(spark, parts, path, "{\n", "}\n")
+    return read_neighbour_map(spark, path)
 
 
 def read_neighbour_map(spark: SparkSession, path: str) -> DataFrame:
     """``(seed_id, neighbour_ids)`` from the output of ``write_neighbour_map``."""
-    entries = spark.read.text(path).select(
-        F.explode(F.from_json("value", "map<string,array<bigint>>")).alias("seed", "neighbour_ids")
-    )
-    return entries.select(F.col("seed").cast("bigint").alias("seed_id"), "neighbour_ids")
+    entries = spark.read.text(path).where(F.col("value").startswith('"'))
+    seed, ids = (F.regexp_extract("value", r'"(.*)":(.*\])', group) for group in (1, 2))
+    neighbours = F.from_json(ids, "array<bigint>").alias("neighbour_ids")
+    return entries.select(seed.cast("bigint").alias("seed_id"), neighbours)
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     """Run a one-partition write, and touch ``path`` only once it has succeeded."""
     draft = working_path(spark)
     writer.save(draft)
-    (part,) = matching_paths(spark, f"{draft}/part-*")
-    copy_file(spark, part, path)
+    join_files(spark, matching_paths(spark, f"{draft}/part-*"), path)

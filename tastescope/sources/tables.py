@@ -19,7 +19,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` and return the stored rows, so nothing is computed twice."""
     replacing_writer(rows, path, *partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    names = (f"`{name.replace('`', '``')}`" for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*names)
 
 
 def replacing_writer(rows: DataFrame, path: str, *partition_by: str) -> DataFrameWriter:

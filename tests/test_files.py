@@ -6,7 +6,7 @@ import pytest
 
 from tastescope.sources import files, reports
 from tastescope.sources.tables import write_table
-from tests.support import assert_same_rows, table, write_files
+from tests.support import assert_same_rows, settings, table, write_files
 
 
 def test_lines_lose_only_their_ending(spark, tmp_path):
@@ -57,18 +57,24 @@ def test_ranking_is_one_file_in_rank_order_and_replaces_the_last(spark, tmp_path
     assert path.read_text("utf-8") == "пример.рф\t0.5\n"
 
 
-def test_neighbour_map_is_split_only_when_large(spark, tmp_path):
-    rows = [(seed, [seed + 2, seed + 1]) for seed in range(30)]
-    lists = table(spark, rows, "seed_id bigint, neighbour_ids array<bigint>")
+@pytest.mark.parametrize("n_seeds", [0, 6, 10_001])
+def test_neighbour_map_is_one_json_object_at_every_size(spark, tmp_path, n_seeds):
+    rows = [(seed - 3, [seed + 2, seed + 1]) for seed in range(n_seeds)]
+    lists = table(spark, rows, "seed_id bigint, neighbour_ids array<bigint>").repartition(3)
+    path = tmp_path / "map.json"
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(reports.write_neighbour_map(lists, str(path)), rows)
+    assert json.loads(path.read_text()) == {str(seed): ids for seed, ids in rows}
 
-    def written() -> list[dict]:
-        lines = [line for part in tmp_path.glob("part-*") for line in part.read_text().splitlines()]
-        return [json.loads(line) for line in lines]
 
-    assert_same_rows(reports.write_neighbour_map(lists, str(tmp_path), seeds_per_map=10), rows)
-    assert len(written()) == 3
-    reports.write_neighbour_map(lists, str(tmp_path), seeds_per_map=30)
-    assert written() == [{str(seed): ids for seed, ids in rows}]
+def test_unreadable_records_are_counted(spark, tmp_path, caplog):
+    courses = write_files(tmp_path / "courses", {"a.json": '{"id": 1}\n{"id": \n{"lang": "en"}\n'})
+    audience = write_files(tmp_path / "audience", {"a.json": '{"autousers":\n["7"]}\n{}\n'})
+    assert files.read_courses(spark, courses).count() == 1
+    files.read_audience(spark, audience)
+    assert [message for message in caplog.messages if "unreadable" in message] == [
+        f"2 of 3 records in {path} are unreadable and left out" for path in (courses, audience)
+    ]
 
 
 def test_rerun_replaces_all_partitions_of_a_table(spark, tmp_path):
