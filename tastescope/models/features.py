@@ -5,7 +5,7 @@ person browses, their vector has at most one entry for each domain of the vocabu
 """
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,14 +48,11 @@ def domain_totals(counts: DataFrame) -> DataFrame:
 def vectorizer_for(vocabulary: DataFrame, rule: str = "strict") -> CountVectorizerModel:
     """A vectorizer over the domains of a vocabulary from ``most_visited``, fresh or stored.
 
-    Left to choose for itself, MLlib would break ties at the cut arbitrarily.
+    Each domain's position in the vectors is its ``feature_index``.
     """
-    column = rule + INPUT_SUFFIX
-    estimator = CountVectorizer(inputCol=column, outputCol="features", vocabSize=VOCABULARY_SIZE)
-    fitted = estimator.fit(vocabulary.select(F.array("domain").alias(column)))
-    if fitted.vocabulary:
-        return fitted
-    return CountVectorizerModel.from_vocabulary([PLACEHOLDER_DOMAIN], column, "features")
+    numbered = vocabulary.select("feature_index", "domain").toArrow().sort_by("feature_index")
+    domains = numbered["domain"].to_pylist() or [PLACEHOLDER_DOMAIN]
+    return CountVectorizerModel.from_vocabulary(domains, rule + INPUT_SUFFIX, "features")
 
 
 def rule_of(vectorizer: CountVectorizerModel) -> str:

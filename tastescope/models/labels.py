@@ -6,9 +6,6 @@ from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The model holds a weight per label and domain; a column with more values is no set of segments.
-MAX_LABELS = 10_000
-
 
 def number_labels(examples: DataFrame, column: str) -> DataFrame:
     """``(column, label_index, n_examples)``, numbered from 0 with the most frequent label first."""
@@ -27,9 +24,7 @@ class LabelIndex:
     @classmethod
     def fit(cls, examples: DataFrame, column: str) -> "LabelIndex":
         """Number the values of ``column``, given one row per example."""
-        rows = number_labels(examples, column).orderBy("label_index").take(MAX_LABELS + 1)
-        if len(rows) > MAX_LABELS:
-            raise ValueError(f"{column} has more than {MAX_LABELS} different labels")
+        rows = number_labels(examples, column).orderBy("label_index").collect()
         return cls([row[column] for row in rows], [row.n_examples for row in rows])
 
     def encoder(self, label: str, index: str) -> StringIndexerModel:
