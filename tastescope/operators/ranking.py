@@ -8,21 +8,31 @@ from pyspark.sql import functions as F
 # Scores that agree to this many places tie, so the order of float additions cannot change a rank.
 SCORE_PLACES = 9
 
+# Spark trims a ranking within each task only up to the rank that this setting names.
+TRIMMING_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 Ordering = Sequence[Column | str]
 
 
-def by_score(score: str, tie_break: str) -> list[Column]:
+def by_score(score: str, tie_break: str, places: int = SCORE_PLACES) -> list[Column]:
     """The ordering by falling ``score``, with ties going to the lower ``tie_break``."""
-    return [F.floor(F.col(score) * 10**SCORE_PLACES + 0.5).desc(), F.col(tie_break)]
+    return [F.floor(F.col(score) * 10**places + 0.5).desc(), F.col(tie_break)]
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Ordering, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``rank``."""
-    window = Window.partitionBy(*groups).orderBy(*order)
-    return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
+    if k > int(rows.sparkSession.conf.get(TRIMMING_SETTING)):
+        salted = rows.withColumn("salt", F.spark_partition_id())
+        rows = _first_rows(salted, [*groups, "salt"], order, k).drop("salt")
+    return _first_rows(rows, groups, order, k)
 
 
 def top_overall(rows: DataFrame, order: Ordering, k: int) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in ``rank``; only those rows meet in one task."""
     best = rows.orderBy(*order).limit(k)
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def _first_rows(rows: DataFrame, groups: Sequence[str], order: Ordering, k: int) -> DataFrame:
+    window = Window.partitionBy(*groups).orderBy(*order)
+    return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)

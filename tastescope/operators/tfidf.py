@@ -14,6 +14,7 @@ from tastescope.functions.arrays import sparse_vector
 from tastescope.functions.planning import evaluated_once
 from tastescope.operators.joins import Lookup
 from tastescope.operators.ranking import by_score, top_per_group
+from tastescope.sources.schemas import TERMS
 from tastescope.sources.scratch import materialize
 from tastescope.sources.tables import write_table
 
@@ -53,9 +54,16 @@ class TfIdfIndex:
         stored = materialize(_term_rows(documents, buckets))
         listed = stored.where("is_first").select("id", "lang")
         counts = stored.where(F.col("term").isNotNull()).drop("is_first")
-        frequencies = Lookup(_fit_frequencies(listed, counts, scope), *scope, "term", reread=True)
-        weights = frequencies.attach(counts).select(*counts.columns, "df", _weight())
-        return cls(listed, counts, frequencies.table, weights)
+        return cls.of_counts(listed, counts, _fit_frequencies(listed, counts, scope))
+
+    @classmethod
+    def of_counts(
+        cls, documents: DataFrame, counts: DataFrame, frequencies: DataFrame
+    ) -> "TfIdfIndex":
+        """The index whose weights follow from these counts and frequencies."""
+        fitted = Lookup(frequencies, *frequencies.drop("df", "idf").columns, reread=True)
+        weights = fitted.attach(counts).select(*counts.columns, "df", _weight())
+        return cls(documents, counts, fitted.table, weights)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TfIdfIndex":
@@ -78,6 +86,20 @@ class TfIdfIndex:
         )
         return TfIdfIndex(documents, counts, self.frequencies, weights)
 
+    def extended_to(self, documents: DataFrame) -> "TfIdfIndex":
+        """Other ``(id, lang, tokens)`` documents under the frequencies of this per-language index.
+
+        A bucket that the language never used has a ``df`` of 0; unknown languages are left out.
+        """
+        sizes = Lookup(self.documents.groupBy("lang").agg(F.count("*").alias("size")), "lang")
+        stored = materialize(sizes.attach(_term_rows(documents, BUCKETS)))
+        counts = stored.where(F.col("term").isNotNull())
+        used = counts.select("lang", "term", "size").distinct()
+        known = used.join(self.frequencies, ["lang", "term"], "left").fillna(0, "df")
+        frequencies = known.withColumn("idf", inverse_frequency(F.col("size"), F.col("df")))
+        listed = stored.where("is_first").select("id", "lang")
+        return self.of_counts(listed, counts.drop("is_first", "size"), frequencies.drop("size"))
+
     def weigh(self, counts: DataFrame) -> DataFrame:
         """Add ``idf`` and ``weight`` to the term counts of a few documents, known or new.
 
@@ -87,6 +109,17 @@ class TfIdfIndex:
         return counts.join(fitted, fitted.drop("idf").columns).select("*", _weight())
 
 
+def inverse_frequency(size: Column, df: Column) -> Column:
+    """How rare a term is that ``df`` of ``size`` documents use."""
+    return F.ln((size + 1) / (df + 1))
+
+
+def term_lists(documents: DataFrame) -> DataFrame:
+    """``(id, lang, terms)``, with the ``term`` and ``tf`` of each used bucket in one list."""
+    terms = F.arrays_zip("hashed.indices", "hashed.values").cast(TERMS)
+    return _hash_tokens(documents, BUCKETS).select("id", "lang", terms.alias("terms"))
+
+
 def term_counts(documents: DataFrame, buckets: int | None = BUCKETS) -> DataFrame:
     """``(id, lang, term, tf)``, counted without a shuffle."""
     return _term_rows(documents, buckets).where(F.col("term").isNotNull()).drop("is_first")
@@ -161,8 +194,8 @@ def _token_rows(documents: DataFrame) -> DataFrame:
 def _fit_frequencies(documents: DataFrame, counts: DataFrame, scope: list[str]) -> DataFrame:
     used = counts.groupBy(*scope, "term").agg(F.count("*").alias("df"))
     sizes = documents.groupBy(*scope).agg(F.count("*").alias("size"))
-    sized = Lookup(sizes, *scope).attach(used) if scope else used.withColumn("size", sizes.scalar())
-    return sized.select(*used.columns, F.ln((F.col("size") + 1) / (F.col("df") + 1)).alias("idf"))
+    sized = used.join(sizes, scope) if scope else used.withColumn("size", sizes.scalar())
+    return sized.select(*used.columns, inverse_frequency(F.col("size"), F.col("df")).alias("idf"))
 
 
 def _weight() -> Column:

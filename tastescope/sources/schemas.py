@@ -1,6 +1,7 @@
 """Fixed schemas of the inputs, so that no job scans its data just to infer one."""
 
 VISITS = "array<struct<timestamp:bigint,url:string>>"
+TERMS = "array<struct<term:int,tf:bigint>>"
 
 RATINGS = "user_id bigint, item_id bigint, rating int, unix_epoch_time bigint"
 FILMS = "item_id bigint, item_title string, release_date string"
@@ -18,6 +19,7 @@ TABLES = {
     "weblog": LINES,
     "audience": AUDIENCE,
     "courses": COURSES,
+    "new_courses": f"{COURSES}, title string, provider string, tags array<string>",
     "course_requests": "course_id bigint",
     "stop_words": "word string",
     "labelled_visits": HISTORIES,

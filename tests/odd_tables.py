@@ -157,6 +157,15 @@ ODD_ROWS = {
         (11, "ru", "ёжик ёжик в в тумане тумане 1975 1975"),
         (12, "ru", "..."),
     ],
+    "new_courses": [
+        (2, "en", "red apple sky, unseen", 'A "title"\n🍐', "school", ["a", None, "a"]),
+        (7, "en", "red apple", None, None, None),
+        (9, None, "same", "", None, []),
+        (20, "en", "Red apple", " padded ", "school", ["b"]),
+        (21, "en", None, None, None, None),
+        (22, "fi", "omena", None, None, None),
+        (23, "", "same", None, None, None),
+    ],
     "course_requests": [(13702,), (13702,), (4,), (6,), (7,), (8,), (10,), (None,), (999,)],
     "stop_words": [("The",), ("the",), (" sky",), ("В",)],
     "labelled_visits": [
