@@ -6,27 +6,31 @@ robots that visit it, and two facts keep the result exact:
 
 * The robots that two domains share are the bits that their masks share.
 * Among domains with the same mask that share only robots with a given domain, the ones with the
-  fewest visitors score highest, so only the first few of each mask can enter any top list.
+  fewest visitors score highest. So only the first few of each mask can enter any top list, and one
+  pruned cosine search among those serves all domains of a mask.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastescope.operators.joins import Lookup
+from tastescope.operators.pairing import ITEMS_PER_SLICE, both_directions, pairs_within, wide_users
 from tastescope.operators.ranking import top_overall, top_per_group
-from tastescope.session import shuffle_width
+from tastescope.operators.vector_search import exact_matches
 from tastescope.sources.scratch import materialize
 
-# Users with more domains than this are wide. The widest are treated as robots, and the others are
-# cut into slices of about this size, whose pairs are counted in different tasks.
-DOMAINS_PER_SLICE = 256
+# A visit costs a person about their number of domains, and a robot about this many times the number
+# of robots. The widest users are robots for as long as that is cheaper.
+ROBOT_COST = 4
 
-# With 12 robots there are at most 4,096 masks, which bounds every table that is broadcast here.
-ROBOTS = 12
+# Cosines of visitor sets are compared to all the digits that a double has.
+EXACT_PLACES = 15
 
 
 def related_domains(
-    user_counts: DataFrame, k: int = 10, domains_per_slice: int = DOMAINS_PER_SLICE
+    user_counts: DataFrame, k: int = 10, domains_per_slice: int = ITEMS_PER_SLICE
 ) -> DataFrame:
     """``(domain, rank, related, n_shared, metric)``, given one row per user ``id`` and ``domain``.
 
@@ -34,109 +38,92 @@ def related_domains(
     divided by the product of their visitor counts.
     """
     visits = materialize(user_counts.select("id", "domain"))
-    degrees = visits.groupBy("id").agg(F.count("*").alias("degree"))
-    wide = Lookup(degrees.where(F.col("degree") > domains_per_slice), "id", reread=True)
-    robots = top_overall(wide.table, [F.desc("degree"), "id"], ROBOTS).select(
-        "id", F.expr("shiftleft(1, rank - 1)").alias("robot")
-    )
-    marked = visits.join(F.broadcast(robots), "id", "left").fillna(0, "robot")
-    domains = Lookup(_describe_domains(marked), "domain")
-
-    people = domains.attach(wide.attach(marked.where(F.col("robot") == 0), "left"))
-    slices = F.coalesce(F.ceil(F.col("degree") / domains_per_slice), F.lit(1))
-    people = people.select("id", "code", "visitors", "mask", slices.alias("slices"))
-
-    # A pair found both ways has its full count from the first and only its robots from the second.
-    candidates = (
-        _best(_pairs_sharing_people(people), "code", k)
-        .unionByName(_pairs_sharing_robots(domains.table, k))
-        .groupBy("code", "other", "other_visitors")
-        .agg(F.max("n_shared").alias("n_shared"))
-    )
+    wide = wide_users(visits, domains_per_slice)
+    robots, n_robots = _robots(wide.table, ROBOT_COST * domains_per_slice)
+    marked = visits.join(F.broadcast(robots), "id", "left")
+    domains = Lookup(_describe_domains(marked, n_robots), "domain")
+
+    people = domains.attach(marked.where(F.col("robot").isNull()))
+    pairs = pairs_within(people.select("id", "code", "visitors", "mask"), wide, "code")
+    candidates = _sharing_people(pairs, n_robots)
+    if n_robots:
+        # A pair found both ways has its full count from the first and its robots from the second.
+        candidates = (
+            top_per_group(candidates, ["code"], _by_overlap(), k)
+            .drop("rank")
+            .unionByName(_sharing_robots(domains.table, k))
+            .groupBy("code", "other_code", "other_visitors")
+            .agg(F.max("n_shared").alias("n_shared"))
+        )
     ranked = top_per_group(candidates, ["code"], _by_overlap(), k)
-    names = domains.table.select(F.col("code").alias("other"), F.col("domain").alias("related"))
-    named = Lookup(names, "other").attach(ranked.join(domains.table, "code"))
+    names = domains.table.selectExpr("code AS other_code", "domain AS related")
+    named = Lookup(names, "other_code").attach(ranked.join(domains.table, "code"))
     shared = F.col("n_shared").cast("double")
     metric = shared * shared / (F.col("visitors").cast("double") * F.col("other_visitors"))
     return named.select("domain", "rank", "related", "n_shared", metric.alias("metric"))
 
 
-def _describe_domains(marked: DataFrame) -> DataFrame:
-    """Each domain's visitors, its robot mask, and a compact ``code`` that sorts like its name."""
+def _robots(wide: DataFrame, min_degree: int) -> tuple[DataFrame, int]:
+    """``(id, robot)``, numbered from 0 by falling degree, and how many there are.
+
+    They are fewer than the square root of all visits, which bounds the table and every mask.
+    """
+    widest = wide.where(F.col("degree") > min_degree)
+    most = math.isqrt((widest.agg(F.sum("degree")).first()[0] or 0) // ROBOT_COST)
+    ranked = top_overall(widest, [F.desc("degree"), "id"], most)
+    robots = ranked.where(F.col("degree") >= ROBOT_COST * F.col("rank"))
+    return robots.select("id", (F.col("rank") - 1).alias("robot")), most and robots.count()
+
+
+def _describe_domains(marked: DataFrame, n_robots: int) -> DataFrame:
+    """Each domain's visitors, robots and mask, and a compact ``code`` that sorts like its name."""
     domains = marked.groupBy("domain").agg(
-        F.count("*").alias("visitors"), F.bit_or("robot").alias("mask")
+        F.count("*").alias("visitors"),
+        F.sort_array(F.collect_list("robot"), asc=False).alias("robots"),
+    )
+    mask = F.expr(
+        f"transform(sequence(0, {n_robots // 64}), word -> aggregate("
+        "filter(robots, robot -> robot div 64 = word), 0L, (bits, robot) -> bits | 1L << robot))"
     )
-    return domains.orderBy("domain").withColumn("code", F.monotonically_increasing_id())
+    coded = domains.orderBy("domain").withColumn("code", F.monotonically_increasing_id())
+    return coded.withColumn("mask", mask)
 
 
-def _pairs_sharing_people(people: DataFrame) -> DataFrame:
+def _sharing_people(pairs: DataFrame, n_robots: int) -> DataFrame:
     """Common visitors, robots included, of the domains that share a person; in both directions."""
-    own_slice = F.pmod(F.xxhash64("code"), F.col("slices"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    tile = ["id", "row", "column"]
-    width = shuffle_width(people.sparkSession)
-    left = people.select(
-        "id", own_slice.alias("row"), every_slice.alias("column"), "code", "visitors", "mask"
-    )
-    right = people.select("id", every_slice.alias("row"), own_slice.alias("column"), *_as_other())
-    pairs = (
-        left.repartition(width, *tile)
-        .join(right.repartition(width, *tile).hint("merge"), tile)
-        .where(F.col("code") < F.col("other"))
-        .groupBy("code", "other", "visitors", "other_visitors", _shared_robots().alias("robots"))
-        .agg(F.count("*").alias("people"))
-    )
-    forward = F.struct("code", "other", "other_visitors")
-    backward = F.struct(
-        F.col("other").alias("code"),
-        F.col("code").alias("other"),
-        F.col("visitors").alias("other_visitors"),
-    )
-    return pairs.select(
-        F.inline(F.array(forward, backward)), (F.col("people") + F.col("robots")).alias("n_shared")
-    )
+    common = F.zip_with("mask", "other_mask", lambda own, other: F.bit_count(own.bitwiseAND(other)))
+    robots = F.aggregate(common, F.lit(0), lambda total, n: total + n) if n_robots else F.lit(0)
+    pair = ("code", "visitors", "other_code", "other_visitors")
+    counts = pairs.groupBy(*pair, robots.alias("robots")).count()
+    shared = counts.select(*pair, (F.col("count") + F.col("robots")).alias("n_shared"))
+    return both_directions(shared, "code", "visitors").drop("visitors")
 
 
-def _pairs_sharing_robots(domains: DataFrame, k: int) -> DataFrame:
+def _sharing_robots(domains: DataFrame, k: int) -> DataFrame:
     """Each domain's best partners when only robots are counted, worked out once per mask."""
-    crawled = domains.where(F.col("mask") != 0)
-    masks = _per_robot(crawled.select("mask").distinct())
-    smallest = _per_robot(top_per_group(crawled, ["mask"], ["visitors", "code"], k + 1))
-    common = F.col("mask").bitwiseAND(F.col("other_mask"))
-    partners = (
-        masks.repartition(shuffle_width(domains.sparkSession), "mask")
-        .join(F.broadcast(smallest.select("robot", *_as_other())), "robot")
-        .where(common.bitwiseAND(-common) == F.col("robot"))
-        .withColumn("n_shared", _shared_robots().cast("bigint"))
+    crawled = domains.where(F.size("robots") > 0)
+    smallest = materialize(top_per_group(crawled, ["mask"], ["visitors", "code"], k + 1))
+    vectors = smallest.selectExpr(
+        "code AS id",
+        "'' AS lang",
+        "robots AS buckets",
+        "array_repeat(1D, size(robots)) AS weights",
+        "double(visitors) AS mass",
+        "rank = 1 AS asks",
+        "true AS answers",
     )
-    return (
-        crawled.join(F.broadcast(_best(partners, "mask", k + 1)), "mask")
-        .where(F.col("code") != F.col("other"))
-        .select("code", "other", "other_visitors", "n_shared")
+    matches = exact_matches(vectors, k + 1, places=EXACT_PLACES)
+    others = Lookup(smallest.selectExpr("code AS other", "visitors AS other_visitors"), "other")
+    shared = F.col("cosine_sim") * F.sqrt("visitors") * F.sqrt("other_visitors")
+    askers = smallest.selectExpr("code AS id", "visitors", "mask")
+    partners = others.attach(matches.join(askers, "id")).select(
+        "mask",
+        F.col("other").alias("other_code"),
+        "other_visitors",
+        F.round(shared).cast("bigint").alias("n_shared"),
     )
-
-
-def _per_robot(rows: DataFrame) -> DataFrame:
-    """One copy of each row for every ``robot`` bit in its mask."""
-    copies = rows.withColumn("robot", F.explode(F.lit([1 << bit for bit in range(ROBOTS)])))
-    return copies.where(F.col("mask").bitwiseAND(F.col("robot")) != 0)
-
-
-def _best(pairs: DataFrame, owner: str, k: int) -> DataFrame:
-    slim = pairs.select(owner, "other", "other_visitors", "n_shared")
-    return top_per_group(slim, [owner], _by_overlap(), k).drop("rank")
-
-
-def _as_other() -> list[Column]:
-    return [
-        F.col("code").alias("other"),
-        F.col("visitors").alias("other_visitors"),
-        F.col("mask").alias("other_mask"),
-    ]
-
-
-def _shared_robots() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+    served = Lookup(partners, "mask", reread=True).attach(crawled.select("mask", "code"))
+    return served.where("code != other_code").drop("mask")
 
 
 def _by_overlap() -> list[Column]:
@@ -144,5 +131,5 @@ def _by_overlap() -> list[Column]:
     return [
         F.expr("n_shared * n_shared div other_visitors").desc(),
         F.expr("n_shared * n_shared % other_visitors / other_visitors").desc(),
-        F.col("other"),
+        F.col("other_code"),
     ]

@@ -91,3 +91,19 @@ WHERE item_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY item_id
                            ORDER BY line_id DESC NULLS LAST, item_title, release_date) = 1
 """
+
+NEAREST_FILMS = """
+WITH means AS (
+    SELECT user_id, item_id, avg(rating) AS mean FROM ratings
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY ALL),
+vectors AS (SELECT *, sqrt(sum(mean * mean) OVER (PARTITION BY item_id)) AS norm FROM means),
+pairs AS (
+    SELECT x.item_id, y.item_id AS similar_id, count(*) AS n_shared,
+           sum(x.mean * y.mean) / any_value(x.norm * y.norm) AS cosine_sim
+    FROM vectors x JOIN vectors y USING (user_id) WHERE x.item_id <> y.item_id GROUP BY ALL)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id
+                           ORDER BY round(cosine_sim, 9) DESC, similar_id))::INTEGER AS rank,
+       similar_id, n_shared, cosine_sim
+FROM pairs QUALIFY rank <= 10
+"""

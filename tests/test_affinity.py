@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastescope.jobs import weblog as jobs
 from tastescope.operators import affinity, traffic
 from tastescope.operators.audience import Audience
-from tastescope.operators.covisits import ROBOTS, related_domains
+from tastescope.operators.covisits import related_domains
 from tastescope.operators.expansion import expand_audience
 from tastescope.operators.weblog import user_domain_counts
 from tastescope.plans import weblog as plans
@@ -38,7 +38,7 @@ def audience_of(spark, ids) -> Audience:
 
 
 def skewed_hits() -> list[tuple[int, str]]:
-    """Ordinary users, a domain that a third of the hits go to, and more robots than mask bits."""
+    """Ordinary users, a domain that a third of the hits go to, and robots that overlap in part."""
     rng = random.Random(2)
     domains = [f"d{number}.example" for number in range(150)]
     hits = [
@@ -47,7 +47,7 @@ def skewed_hits() -> list[tuple[int, str]]:
         for _ in range(rng.randrange(1, 8))
     ]
     hits += [(0, domain) for domain in domains]
-    for robot in range(1, ROBOTS + 4):
+    for robot in range(1, 16):
         hits += [(robot, domain) for domain in rng.sample(domains, rng.randrange(12, 60))]
     return [*hits, (999, "alone.example")]
 
@@ -103,10 +103,9 @@ def test_log_files_merge_to_the_counts_of_one_run(spark, log, members, tmp_path)
     assert_same_rows(merged, expected)
 
 
-@pytest.mark.parametrize("domains_per_slice", [1_000, 100, 5], ids=["no robot", "one", "many"])
-def test_related_domains(spark, domains_per_slice):
+def assert_related_like_brute_force(spark, hits, domains_per_slice):
     visitors = defaultdict(set)
-    for user, domain in skewed_hits():
+    for user, domain in hits:
         visitors[domain].add(user)
     expected = []
     for domain, own in visitors.items():
@@ -119,10 +118,22 @@ def test_related_domains(spark, domains_per_slice):
             (domain, rank, other, shared, float(-metric))
             for rank, (metric, other, shared) in enumerate(ordered[:3], 1)
         ]
-    counts = user_domain_counts(table(spark, skewed_hits(), HITS))
+    counts = user_domain_counts(table(spark, hits, HITS))
     assert_same_rows(related_domains(counts, 3, domains_per_slice), expected)
 
 
+@pytest.mark.parametrize("domains_per_slice", [1_000, 100, 5], ids=["no robot", "one", "many"])
+def test_related_domains(spark, domains_per_slice):
+    assert_related_like_brute_force(spark, skewed_hits(), domains_per_slice)
+
+
+def test_related_domains_with_more_robots_than_one_mask_word_holds(spark):
+    rng = random.Random(3)
+    crawls = [(-robot, n) for robot in range(1, 71) for n in rng.sample(range(200), 150)]
+    hits = [(robot, f"{site}{n}.example") for robot, n in crawls for site in "de"]
+    assert_related_like_brute_force(spark, hits + skewed_hits(), 16)
+
+
 def test_expansion_with_sliced_users_and_domains(spark):
     hits, listed = skewed_hits(), range(100, 130)
     scores = {user: float(user in listed) for user, _ in hits}
