@@ -7,11 +7,12 @@ audience. ``A`` is the same for all competitors, so rankings compare ``a² / n``
 Functions that take ``counts`` read them twice, for the total and for the rows; pass a stored table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from tastescope.functions.numbers import WIDE_INTEGER, squared_over
+from tastescope.functions.text import lower
 from tastescope.functions.urls import percent_decode
 from tastescope.operators.audience import Audience
 from tastescope.operators.joins import Lookup
@@ -28,7 +29,7 @@ def audience_counts(hits: DataFrame, audience: Audience, *by: str) -> DataFrame:
 
 def merge_spellings(counts: DataFrame) -> DataFrame:
     """Add up the counts of domains that differ only in case or percent-encoding."""
-    canonical = F.lower(percent_decode(F.col("domain"))).alias("domain")
+    canonical = lower(percent_decode(F.col("domain"))).alias("domain")
     return counts.groupBy(canonical).agg(F.sum("n").alias("n"), F.sum("a").alias("a"))
 
 
@@ -39,21 +40,21 @@ def with_total(counts: DataFrame) -> DataFrame:
 
 def with_metric(counts: DataFrame) -> DataFrame:
     """Add the affinity ``metric`` to every domain."""
-    return with_total(counts).withColumn("metric", _metric()).drop("total")
+    return with_total(counts).withColumn("metric", metric()).drop("total")
 
 
 def rank_domains(counts: DataFrame, k: int = TOP_DOMAINS, total: Column | None = None) -> DataFrame:
     """The ``k`` domains of highest affinity, as ``(rank, domain, n, a, metric)``."""
-    best = top_overall(counts, _by_affinity(), k)
+    best = top_overall(counts, by_affinity(), k)
     best = best.withColumn("total", _total(counts) if total is None else total)
-    return best.select("rank", "domain", "n", "a", _metric().alias("metric"))
+    return best.select("rank", "domain", "n", "a", metric().alias("metric"))
 
 
 def rank_domains_within(counts: DataFrame, group: str, k: int = TOP_DOMAINS) -> DataFrame:
     """``rank_domains`` for each value of ``group``, against that group's own total."""
     totals = counts.groupBy(group).agg(F.sum("a").alias("total"))
-    best = top_per_group(counts, [group], _by_affinity(), k).join(totals, group)
-    return best.select(group, "rank", "domain", "n", "a", _metric().alias("metric"))
+    best = top_per_group(counts, [group], by_affinity(), k).join(totals, group)
+    return best.select(group, "rank", "domain", "n", "a", metric().alias("metric"))
 
 
 def readable_ranking(ranking: DataFrame) -> DataFrame:
@@ -97,13 +98,13 @@ def rank_weighted(counts: DataFrame, k: int = TOP_DOMAINS) -> DataFrame:
         size = F.struct((a * a / n).alias("whole"))
     fits = F.col("size.whole") < F.abs(total)
     sized = with_total(counts).withColumn("size", size)
-    metric = F.when(fits, _metric()).alias("metric")
+    shown = F.when(fits, metric()).alias("metric")
     order = [
         F.when(fits & (total > 0), F.col("size")).desc_nulls_last(),
         F.when(fits & (total < 0), F.col("size")).asc_nulls_last(),
         "domain",
     ]
-    return top_overall(sized, order, k).select("rank", "domain", metric)
+    return top_overall(sized, order, k).select("rank", "domain", shown)
 
 
 def lookalike_scores(hits: DataFrame, audience: Audience) -> DataFrame:
@@ -122,6 +123,28 @@ def lookalike_scores(hits: DataFrame, audience: Audience) -> DataFrame:
     )
 
 
+def reach_curve(hits: DataFrame, audience: Audience, k: int = TOP_DOMAINS) -> DataFrame:
+    """How many users and members the best 1, 2, ... ``k`` domains reach together.
+
+    A user counts from the best rank among their domains on, so no set of users is ever united.
+    """
+    flagged = materialize(audience.flag(hits.groupBy("id", "domain").agg(F.count("*").alias("n"))))
+    best = top_overall(_sum_hits(flagged), by_affinity(), k).select("rank", "domain")
+    ranks = Lookup(best, "domain", reread=True)
+    users = ranks.attach(flagged.dropna(subset="id"), "left").groupBy("id", "autouser")
+    gains = materialize(
+        users.agg(F.min("rank").alias("rank"))
+        .groupBy("rank")
+        .agg(F.count("*").alias("n_users"), F.sum("autouser").alias("n_members"))
+    )
+    so_far = {name: F.sum(name).over(Window.orderBy("rank")) for name in ("n_users", "n_members")}
+    shares = {
+        "member_share": F.try_divide("n_members", "n_users"),
+        "audience_share": F.try_divide("n_members", gains.agg(F.sum("n_members")).scalar()),
+    }
+    return ranks.table.join(gains, "rank", "left").withColumns(so_far).withColumns(shares).fillna(0)
+
+
 def _sum_hits(flagged: DataFrame, *by: str) -> DataFrame:
     return flagged.groupBy(*by, "domain").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("autouser")).alias("a")
@@ -132,10 +155,12 @@ def _total(counts: DataFrame) -> Column:
     return counts.agg(F.sum("a")).scalar()
 
 
-def _metric() -> Column:
+def metric() -> Column:
+    """The affinity of a row with ``a``, ``n`` and the audience's ``total``."""
     a, n, total = (F.col(name).cast("double") for name in ("a", "n", "total"))
     return F.when(total == 0, 0.0).otherwise(a * a / (n * total))
 
 
-def _by_affinity() -> list[Column]:
+def by_affinity() -> list[Column]:
+    """The exact order by falling affinity, and then by domain."""
     return [squared_over(F.col("a"), F.col("n")).desc(), F.col("domain")]

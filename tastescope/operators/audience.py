@@ -20,9 +20,9 @@ class Audience(Lookup):
     def __init__(self, lists: DataFrame, reread: bool = False):
         super().__init__(members(lists), "id", reread=reread)
 
-    def flag(self, rows: DataFrame) -> DataFrame:
+    def flag(self, rows: DataFrame, probe: DataFrame | None = None) -> DataFrame:
         """Add ``autouser``: 1 for a member's rows, 0 for all others."""
-        return self.attach(rows, "left").fillna(0, "autouser")
+        return self.attach(rows, "left", probe).fillna(0, "autouser")
 
     def flagged_counts(self, hits: DataFrame, *keys: str) -> DataFrame:
         """``(id, *keys, autouser, n)`` rows that each stand for ``n`` hits, to be aggregated.

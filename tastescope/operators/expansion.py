@@ -69,7 +69,7 @@ class _Side:
             every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))
             sized = received.join(self.crowded.table, self.crowded.keys, "left")
             received = sized.withColumn("slice", every_slice)
-        sums = received.select(*self.keys, "received").hint("shuffle_hash")
+        sums = received.select(*self.keys, "received")
         mean = F.coalesce("received", F.lit(0.0)) / F.col("hits")
         score = F.when(F.col("autouser") == 1, 1.0).otherwise(mean)
         return self.lists.join(sums, self.keys, "left").withColumn("score", score)

@@ -39,21 +39,28 @@ class Lookup:
         self.is_small = total_bytes(spark, path) <= limit
         self._reread = reread
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti."""
+    def attach(
+        self, rows: DataFrame, how: str = "inner", probe: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti.
+
+        A ``probe`` with ``PROBE_SHARE`` of the rows spares storing or rereading them.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        rows = rows if self._reread else materialize(rows)
+        if probe is None:
+            rows = rows if self._reread else materialize(rows)
+            probe = rows.sample(PROBE_SHARE, seed=0)
         width = shuffle_width(rows.sparkSession)
-        is_hot = F.xxhash64(*self.keys).isin(self._hot_hashes(rows, width * ROWS_PER_SALT))
+        is_hot = F.xxhash64(*self.keys).isin(self._hot_hashes(probe, width * ROWS_PER_SALT))
         salts = F.when(is_hot, width).otherwise(1)
         # The input partition tells even identical rows apart, and a retried task keeps its number.
         salted = rows.withColumn("salt", F.spark_partition_id() % salts)
         copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.keys, "salt"], how).drop("salt")
 
-    def _hot_hashes(self, rows: DataFrame, min_rows: int) -> list[int]:
+    def _hot_hashes(self, probe: DataFrame, min_rows: int) -> list[int]:
         """Hashes of the commonest keys, null included, that have about ``min_rows`` or more."""
-        probe = rows.sample(PROBE_SHARE, seed=0).groupBy(F.xxhash64(*self.keys).alias("key"))
-        common = probe.count().where(F.col("count") >= PROBE_SHARE * min_rows)
+        counts = probe.groupBy(F.xxhash64(*self.keys).alias("key")).count()
+        common = counts.where(F.col("count") >= PROBE_SHARE * min_rows)
         return [row.key for row in common.orderBy(F.desc("count")).take(HOT_KEYS)]

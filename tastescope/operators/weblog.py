@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastescope.functions.arrays import collect_in_order
 from tastescope.functions.numbers import parse_integer
 from tastescope.functions.planning import evaluated_once
-from tastescope.functions.times import log_time_millis, utc_day
+from tastescope.functions.times import hour_start, log_time_millis, utc_day
 from tastescope.functions.urls import percent_decode, strict_domain
 from tastescope.operators.visits import with_domain
 from tastescope.sources.scratch import materialize
@@ -73,13 +74,18 @@ def sift_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def daily_visits(lines: DataFrame) -> DataFrame:
-    """``(uid, visit_day, visits)``: each user's requests of one UTC day, oldest first."""
+    """``(uid, visit_day, visits)``: each user's requests of one UTC day, oldest first.
+
+    Each hour is sorted apart, so a robot's day is only joined, not sorted, in one task.
+    """
     requests = (
         parse_log(lines)
         .select("id", "url", evaluated_once(log_time_millis(F.col("ts"))).alias("timestamp"))
         .where(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & (F.col("url") != ""))
     )
-    days = requests.groupBy("id", utc_day(F.col("timestamp")).alias("visit_day")).agg(
-        F.sort_array(F.collect_list(F.struct("timestamp", "url"))).alias("visits")
-    )
+    time = F.col("timestamp")
+    hours = requests.groupBy("id", utc_day(time).alias("visit_day"), hour_start(time).alias("hour"))
+    slices = hours.agg(F.sort_array(F.collect_list(F.struct("timestamp", "url"))).alias("visits"))
+    joined = F.flatten(collect_in_order("visits", "hour")).alias("visits")
+    days = slices.groupBy("id", "visit_day").agg(joined)
     return days.select(F.col("id").cast("string").alias("uid"), "visit_day", "visits")

@@ -8,6 +8,7 @@ from tastescope.operators import affinity, covisits, traffic, weblog
 from tastescope.operators.affinity import TOP_DOMAINS
 from tastescope.operators.audience import Audience, member_coverage
 from tastescope.operators.expansion import expand_audience
+from tastescope.operators.joins import PROBE_SHARE
 from tastescope.sources.reports import write_json_lines
 from tastescope.sources.scratch import materialize, result_path
 from tastescope.sources.tables import read_table, write_table
@@ -47,7 +48,8 @@ def weblog_to_visits(spark: SparkSession, data_dir: str, output: str | None = No
 def audience_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit, marked as coming from an audience member or not."""
     hits = _hits(spark, data_dir).select("line_id", "id", "domain")
-    return _audience(spark, data_dir).flag(hits).select(*hits.columns, "autouser")
+    probe = weblog.log_hits(_lines(spark, data_dir).sample(PROBE_SHARE, seed=0))
+    return _audience(spark, data_dir).flag(hits, probe).select(*hits.columns, "autouser")
 
 
 def audience_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +109,11 @@ def audience_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_audience(_user_counts(spark, data_dir), _audience(spark, data_dir))
 
 
+def audience_reach_curve(spark: SparkSession, data_dir: str, top: int = TOP_DOMAINS) -> DataFrame:
+    """How many members and other users a campaign reaches as it adds the most typical domains."""
+    return affinity.reach_curve(_hits(spark, data_dir), _audience(spark, data_dir), top)
+
+
 def related_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every domain, the ten others most typical of its visitors."""
     return covisits.related_domains(_user_counts(spark, data_dir))

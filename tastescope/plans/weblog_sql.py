@@ -153,3 +153,16 @@ SELECT domain, count(*) AS n_hits, count(DISTINCT id) AS n_users,
        count(DISTINCT id) FILTER (autouser = 1) AS n_members
 FROM hits GROUP BY domain
 """
+
+REACH_CURVE = f"""{LOG},
+ranking AS (SELECT rank, domain FROM ({DOMAIN_RANKING})),
+reached AS (
+    SELECT r.rank, r.domain, count(DISTINCT id) AS n_users,
+           count(DISTINCT id) FILTER (autouser = 1) AS n_members
+    FROM ranking r JOIN ranking better ON better.rank <= r.rank
+    LEFT JOIN visitors v ON v.domain = better.domain GROUP BY ALL)
+SELECT *, if(n_members = 0, 0, n_members / n_users) AS member_share,
+       if(n_members = 0, 0,
+          n_members / (SELECT count(DISTINCT id) FROM hits WHERE autouser = 1)) AS audience_share
+FROM reached
+"""
