@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastescope.operators import catalogue
+from tastescope.operators.joins import Lookup
 from tastescope.operators.ratings import count_ratings, histogram_report, parse_rating_lines
 from tastescope.sources import schemas, stores
 from tastescope.sources.deliveries import merge_new_files
 from tastescope.sources.files import read_lines, read_ordered_lines
 from tastescope.sources.reports import write_json_report
+from tastescope.sources.scratch import materialize
 from tastescope.sources.tables import write_table
 
 # The film that the standing reports follow.
@@ -82,13 +84,14 @@ def merge_rating_files(
         earlier = spark.read.schema(schemas.RATINGS).parquet(history)
         table.upsert(counts(earlier).withColumn("n_added", F.lit(0)), 0)
     merge_new_files(table, delivery, added)
-    return table.read()
+    return table.publish()
 
 
 def merge_film_files(spark: SparkSession, films: str, delivery: str, store: str) -> DataFrame:
     """Upsert catalogue files into a store that starts from the Parquet table ``films``.
 
-    The last line about a film wins, with files taken in the order of their names.
+    The last line about a film wins, with files taken in the order of their names. Of files with one
+    name the later delivery wins, unless it only repeats an earlier one.
     """
     listed = spark.read.schema(schemas.FILMS).parquet(films)
     return upsert_catalogue(listed, read_ordered_lines(spark, delivery), store)
@@ -109,11 +112,26 @@ def upsert_catalogue(films: DataFrame, lines: DataFrame, store: str) -> DataFram
     if table.last_commit() < 0:
         no_position = F.lit(None).cast(stores.LINE_POSITION)
         upsert(catalogue.first_entries(films).withColumn("position", no_position), was_listed=True)
-    upsert(catalogue.last_entries(catalogue.parse_film_lines(lines)), was_listed=False)
+    delivered = _in_delivery_order(catalogue.parse_film_lines(lines), store)
+    upsert(catalogue.last_entries(delivered), was_listed=False)
     outcome = (
         F.when(F.col("entry.position").isNull(), "kept")
         .when(F.col("was_listed"), "updated")
         .otherwise("inserted")
     )
-    current = table.read().withColumn("outcome", outcome)
+    current = table.publish().withColumn("outcome", outcome)
     return current.select("item_id", "entry.item_title", "entry.release_date", "outcome")
+
+
+def _in_delivery_order(entries: DataFrame, store: str) -> DataFrame:
+    """Each file's last entry per film, with the file's first ``delivery`` in its ``position``."""
+    named = entries.withColumn("file_name", F.col("position.file_name"))
+    entries = materialize(catalogue.last_entries(named, "file_name"))
+    content = F.xxhash64(F.to_json(F.struct("item_id", "item_title", "release_date")))
+    files = entries.groupBy("file_name").agg(F.bit_xor(content).alias("digest"))
+    ledger = stores.catalogue_files(entries.sparkSession, store)
+    delivery = ledger.last_commit() + 1
+    ledger.upsert(files.withColumn("delivery", F.lit(delivery)), delivery)
+    dated = Lookup(ledger.read().join(files, files.columns), "file_name", reread=True)
+    position = F.struct("file_name", "delivery", "position.block", "position.row")
+    return dated.attach(entries).withColumn("position", position)

@@ -1,16 +1,16 @@
-"""Streaming jobs. Each returns its running query, and resumes where it stopped if started again."""
+"""Streaming jobs. Each returns its query, and resumes where it stopped if started again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastescope.models.classifier import DomainClassifier
-from tastescope.operators import affinity
+from tastescope.operators import affinity, leaderboard
 from tastescope.operators.audience import Audience
 from tastescope.operators.messages import (
     distinct_visits,
     hourly_domain_counts,
-    url_histories,
+    url_counts,
     valid_messages,
 )
 from tastescope.operators.ratings import parse_rating_lines, star_histograms
@@ -92,7 +92,7 @@ def track_url_histories(
 ) -> StreamingQuery:
     """Accumulate every URL that each person has visited."""
     table = stores.url_histories(spark, store)
-    return upsert_summaries(_valid_messages(spark, source), url_histories, table, schedule)
+    return upsert_summaries(_valid_messages(spark, source), url_counts, table, schedule)
 
 
 def track_visits(
@@ -133,11 +133,16 @@ def track_domain_ranking(
     ranking = stores.domain_ranking(spark, store)
 
     def refresh(lines: DataFrame, batch_id: int) -> None:
-        counts.upsert(affinity.audience_counts(log_hits(lines), listed), batch_id)
-        ranking.upsert(affinity.rank_domains(counts.read(), top).drop("n", "a"), batch_id)
+        changes = affinity.audience_counts(log_hits(lines), listed).persist()
+        try:
+            counts.upsert(changes, batch_id)
+            board = leaderboard.advanced(ranking.merged(), changes, counts.read, top)
+            ranking.upsert(board, batch_id)
+        finally:
+            changes.unpersist()
 
     lines = endpoints.read_line_files(spark, inbox)
-    return schedule.feed(lines.writeStream.foreachBatch(refresh), counts)
+    return schedule.feed(lines.writeStream.foreachBatch(refresh), counts, ranking)
 
 
 def _valid_messages(spark: SparkSession, source: str) -> DataFrame:

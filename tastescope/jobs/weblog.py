@@ -48,7 +48,7 @@ def merge_log_files(spark: SparkSession, delivery: str, audience: str, store: st
         return affinity.audience_counts(log_hits(lines), listed)
 
     merge_new_files(table, delivery, counts)
-    return affinity.with_metric(table.read())
+    return affinity.with_metric(table.publish())
 
 
 def report_affinity(

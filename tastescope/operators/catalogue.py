@@ -44,10 +44,11 @@ def first_entries(films: DataFrame) -> DataFrame:
     return _one_per_film(films, [F.asc_nulls_last("item_title"), F.asc_nulls_last("release_date")])
 
 
-def last_entries(films: DataFrame) -> DataFrame:
-    """One row per film: the one with the highest ``position``."""
-    return _one_per_film(films, [F.desc("position")])
+def last_entries(films: DataFrame, *within: str) -> DataFrame:
+    """One row per film and value of the columns ``within``: that with the highest ``position``."""
+    return _one_per_film(films, [F.desc("position")], *within)
 
 
-def _one_per_film(films: DataFrame, order: list[Column]) -> DataFrame:
-    return top_per_group(films.dropna(subset="item_id"), ["item_id"], order, 1).drop("rank")
+def _one_per_film(films: DataFrame, order: list[Column], *within: str) -> DataFrame:
+    named = films.dropna(subset="item_id")
+    return top_per_group(named, ["item_id", *within], order, 1).drop("rank")

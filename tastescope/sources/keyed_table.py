@@ -5,7 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastescope.sources.filesystem import matching_paths
+from tastescope.sources.filesystem import matching_paths, remove_own_folder
+from tastescope.sources.tables import write_table
 
 MergeRule = Callable[[str], Column]
 
@@ -18,41 +19,53 @@ def latest(column: str) -> Column:
     return F.max_by(column, "commit")
 
 
-def sorted_concat(column: str) -> Column:
-    """Merge rule: the new elements join the stored, sorted list."""
-    return F.sort_array(F.flatten(F.collect_list(column)))
-
-
 class KeyedTable:
     """A stored table with one current row per key, changed by numbered commits of one writer.
 
     ``merge`` maps each value column to the aggregate that combines its stored and new values, such
-    as ``latest`` or ``F.sum``. The other columns of ``schema`` are the key.
+    as ``latest`` or ``F.sum``. The other columns of ``schema`` are the key. ``view`` turns the
+    merged rows into those that readers get.
 
     A commit writes only the rows it changes, to a new folder, so its cost does not grow with the
     table and a failed one leaves no trace for readers. Every 8th commit folds the last 8 into one
     folder, every 64th the last 64, and so on, which leaves few folders to combine when reading.
+    A writer removes its own folded commits one fold later, when running reads have left them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Mapping[str, MergeRule]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Mapping[str, MergeRule],
+        view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.path = path
         self._schema = schema
         self._merge = merge
-        self._written: int | None = None
+        self._view = view
+        self._written: list[int] = []
 
     def last_commit(self) -> int:
         """The number of the newest complete commit, or -1 for a new table."""
-        if self._written is not None:
-            return self._written
-        return max(self._stored_commits(), default=-1)
+        return max(self._written or self._stored_commits(), default=-1)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current rows."""
+        return self._view(self.merged())
+
+    def merged(self) -> DataFrame:
+        """The current row of every key as it is stored, before the view."""
         commits = _covering(0, self.last_commit())
         rows = self._read(commits)
         return self._combine(rows) if len(commits) > 1 else rows.drop("commit")
 
+    def publish(self) -> DataFrame:
+        """Write the current rows to ``<path>/current`` as plain Parquet, and return them."""
+        self._remove_own_folded_commits()
+        return write_table(self.read(), f"{self.path}/current")
+
     def upsert(self, changes: DataFrame, commit: int) -> bool:
         """Insert new keys and merge known ones; ``changes`` holds at most one row per key.
 
@@ -68,19 +81,26 @@ class KeyedTable:
         folded = _covering(_first_commit(commit), last)
         stored = self._read(folded)
         if folded:
+            self._remove_own_folded_commits()
             rows = self._combine(stored.unionByName(rows)).withColumn("commit", F.lit(commit))
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in stored.schema))
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._folder(commit))
-        self._written = commit
+        self._written.append(commit)
         return True
 
     def superseded_folders(self) -> list[str]:
-        """Folders that were folded into later ones, for a retention policy to expire."""
+        """Folded commits that earlier runs wrote, for a retention policy to expire."""
         commits = self._stored_commits()
         live = _covering(0, max(commits, default=-1))
         return [self._folder(commit) for commit in sorted(commits) if commit not in live]
 
+    def _remove_own_folded_commits(self) -> None:
+        live = _covering(0, self.last_commit())
+        for commit in set(self._written) - set(live):
+            remove_own_folder(self.spark, self._folder(commit))
+            self._written.remove(commit)
+
     def _folder(self, commit: int) -> str:
         return f"{self.path}/commits/{commit:010d}"
 

@@ -3,9 +3,12 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tastescope.sources.keyed_table import KeyedTable, latest, sorted_concat
+from tastescope.operators import leaderboard
+from tastescope.operators.messages import listed_urls
+from tastescope.sources.keyed_table import KeyedTable, latest
+from tastescope.sources.schemas import TERMS
 
-LINE_POSITION = "struct<file_name:string,block:bigint,row:bigint>"
+LINE_POSITION = "struct<file_name:string,delivery:bigint,block:bigint,row:bigint>"
 
 
 def rating_counts(spark: SparkSession, path: str) -> KeyedTable:
@@ -21,6 +24,26 @@ def film_catalogue(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, {"entry": F.max, "was_listed": F.bool_or})
 
 
+def catalogue_files(spark: SparkSession, path: str) -> KeyedTable:
+    """The delivery that first brought each file, by name and content, to the ``film_catalogue``."""
+    schema = "file_name string, digest bigint, delivery bigint"
+    return KeyedTable(spark, f"{path}/files", schema, {"delivery": F.min})
+
+
+def course_terms(spark: SparkSession, path: str) -> KeyedTable:
+    """Each course's language and term counts, and the version that they replaced."""
+    version = f"struct<lang:string,terms:{TERMS}>"
+    schema = f"id bigint, version {version}, replaced {version}, delivery bigint"
+    merge = dict.fromkeys(("version", "replaced", "delivery"), latest)
+    return KeyedTable(spark, path, schema, merge)
+
+
+def term_frequencies(spark: SparkSession, path: str) -> KeyedTable:
+    """How many of a language's ``course_terms`` use each term; the null term counts them all."""
+    schema = "lang string, term int, df bigint"
+    return KeyedTable(spark, f"{path}/frequencies", schema, {"df": F.sum})
+
+
 def film_histograms(spark: SparkSession, path: str) -> KeyedTable:
     """The five-star histogram of each film."""
     return KeyedTable(spark, path, "item_id bigint, hist array<bigint>", {"hist": latest})
@@ -33,14 +56,13 @@ def domain_counts(spark: SparkSession, path: str) -> KeyedTable:
 
 def domain_ranking(spark: SparkSession, path: str) -> KeyedTable:
     """The top list that is kept beside the ``domain_counts`` at the same path."""
-    schema = "rank int, domain string, metric double"
-    return KeyedTable(spark, f"{path}/ranking", schema, {"domain": latest, "metric": latest})
+    merge = dict.fromkeys(("top", "total", "bar", "reserve"), latest)
+    return KeyedTable(spark, f"{path}/ranking", leaderboard.SCHEMA, merge, leaderboard.ranking)
 
 
 def url_histories(spark: SparkSession, path: str) -> KeyedTable:
-    """Every URL that each person has visited."""
-    schema = "uid string, n_messages bigint, urls array<string>"
-    return KeyedTable(spark, path, schema, {"n_messages": F.sum, "urls": sorted_concat})
+    """Every URL that each person has visited. It is kept as counts, so no person is a hot key."""
+    return KeyedTable(spark, path, "uid string, url string, n bigint", {"n": F.sum}, listed_urls)
 
 
 def distinct_visits(spark: SparkSession, path: str) -> KeyedTable:
@@ -74,6 +96,8 @@ KINDS = {
         rating_counts,
         film_catalogue,
         film_histograms,
+        course_terms,
+        term_frequencies,
         domain_counts,
         domain_ranking,
         url_histories,

@@ -37,12 +37,22 @@ class Schedule:
         writer = writer.option("checkpointLocation", self.checkpoint_for(sink))
         return writer.trigger(**trigger).start()
 
-    def feed(self, writer: DataStreamWriter, table: KeyedTable) -> StreamingQuery:
-        """Start or resume a stream whose batch numbers are the commit numbers of ``table``."""
+    def feed(
+        self, writer: DataStreamWriter, table: KeyedTable, *beside: KeyedTable
+    ) -> StreamingQuery:
+        """Start or resume a stream whose batch numbers are the commit numbers of ``table``.
+
+        A drain is awaited, and then publishes the table and those kept ``beside`` it.
+        """
         is_new = not is_file(table.spark, f"{self.checkpoint_for(table.path)}/metadata")
         if is_new and table.last_commit() >= 0:
             raise ValueError(f"{table.path} was not written from this checkpoint")
-        return self.start(writer, table.path)
+        query = self.start(writer, table.path)
+        if self.drain:
+            query.awaitTermination()
+            for each in (table, *beside):
+                each.publish()
+        return query
 
 
 def upsert_updates(aggregate: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:

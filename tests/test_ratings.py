@@ -86,3 +86,14 @@ def test_last_catalogue_line_wins_in_any_order_of_delivery(spark, tmp_path):
         merged = jobs.merge_film_files(spark, films, delivery, store)
     expected = [(7, None, None, "updated"), (8, "Acht", None, "kept"), (9, "A", "2", "inserted")]
     assert_same_rows(merged, expected)
+
+
+def test_later_delivery_of_a_file_name_wins_unless_it_is_a_repeat(spark, tmp_path):
+    films, store = str(tmp_path / "films"), str(tmp_path / "store")
+    table(spark, FILMS, schemas.FILMS).write.parquet(films)
+    old, new = "9|Nine|\n7|Old title|\n", "7|New title|\n"
+    for number, content in enumerate([old, new, old]):
+        delivery = write_files(tmp_path / f"delivery-{number}", {"films.psv": content})
+        merged = jobs.merge_film_files(spark, films, delivery, store)
+    assert merged.where("item_id = 7").first().item_title == "New title"
+    assert_same_rows(spark.read.parquet(f"{store}/current").select("item_id"), [(7,), (8,), (9,)])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tastescope.operators import leaderboard
 from tastescope.sources.deliveries import merge_new_files
 from tastescope.sources.keyed_table import KeyedTable, latest
 from tastescope.sources.scratch import materialize, shared_folder
@@ -51,6 +52,35 @@ def test_upserts_survive_folding(spark, open_table):
     assert len(read_folders) == 4 and len(superseded) == 14 and not read_folders & superseded
 
 
+def test_a_writer_removes_only_its_own_folded_commits(spark, open_table):
+    rows = table(spark, [("a", 1, "x")], SCHEMA)
+    open_table().upsert(rows, 0)
+    writer = open_table()
+    for commit in range(1, 17):
+        writer.upsert(rows, commit)
+    assert len(writer.superseded_folders()) == 1 + 7
+    assert_same_rows(writer.publish(), [("a", 17, "x")])
+    assert [path[-3:] for path in writer.superseded_folders()] == ["000"]
+
+
+def test_leaderboard_rescans_only_when_an_outsider_could_lead(spark):
+    def counts(rows):
+        return table(spark, rows, "domain string, n bigint, a bigint")
+
+    def leader(board):
+        return leaderboard.ranking(board).select("domain", "metric")
+
+    stored = [("first", 100, 100), *((f"d{n}", 10, 10) for n in range(10)), ("late", 1, 1)]
+    nothing = table(spark, [], leaderboard.SCHEMA)
+    board = leaderboard.advanced(nothing, counts(stored), lambda: counts(stored), 1)
+    changes = counts([("late", 49, 49), ("first", 50, 50)])
+    board = leaderboard.advanced(board, changes, lambda: pytest.fail("rescanned"), 1)
+    assert_same_rows(leader(board), [("first", 150 / 300)])
+    stored = [("first", 150, 150), *stored[1:-1], ("late", 160, 160)]
+    board = leaderboard.advanced(board, counts([("late", 110, 110)]), lambda: counts(stored), 1)
+    assert_same_rows(leader(board), [("late", 160 / 410)])
+
+
 def test_repeated_commit_is_ignored_and_other_numbers_are_refused(spark, open_table):
     rows = table(spark, [("a", 1, "x")], SCHEMA)
     for commit in (0, 1):

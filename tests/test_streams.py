@@ -115,6 +115,7 @@ def drain_each_batch(topic: Topic, start) -> None:
 def test_stored_table_equals_one_batch_run(spark, topic, output, job, store, summarise):
     drain_each_batch(topic, lambda: job(spark, topic.path, output, DRAIN))
     assert_same_rows(store(spark, output).read(), summarise(topic.valid_messages()))
+    assert_same_rows(spark.read.parquet(f"{output}/current"), summarise(topic.valid_messages()))
 
 
 def test_person_segments_equal_scoring_whole_histories(spark, topic, model, output):
@@ -188,6 +189,7 @@ def test_backlog_is_worked_off_in_batches_that_get_folded(spark, topic, output,
     streams.track_url_histories(spark, topic.path, output, DRAIN).awaitTermination()
     stored = stores.url_histories(spark, output)
     assert stored.last_commit() == 8
+    assert stored.superseded_folders() == [] and stored.merged().columns == ["uid", "url", "n"]
     assert_same_rows(stored.read(), messages.url_histories(topic.valid_messages()))
     with pytest.raises(ValueError, match="not written from this checkpoint"):
         streams.track_url_histories(spark, topic.path, output, Schedule(checkpoint=f"{output}-new"))
@@ -206,6 +208,9 @@ def test_domain_ranking_follows_new_files(spark, tmp_path, output):
     write_files(tmp_path / "inbox", {"b.log": "1 0 http://c.test/\n" * 3})
     drain_with_crash(start)
     assert_same_rows(ranking.read(), [(1, "c.test", 0.75), (2, "a.test", 0.25)])
+    write_files(tmp_path / "inbox", {"c.log": "1 0 http://a.test/\n" * 4})
+    streams.track_domain_ranking(spark, inbox, audience, output, 1, DRAIN)
+    assert_same_rows(spark.read.parquet(f"{output}/ranking/current"), [(1, "a.test", 0.625)])
 
 
 def test_kafka_endpoints(spark):
