@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tastescope.functions.text import normalize
 from tastescope.operators import corpus
-from tastescope.operators.neighbours import approximate_neighbours, exact_neighbours
+from tastescope.operators.course_index import CourseIndex
+from tastescope.operators.joins import Lookup
+from tastescope.operators.neighbours import (
+    approximate_neighbours,
+    exact_neighbours,
+    neighbours_of_newcomers,
+)
 from tastescope.operators.similarity import nearest_to_seeds, neighbour_lists
 from tastescope.operators.tfidf import TfIdfIndex
 from tastescope.sources.files import read_courses
@@ -33,7 +39,8 @@ def recommend_by_language(
 ) -> DataFrame:
     """Recommend courses from JSON Lines, with word rarity measured within each language."""
     seeds = corpus.id_table(spark, seed_ids)
-    index = TfIdfIndex.build(corpus.word_documents(read_courses(spark, courses)))
+    catalogue = corpus.in_seed_languages(read_courses(spark, courses), seeds)
+    index = TfIdfIndex.build(corpus.word_documents(catalogue))
     return nearest_to_seeds(index, seeds, first_rank, last_rank)
 
 
@@ -50,10 +57,33 @@ def recommend_across_catalogue(
     index = TfIdfIndex.build(corpus.whitespace_documents(catalogue), per_language=False)
     seeds = corpus.id_table(spark, seed_ids)
     ranked = nearest_to_seeds(index.in_language(lang), seeds, first_rank, last_rank)
-    # The ranking has at most last_rank rows for each of the caller's seeds.
-    described = catalogue.select("id", "description").join(F.broadcast(ranked), "id")
-    description = normalize(F.col("description")).alias("description")
-    return described.select("seed_id", "id", "lang", description, "cosine_sim", "rank")
+    return _with_records(ranked, catalogue)
+
+
+def recommend_full_records(
+    spark: SparkSession,
+    courses: str,
+    revisions: str | None = None,
+    seed_ids: Sequence[int] = (ANCHOR_ID,),
+    requests: str | None = None,
+    fields: Sequence[str] = (),
+    first_rank: int = FIRST_RANK,
+    last_rank: int = LAST_RANK,
+) -> DataFrame:
+    """Recommend across the catalogue, and carry further fields of each recommended record.
+
+    A field is written as ``title``, or as ``tags:array<string>`` if it is not text. The records in
+    ``revisions`` add to or replace those in ``courses``. ``requests`` names a Parquet table with a
+    ``course_id`` column to take the seeds from instead.
+    """
+    catalogue = read_courses(spark, courses, fields)
+    if revisions is not None:
+        catalogue = corpus.revised(catalogue, read_courses(spark, revisions, fields))
+    seeds = corpus.id_table(spark, seed_ids)
+    if requests is not None:
+        seeds = spark.read.parquet(requests).select(F.col("course_id").alias("id"))
+    index = TfIdfIndex.build(corpus.whitespace_documents(catalogue), per_language=False)
+    return _with_records(nearest_to_seeds(index, seeds, first_rank, last_rank), catalogue)
 
 
 def build_course_index(spark: SparkSession, courses: str, index: str) -> DataFrame:
@@ -82,3 +112,31 @@ def recommend_for_all(
     """Search a stored index and write the most similar courses of every course as a table."""
     search = approximate_neighbours if approximate else exact_neighbours
     return write_table(search(TfIdfIndex.load(spark, index), top), output)
+
+
+def recommend_for_new_courses(
+    spark: SparkSession, courses: str, index: str, top: int = 10
+) -> DataFrame:
+    """Recommend indexed courses for new JSON Lines courses, without refitting the index."""
+    documents = corpus.word_documents(read_courses(spark, courses))
+    return neighbours_of_newcomers(TfIdfIndex.load(spark, index), documents, top)
+
+
+def merge_course_files(
+    spark: SparkSession, courses: str, store: str, index: str | None = None
+) -> DataFrame:
+    """Merge JSON Lines courses into stored term counts, and report how word rarity moved.
+
+    ``index`` names where to save the merged weights for the searching jobs.
+    """
+    stored = CourseIndex(spark, store)
+    moved = stored.merge(corpus.word_documents(read_courses(spark, courses)))
+    if index is not None:
+        stored.current().save(index)
+    return moved
+
+
+def _with_records(ranked: DataFrame, catalogue: DataFrame) -> DataFrame:
+    records = Lookup(ranked, "id", reread=True).attach(catalogue.drop("lang"))
+    described = records.withColumn("description", normalize(F.col("description")))
+    return described.select("seed_id", *catalogue.columns, "cosine_sim", "rank")

@@ -1,4 +1,4 @@
-"""Queries on the ``courses``, ``course_requests`` and ``stop_words`` tables."""
+"""Queries on the ``courses``, ``new_courses``, ``course_requests`` and ``stop_words`` tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tastescope.functions import text
 from tastescope.jobs.courses import ANCHOR_ID, FIRST_RANK, LAST_RANK, SEED_IDS
 from tastescope.operators import corpus, neighbours, similarity, tfidf
+from tastescope.operators.course_index import CourseIndex
 from tastescope.operators.tfidf import TfIdfIndex
 from tastescope.sources.reports import write_neighbour_map
 from tastescope.sources.scratch import materialize, result_path
@@ -136,6 +137,23 @@ def similar_docs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.approximate_neighbours(TfIdfIndex.build(tokenize_words(spark, data_dir)))
 
 
+def similar_docs_for_new_courses(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the catalogue's index, and recommend ten of its courses for each delivered course."""
+    index = TfIdfIndex.build(tokenize_words(spark, data_dir))
+    stored = index.save(output or result_path(spark, "course_index"))
+    return neighbours.neighbours_of_newcomers(stored, _new_documents(spark, data_dir))
+
+
+def course_index_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the delivered courses into the catalogue's stored index, and show how rarity moved."""
+    index = CourseIndex(spark, output or result_path(spark, "course_terms"))
+    if index.is_new():
+        index.upsert(tokenize_words(spark, data_dir))
+    return index.merge(_new_documents(spark, data_dir))
+
+
 def similar_docs_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations from text without punctuation, stop words or hash collisions."""
     stop_words = read_table(spark, data_dir, "stop_words")
@@ -166,6 +184,10 @@ def _courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "courses")
 
 
+def _new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.word_documents(read_table(spark, data_dir, "new_courses"))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "course_requests").select(F.col("course_id").alias("id"))
 

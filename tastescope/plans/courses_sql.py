@@ -46,7 +46,7 @@ buckets AS (
 """
 
 
-def _weighted(documents: str, term: str = "bucket", scope: str = "lang") -> str:
+def with_weights(documents: str, term: str = "bucket", scope: str = "lang") -> str:
     """Common table expressions that end in the TF-IDF ``weights`` of the documents."""
     return f"""
 WITH documents AS (SELECT *, {scope} AS scope FROM ({documents})),
@@ -98,8 +98,8 @@ SELECT id, lang, list_filter({_tokens(NOT_WHITESPACE + "+", _STRIPPED)},
 FROM courses, {_STOP_WORDS}
 """
 
-BY_LANGUAGE = _weighted(WORD_TOKENS)
-CATALOGUE_WIDE = _weighted(WHITESPACE_TOKENS, scope="'all'")
+BY_LANGUAGE = with_weights(WORD_TOKENS)
+CATALOGUE_WIDE = with_weights(WHITESPACE_TOKENS, scope="'all'")
 
 NORMALIZED_TEXT = f"""
 SELECT id, lang, array_to_string(tokens, ' ') AS description, tokens FROM ({WHITESPACE_TOKENS})
@@ -131,7 +131,7 @@ FROM (SELECT lang, token, count(*) AS n FROM occurrences WHERE lang IS NOT NULL
 JOIN buckets USING (token) GROUP BY ALL
 """
 
-KEYWORDS = f"""{_weighted(WORD_TOKENS, "token")}
+KEYWORDS = f"""{with_weights(WORD_TOKENS, "token")}
 SELECT id, lang,
        (row_number() OVER (PARTITION BY id ORDER BY round(weight, 9) DESC, term))::INTEGER AS rank,
        term, weight
@@ -171,11 +171,11 @@ GROUP BY ALL
 
 ALL_NEIGHBOURS = f"{ranked(BY_LANGUAGE, 'true')} SELECT * FROM ranked WHERE rank <= 10"
 
-CLEANED_RECOMMENDATIONS = f"""{ranked(_weighted(CLEANED_TOKENS, "token"), _REQUESTED)}
+CLEANED_RECOMMENDATIONS = f"""{ranked(with_weights(CLEANED_TOKENS, "token"), _REQUESTED)}
 SELECT * FROM ranked WHERE rank <= 10
 """
 
-EXPLAINED_RECOMMENDATIONS = f"""{ranked(_weighted(WORD_TOKENS, "token"), _REQUESTED)}
+EXPLAINED_RECOMMENDATIONS = f"""{ranked(with_weights(WORD_TOKENS, "token"), _REQUESTED)}
 SELECT seed_id, id, cosine_sim, rank,
        (SELECT coalesce(list(term ORDER BY round(x.weight * y.weight, 9) DESC, term)[:3], [])
         FROM weights x JOIN weights y USING (term)
@@ -193,3 +193,46 @@ LEFT JOIN ({ranked(CATALOGUE_WIDE, _REQUESTED)}
            SELECT seed_id, list(id) AS wide_ids FROM ranked WHERE rank <= 10 GROUP BY ALL)
 USING (seed_id)
 """
+
+REVISED_COURSES = """(
+SELECT * FROM new_courses UNION ALL BY NAME SELECT * FROM courses ANTI JOIN new_courses USING (id))
+"""
+
+
+def _bucket_counts(courses: str) -> str:
+    """``(id, lang, term, tf, df)`` of the words in another table of courses."""
+    documents = WORD_TOKENS.replace("FROM courses", f"FROM {courses}")
+    return f"({with_weights(documents)} SELECT id, lang, term, tf, df FROM weights)"
+
+
+RARITY_CHANGES = f"""
+WITH earlier AS (SELECT DISTINCT lang, term, df FROM {_bucket_counts("courses")}),
+later AS (SELECT DISTINCT lang, term, df FROM {_bucket_counts(REVISED_COURSES)})
+SELECT lang, term AS bucket, coalesce(b.n, 0) AS n_before, coalesce(a.n, 0) AS n_after,
+       coalesce(earlier.df, 0) AS df_before, coalesce(later.df, 0) AS df_after,
+       ln((n_before + 1) / (df_before + 1)) AS idf_before,
+       ln((n_after + 1) / (df_after + 1)) AS idf_after
+FROM earlier FULL JOIN later USING (lang, term)
+LEFT JOIN (SELECT lang, count(*) AS n FROM courses GROUP BY lang) b USING (lang)
+LEFT JOIN (SELECT lang, count(*) AS n FROM {REVISED_COURSES} GROUP BY lang) a USING (lang)
+"""
+
+NEWCOMER_NEIGHBOURS = f"""{BY_LANGUAGE},
+seed_weights AS (
+    SELECT s.id, lang, term, s.tf * ln((n + 1) / (coalesce(known.df, 0) + 1)) AS weight
+    FROM {_bucket_counts("new_courses")} s
+    JOIN (SELECT lang, count(*) AS n FROM courses GROUP BY lang) sizes USING (lang)
+    LEFT JOIN (SELECT DISTINCT lang, term, df FROM weights) known USING (lang, term)),
+units AS (
+    SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY is_seed, id)) AS unit
+    FROM (SELECT true AS is_seed, * FROM seed_weights
+          UNION ALL SELECT false, id, lang, term, weight FROM weights) WHERE weight > 0),
+dots AS (
+    SELECT x.id AS seed_id, y.id, sum(x.unit * y.unit) AS dot
+    FROM units x JOIN units y USING (lang, term) WHERE x.is_seed AND NOT y.is_seed GROUP BY ALL)
+SELECT seed_id, id, lang, coalesce(dot, 0) AS cosine_sim,
+       (row_number() OVER (PARTITION BY seed_id
+                           ORDER BY round(cosine_sim, 9) DESC, id))::INTEGER AS rank
+FROM (SELECT id AS seed_id, lang FROM new_courses) JOIN documents USING (lang)
+LEFT JOIN dots USING (seed_id, id) WHERE id <> seed_id QUALIFY rank <= 10
+"""

@@ -1,14 +1,18 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tastescope.jobs.courses import recommend_across_catalogue
 from tastescope.operators import affinity, corpus, ratings, tfidf
 from tastescope.operators.audience import Audience
 from tastescope.operators.messages import valid_messages
+from tastescope.operators.ranking import top_per_group
 from tastescope.operators.similarity import nearest_to_seeds
 from tastescope.operators.weblog import daily_visits, log_hits, user_domain_counts
+from tastescope.plans.weblog import audience_expansion, audience_flag
 from tastescope.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import NO_BROADCAST, plan_of, settings, write_files
 
 
 @pytest.fixture
@@ -54,3 +58,26 @@ def test_seeded_search_stays_in_the_jvm_and_trims_before_ranking(spark, read):
     plan = plan_of(nearest_to_seeds(index, corpus.id_table(spark, [1])))
     assert "row_number(), 10, Partial" in plan
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python"))
+
+
+def test_long_top_lists_are_trimmed_in_salted_groups_first(spark):
+    rows = spark.range(10_000, numPartitions=4).withColumn("group", F.col("id") % 2)
+    best = top_per_group(rows, ["group"], [F.desc("id")], 1_500)
+    assert "salt" in plan_of(best)
+    assert sorted(row.id for row in best.collect()) == list(range(7_000, 10_000))
+
+
+def test_a_robots_day_is_sorted_by_the_hour(read):
+    assert shuffles(plan_of(daily_visits(read("weblog")))) == 2
+
+
+def test_large_audiences_neither_store_the_hits_nor_force_a_hash_join(spark, odd_dir):
+    with settings(spark, NO_BROADCAST):
+        assert any("weblog.parquet" in path for path in audience_flag(spark, odd_dir).inputFiles())
+        assert "ShuffledHashJoin" not in plan_of(audience_expansion(spark, odd_dir))
+
+
+def test_recommendations_are_broadcast_only_if_measured_small(spark, tmp_path):
+    courses = write_files(tmp_path, {"a.json": '{"id": 1, "lang": "en", "desc": "text"}'})
+    with settings(spark, NO_BROADCAST):
+        assert "Broadcast" not in plan_of(recommend_across_catalogue(spark, courses, [1]))
