@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from types import ModuleType, UnionType
 from typing import get_args, get_origin
@@ -26,12 +27,20 @@ QUERY_MODULES = (rating_plans, course_plans, weblog_plans, visit_plans, segment_
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, start Spark and run the command."""
-    options = build_parser().parse_args(argv)
+    launch(build_parser().parse_args(argv))
+
+
+def launch(options: argparse.Namespace) -> None:
+    """Start Spark and run a parsed command, with its reports going to standard error."""
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tastescope").setLevel(logging.INFO)
     with build_session(options.master, dict(options.conf)) as spark:
         run(spark, options)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Sequence[ModuleType] = JOB_MODULES, queries: Sequence[ModuleType] = QUERY_MODULES
+) -> argparse.ArgumentParser:
     """A parser with a command for each job, and one below ``query`` for each table query."""
     parser = argparse.ArgumentParser(prog="tastescope", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
@@ -39,9 +48,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", type=_setting, action="append", default=[], help="a Spark setting as NAME=VALUE"
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    _add_commands(commands, JOB_MODULES)
+    _add_commands(commands, jobs)
     query = commands.add_parser("query", help="Run a named query on a folder of Parquet tables.")
-    _add_commands(query.add_subparsers(required=True, metavar="QUERY"), QUERY_MODULES)
+    _add_commands(query.add_subparsers(required=True, metavar="QUERY"), queries)
     return parser
 
 

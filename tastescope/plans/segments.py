@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tastescope.models import evaluation, insights
 from tastescope.models.classifier import DomainClassifier, TrainingSet
+from tastescope.models.refresh import refresh_model
 from tastescope.operators.audience import Audience
+from tastescope.operators.messages import valid_messages
 from tastescope.operators.visits import EXAMPLE, example_counts, unlabelled_counts
 from tastescope.operators.weblog import log_hits
 from tastescope.sources.scratch import materialize, result_path, working_path
@@ -87,6 +89,17 @@ def segment_fit_converged(
     return evaluation.convergence_summary(training, write_table(history, f"{output}/objective"))
 
 
+def segment_model_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save a model of the old histories, and replace it if streamed visits give one no worse."""
+    path = output or result_path(spark, "model")
+    histories = _histories(spark, data_dir)
+    TrainingSet.of_histories(histories.where(~evaluation.is_held_out())).fit().save(path)
+    messages = valid_messages(read_table(spark, data_dir, "visit_messages"))
+    return refresh_model(histories, messages, path)
+
+
 def segment_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty domains that speak most for each gender and age group."""
     training = TrainingSet.of_histories(_histories(spark, data_dir))

@@ -4,11 +4,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tastescope.models.classifier import DomainClassifier
-from tastescope.plans import segments, streams
+from tastescope.models.classifier import DomainClassifier, TrainingSet
+from tastescope.models.evaluation import fit_to_convergence
+from tastescope.models.insights import score_log_users
+from tastescope.operators.visits import example_counts, unlabelled_counts
+from tastescope.plans import segments, streams, visits
 from tastescope.sources.tables import read_table
-from tests.support import assert_same_rows, data_folder
+from tests import odd_tables
+from tests.support import assert_same_rows, data_folder, settings
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +110,82 @@ def test_convergence_report_on_odd_tables(spark, odd_dir, tmp_path):
     saved = DomainClassifier.load(str(tmp_path / "model"))
     assert summary[:3] == (6, 4, len(saved.vectorizer.vocabulary))
     assert segments.segment_top_domains(spark, odd_dir).count() == 4 * summary.n_features
+
+
+def converged_model(spark, data_dir) -> DomainClassifier:
+    histories = read_table(spark, data_dir, "labelled_visits")
+    return fit_to_convergence(TrainingSet.of_histories(histories))[0]
+
+
+def agreement(first, second) -> float:
+    """The share of keys with the same label in two tables of a key and a label."""
+    first, second = dict(first.collect()), dict(second.collect())
+    return np.mean([label == second[key] for key, label in first.items()])
+
+
+def test_saved_and_loaded_model_fits_its_examples(spark, data_dir):
+    assert accuracy(segments.model_roundtrip(spark, data_dir).collect()) >= 0.6
+
+
+def test_unlabelled_people_get_mostly_the_labels_of_the_converged_model(spark):
+    data_dir = data_folder("sf0.1")
+    counts = unlabelled_counts(read_table(spark, data_dir, "labelled_visits"))
+    converged = converged_model(spark, data_dir).predict_counts(counts)
+    filled = segments.segment_score_unlabelled(spark, data_dir)
+    assert agreement(filled.select("uid", "predicted"), converged.select("uid", "predicted")) >= 0.7
+
+
+def test_log_users_get_mostly_the_labels_of_the_converged_model(spark, data_dir, model):
+    lines = read_table(spark, data_dir, "weblog")
+    converged = score_log_users(converged_model(spark, data_dir), lines)
+    scored = segments.segment_score_weblog(spark, data_dir, model=model)
+    assert agreement(scored.select("id", "gender_age"), converged.select("id", "gender_age")) >= 0.7
+
+
+def test_telling_domains_are_mostly_favoured_by_their_label(spark, data_dir):
+    counts = example_counts(read_table(spark, data_dir, "labelled_visits"))
+    sizes = dict(counts.groupBy("gender_age").agg(F.count_distinct("uid")).collect())
+    totals = dict(counts.groupBy("domain").sum("n").collect())
+    favoured = [
+        row.n_visits / sizes[row.gender_age] > totals[row.domain] / sum(sizes.values())
+        for row in segments.segment_top_domains(spark, data_dir).collect()
+    ]
+    assert np.mean(favoured) >= 0.7
+
+
+@pytest.mark.parametrize("partitions", ["1", "5"])
+def test_saved_model_uses_the_published_feature_indices(spark, data_dir, partitions):
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        loaded = DomainClassifier.load(segments.train_and_save(spark, data_dir))
+    published = visits.domain_vocabulary(spark, data_dir).select("feature_index", "domain")
+    assert dict(published.collect()) == dict(enumerate(loaded.vectorizer.vocabulary))
+
+
+def test_both_models_of_a_refresh_predict_held_out_people(spark, data_dir):
+    rows = segments.segment_model_refresh(spark, data_dir).collect()
+    old, new = (
+        np.mean([row[name] == row.gender_age for row in rows])
+        for name in ("old_predicted", "new_predicted")
+    )
+    assert min(old, new) >= 0.35 and {row.promoted for row in rows} == {new >= old}
+
+
+@pytest.mark.parametrize(("streamed", "promoted"), [("fm", True), ("mf", False)])
+def test_a_refresh_replaces_the_model_only_if_it_is_no_worse(spark, tmp_path, streamed, promoted):
+    def messages(uid, site):
+        return odd_tables.payload(uid, *[f"http://new-{site}.test/"] * (9 if "0" in uid else 1))
+
+    people = [(f"{label}{digit}", label) for label in "fm" for digit in "0456"]
+    histories = [(uid, label, odd_tables.visits(f"http://{label}.test/")) for uid, label in people]
+    sites = dict(people) | dict(zip(["f0", "m0"], streamed))
+    tables = {
+        "labelled_visits": histories,
+        "visit_messages": odd_tables.message_rows([messages(*pair) for pair in sites.items()]),
+    }
+    folder, path = odd_tables.write_tables(spark, tmp_path, tables), str(tmp_path / "model")
+    predicted = "fm" if promoted else "mf"
+    assert_same_rows(
+        segments.segment_model_refresh(spark, folder, path),
+        [(f"{old}0", old, 10, 9, old, new, promoted) for old, new in zip("fm", predicted)],
+    )
+    assert ("new-f.test" in DomainClassifier.load(path).vectorizer.vocabulary) == promoted
