@@ -27,6 +27,7 @@ SQL = {
     ratings.release_year_histograms: ratings_sql.COUNTS_PER_RELEASE_YEAR,
     ratings.rating_catalogue_audit: ratings_sql.CATALOGUE_PROBLEMS,
     ratings.film_catalogue_merge: ratings_sql.MERGED_CATALOGUE,
+    ratings.similar_films: ratings_sql.NEAREST_FILMS,
     courses.normalize_text: courses_sql.NORMALIZED_TEXT,
     courses.strip_punctuation: courses_sql.STRIPPED_TEXT,
     courses.tokenize_words: courses_sql.WORD_TOKENS,
@@ -46,6 +47,8 @@ SQL = {
     courses.neighbour_lists: courses_sql.NEIGHBOUR_LISTS,
     courses.standing_neighbour_map: courses_sql.STANDING_NEIGHBOUR_LISTS,
     courses.similar_docs_all: courses_sql.ALL_NEIGHBOURS,
+    courses.similar_docs_for_new_courses: courses_sql.NEWCOMER_NEIGHBOURS,
+    courses.course_index_merge: courses_sql.RARITY_CHANGES,
     courses.similar_docs_cleaned: courses_sql.CLEANED_RECOMMENDATIONS,
     courses.similar_docs_explained: courses_sql.EXPLAINED_RECOMMENDATIONS,
     courses.similarity_variant_overlap: courses_sql.VARIANT_OVERLAP,
@@ -64,6 +67,7 @@ SQL = {
     weblog.domain_affinity_daily: weblog_sql.RANKING_PER_DAY,
     weblog.audience_lookalikes: weblog_sql.LOOKALIKE_SCORES,
     weblog.audience_expansion: weblog_sql.EXPANDED_AUDIENCE,
+    weblog.audience_reach_curve: weblog_sql.REACH_CURVE,
     weblog.related_domains: weblog_sql.RELATED_DOMAINS,
     visits.explode_visits: visits_sql.FLAT_VISITS,
     visits.url_hosts: visits_sql.URL_HOSTS,
@@ -94,8 +98,12 @@ def test_query_matches_its_sql(spark, odd_dir, query, tables):
     [
         ratings.rating_histograms,
         ratings.all_film_histograms,
+        ratings.similar_films,
         courses.neighbour_lists,
         courses.similar_docs_all,
+        courses.similar_docs_for_new_courses,
+        courses.course_index_merge,
+        weblog.audience_reach_curve,
         weblog.domain_ranking,
         weblog.domain_affinity_daily,
         weblog.audience_expansion,
