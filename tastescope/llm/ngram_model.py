@@ -43,12 +43,22 @@ class NgramCounts:
 
 def count_ngrams(corpus: DataFrame, order: int = ORDER) -> NgramCounts:
     """Count every n-gram of up to ``order`` words, to score other documents with."""
-    return _count(_word_blocks(corpus, BLOCK_BYTES), order, min_count=1)
+    blocks, n_words = _word_blocks(corpus, BLOCK_BYTES)
+    n_parts = group_count(corpus.sparkSession, n_words, WORDS_PER_PARTITION)
+    tables = (_count_table(_exploded(blocks, n + 1, n_parts), min_count=1) for n in range(order))
+    with shuffles_released(corpus.sparkSession):
+        return NgramCounts(n_words, tuple(map(materialize, tables)))
 
 
 def score_with(docs: DataFrame, counts: NgramCounts, backoff: float = BACKOFF) -> DataFrame:
     """Score documents by the counts of another corpus; otherwise like ``score_corpus``."""
-    return _score(_word_blocks(docs, BLOCK_BYTES), counts, backoff, leave_out=False)
+    blocks, n_words = _word_blocks(docs, BLOCK_BYTES)
+    n_parts = group_count(docs.sparkSession, max(n_words, counts.n_words), WORDS_PER_PARTITION)
+    found = [
+        _joined(_exploded(blocks, n, n_parts), table, n_parts)
+        for n, table in enumerate(counts.tables, 1)
+    ]
+    return _summed(blocks, found, counts.n_words, backoff, leave_out=False)
 
 
 def score_corpus(
@@ -64,56 +74,55 @@ def score_corpus(
     null or blank text has the score 0 and no perplexity. Ids are only passed on, so they may be
     null, and repeated rows are evidence for each other like any copies.
     """
-    blocks = _word_blocks(docs, block_bytes)
-    # An n-gram that occurs once is unseen for the only document that asks for it.
-    return _score(blocks, _count(blocks, order, min_count=2), backoff, leave_out=True)
+    blocks, n_words = _word_blocks(docs, block_bytes)
+    n_parts = group_count(docs.sparkSession, n_words, WORDS_PER_PARTITION)
+    # Counting and joining share one shuffle, and the largest runs while least is stored. An n-gram
+    # that occurs once is unseen for the only document that asks for it.
+    exploded = (_exploded(blocks, n, n_parts) for n in range(order, 0, -1))
+    found = [_joined(grams, _count_table(grams, min_count=2), n_parts) for grams in exploded]
+    return _summed(blocks, found[::-1], n_words, backoff, leave_out=True)
 
 
-def _word_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+def _word_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The documents as stored rows of ``_Block``, and the number of their words."""
     schema = "doc_ids array<long>, lengths array<long>, n_words long, words binary, codes binary"
     blocks = map_texts(texts(docs), _Block.encode, schema, block_bytes)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return blocks, blocks.agg(F.sum("n_words")).first()[0] or 0
 
 
-def _word_count(blocks: DataFrame) -> int:
-    return blocks.agg(F.sum("n_words")).first()[0] or 0
+def _count_table(grams: DataFrame, min_count: int) -> DataFrame:
+    """``(key, count)`` of the exploded n-grams, summed within each hash partition."""
 
-
-def _count(blocks: DataFrame, order: int, min_count: int) -> NgramCounts:
-    def summed(grams: pa.Table) -> pa.Table:
-        pairs = pa.table({"key": flat(grams["keys"]), "n": flat(grams["counts"])})
+    def summed(partition: pa.Table) -> pa.Table:
+        pairs = pa.table({"key": flat(partition["keys"]), "n": flat(partition["counts"])})
         totals = pairs.group_by("key", use_threads=False).aggregate([("n", "sum")])
         return totals.rename_columns({"n_sum": "count"}).filter(pc.field("count") >= min_count)
 
-    def table(n: int) -> DataFrame:
-        partitions = _exploded(blocks, n, n_parts).groupBy("part")
-        return materialize(partitions.applyInArrow(summed, "key long, count long"))
-
-    n_words = _word_count(blocks)
-    n_parts = group_count(blocks.sparkSession, n_words, WORDS_PER_PARTITION)
-    with shuffles_released(blocks.sparkSession):
-        return NgramCounts(n_words, tuple(table(n) for n in range(1, order + 1)))
-
-
-def _score(blocks: DataFrame, counts: NgramCounts, backoff: float, leave_out: bool) -> DataFrame:
-    def joined(n: int, table: DataFrame) -> DataFrame:
-        grams = _exploded(blocks, n, n_parts).drop("counts").groupBy("part")
-        part = F.shiftright(F.shiftrightunsigned("key", 32) * n_parts, 32)
-        both = grams.cogroup(table.withColumn("part", part).groupBy("part"))
-        found = both.applyInArrow(_join_partition, "block long, part long, counts array<long>")
-        return materialize(found).withColumn("n", F.lit(n))
-
-    def summed(block: pa.Table, found: pa.Table) -> pa.Table:
-        return _Block(**block.to_pylist()[0]).scores(found, n_words, backoff, leave_out)
-
-    n_words = counts.n_words
-    largest_side = max(n_words, _word_count(blocks))
-    n_parts = group_count(blocks.sparkSession, largest_side, WORDS_PER_PARTITION)
-    with shuffles_released(blocks.sparkSession):
-        found = [joined(n, table) for n, table in reversed(list(enumerate(counts.tables, 1)))]
-    returned = reduce(DataFrame.union, found).groupBy("block")
+    return grams.groupBy("part").applyInArrow(summed, "key long, count long")
+
+
+def _joined(grams: DataFrame, table: DataFrame, n_parts: int) -> DataFrame:
+    """The exploded n-grams, stored with their ``counts`` in the table instead of their keys."""
+    part = F.shiftright(F.shiftrightunsigned("key", 32) * n_parts, 32)
+    both = grams.groupBy("part").cogroup(table.withColumn("part", part).groupBy("part"))
+    found = both.applyInArrow(_join_partition, "block long, part long, counts array<long>")
+    with shuffles_released(grams.sparkSession):
+        return materialize(found)
+
+
+def _summed(
+    blocks: DataFrame, found: list[DataFrame], n_words: int, backoff: float, leave_out: bool
+) -> DataFrame:
+    """Return the counts ``found`` for each order to their blocks, and score the documents."""
+
+    def scored(block: pa.Table, counts: pa.Table) -> pa.Table:
+        return _Block(**block.to_pylist()[0]).scores(counts, n_words, backoff, leave_out)
+
+    orders = (counts.withColumn("n", F.lit(n)) for n, counts in enumerate(found, 1))
+    returned = reduce(DataFrame.union, orders).groupBy("block")
     schema = "doc_id long, n_words long, n_unknown long, n_backed_off long, log_score double"
-    scores = blocks.groupBy("block").cogroup(returned).applyInArrow(summed, schema)
+    scores = blocks.groupBy("block").cogroup(returned).applyInArrow(scored, schema)
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
