@@ -35,9 +35,11 @@ def shingles(words: Column, length: int) -> Column:
     """Every run of ``length`` words, joined by spaces. Fewer words are one shingle, if any."""
 
     def windows(bound: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(bound) - length + 1, F.lit(1)))
-        joined = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(bound, start, length)))
-        return F.when(F.size(bound) > 0, joined).otherwise(bound)
+        def joined(first: Column, start: Column) -> Column:
+            return F.concat_ws(" ", first, *(F.get(bound, start + n) for n in range(1, length)))
+
+        n_shingles = F.greatest(F.size(bound) - length + 1, F.lit(1))
+        return F.transform(F.slice(bound, 1, n_shingles), joined)
 
     return let(words, windows)
 

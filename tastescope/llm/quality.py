@@ -22,7 +22,7 @@ NOISE = r"[#*$%&|<>!?=~^{}\\]"
 SENTENCE_END = r"""[.!?…:;。！？؟।]["'”’»)\]]*+\s*+\z"""
 
 # What stands between the entries of a menu or a breadcrumb trail, and entries that stand alone.
-MENU_SEPARATOR = r"[|›•·→]|\s[>/»]\s"
+MENU_SEPARATORS = ("|", "›", "•", "·", "→", " > ", " / ", " » ")
 MENU_ENTRIES = (
     "about us", "back to top", "contact us", "home", "log in", "log out", "main menu", "menu",
     "next page", "previous page", "read more", "search", "share this", "sign in", "sign up",
@@ -109,7 +109,7 @@ def _report(text: Column, rules: QualityRules) -> Column:
 def _broken_rule(line: Column, n_words: Column, rules: QualityRules) -> Column:
     """The first rule that the line breaks, or null. A blank line breaks none."""
     is_menu = let(
-        F.regexp_count(line, F.lit(MENU_SEPARATOR)),
+        sum(_occurrences(line, separator) for separator in MENU_SEPARATORS),
         lambda gaps: (gaps >= 2) & (n_words - gaps <= (gaps + 1) * rules.max_menu_entry_words),
     )
     is_menu_entry = line.rlike(rf"(?i)\A\W*+(?:{'|'.join(MENU_ENTRIES)})\W*+\z")
@@ -156,5 +156,10 @@ def _repeated_words(words: Column) -> Column:
     return let(F.sort_array(numbered), covered)
 
 
+def _occurrences(text: Column, piece: str) -> Column:
+    rest = F.replace(text, F.lit(piece))
+    return (F.octet_length(text) - F.octet_length(rest)) / len(piece.encode())
+
+
 def _characters(pieces: Column) -> Column:
     return F.length(F.concat_ws("", pieces))
