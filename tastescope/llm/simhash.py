@@ -69,14 +69,11 @@ def fingerprint_links(
     """
     if bucket_size < 2**max_distance:
         raise ValueError("bucket_size must be at least 2 ** max_distance")
-    spark = fingerprints.sparkSession
     members, masks, settled = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        finer = [(mask, new) for mask in masks for new in covering_masks(max_distance, mask)]
-        refinements = spark.createDataFrame(pa.table(list(zip(*finer)), ["mask", "finer"]))
-        members = members.join(F.broadcast(refinements), "mask").selectExpr(
-            "fingerprint", "finer AS mask", "fingerprint & finer AS bucket"
-        )
+        finer = F.lit([covering_masks(max_distance, mask) for mask in masks])
+        own = F.explode(F.map_from_arrays(F.lit(masks), finer)[F.col("mask")]).alias("mask")
+        members = members.select("fingerprint", own).selectExpr("*", "fingerprint & mask AS bucket")
         if settled:
             members = materialize(members.distinct())
         sizes = members.groupBy("mask", "bucket").count()

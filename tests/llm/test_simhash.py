@@ -9,6 +9,7 @@ import xxhash
 from tastescope.llm import simhash
 from tastescope.llm.components import connected_components
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, prose, unordered
+from tests.support import plan_of
 
 
 def signed(bits):
@@ -51,8 +52,9 @@ def test_links_connect_a_crowd_like_all_pairs(spark, bucket_size):
     flips = (rng.sample(range(64), rng.choice([1, 2, 2, 3, 5, 6])) for _ in range(400))
     values = {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips}
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-    links = simhash.fingerprint_links(table, bucket_size=bucket_size).distinct().collect()
-    assert groups_of(values, links) == groups_of(values, close_pairs(values))
+    links = simhash.fingerprint_links(table, bucket_size=bucket_size).distinct()
+    assert "NestedLoop" not in plan_of(links)
+    assert groups_of(values, links.collect()) == groups_of(values, close_pairs(values))
 
 
 def test_components_of_a_long_path_and_a_star(spark):
