@@ -37,7 +37,7 @@ MAX_PASSAGES = 6_000
 
 # A cue stands in this many toxic documents, and is this many times as common there as elsewhere.
 MIN_CUE_DOCUMENTS = 2
-MIN_CUE_LIFT = 50
+MIN_CUE_LIFT = 15
 
 # The weights of ``_evidence`` before training: a document is as toxic as its worst word.
 PRIOR_AGGREGATION = np.array([-5.0, 10.0, 0.0, 0.0])
