@@ -98,9 +98,9 @@ def _repeated_ranges(
     def merge(runs: pa.Table) -> pa.Table:
         return _met_across_shards(runs, length)
 
-    in_order = _distinct_segments(contents, candidates).repartitionByRange(
-        shuffle_width(spark), "anchor", "digest"
-    )
+    # Every repeat of a source row sends its segments again; the salt spreads them over shards.
+    salted = _distinct_segments(contents, candidates).withColumn("salt", F.spark_partition_id())
+    in_order = salted.repartitionByRange(shuffle_width(spark), "anchor", "digest", "salt")
     shards = in_order.sortWithinPartitions("anchor", "digest")
     findings = materialize(shards.mapInArrow(search, from_arrow_schema(FINDINGS)))
     within = findings.where("digest IS NOT NULL").select(*RANGES.names)
