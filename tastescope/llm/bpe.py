@@ -7,6 +7,7 @@ they follow the same Unicode tables as the ``tokenizers`` library.
 
 import json
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from tastescope.llm.tokenizer_files import (
 
 BATCH_BYTES = 12 * 1024 * 1024
 
+# A tokenizer is supported if it splits this text into the same words whole and in chunks.
+SPACING_SAMPLE = "One two.\n\nThree  4,\n five \nsix"
+
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and token ``ids`` of each input row, repeated ones and those without an id too.
@@ -81,6 +85,9 @@ class _Encoder:
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         components = Tokenizer.from_str(json.dumps(description))
         self._normalizer, self._splitter = components.normalizer, components.pre_tokenizer
+        by_chunk = map(self._words, _chunks(pa.array([SPACING_SAMPLE]))[0].to_pylist())
+        if list(chain.from_iterable(by_chunk)) != self._words(SPACING_SAMPLE):
+            raise ValueError("the tokenizer's words must end where whitespace follows them")
 
     def encode(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         chunks, text_bounds = _chunks(docs["text"])

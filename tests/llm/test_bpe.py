@@ -1,5 +1,6 @@
 """Encoding and decoding against the tokenizers library."""
 
+import json
 import random
 
 import pytest
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tastescope.llm import bpe
 from tastescope.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from tastescope.llm.tokenizer_files import tokenizer_path
+from tastescope.llm.tokenizer_files import read_description, tokenizer_path
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, prose, unordered
 
 FRAGMENTS = [
@@ -48,5 +49,13 @@ def test_decoding_skips_unknown_ids_and_mends_broken_characters(spark):
     assert [row.text for row in decoded.collect()] == ["a�", ""]
 
 
+def test_a_tokenizer_whose_words_span_whitespace_is_refused(spark, tmp_path):
+    description = read_description(tokenizer_path(BYTE_TOKENIZER))
+    description["pre_tokenizer"]["use_regex"] = False
+    (tmp_path / "tokenizer.json").write_text(json.dumps(description))
+    with pytest.raises(ValueError, match="whitespace"):
+        bpe.encode(corpus(spark, []), str(tmp_path / "tokenizer.json"))
+
+
 def test_empty_table(spark):
     assert round_trip(spark, [], tokenizer_path(WORD_TOKENIZER)) == []
