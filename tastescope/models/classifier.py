@@ -3,6 +3,8 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -68,6 +70,28 @@ class DomainClassifier:
         """Predict for each key of ``(*keys, domain, n)`` counts."""
         return self.predict(features.vectorize_counts(counts, self.vectorizer))
 
+    def score_counts(self, counts: DataFrame) -> DataFrame:
+        """``(*keys, n_visits, predicted, probability)`` as ``predict_counts`` gives them.
+
+        The counts are joined to the weights and summed within each task, so no vector is built.
+        """
+        keys, places = counts.drop("domain", "n").columns, range(len(self.labels))
+        # A binomial model has weights for its second class only.
+        weights = self.regression.coefficientMatrix.toArray()
+        weights = np.vstack([np.zeros_like(weights), weights])[-len(places) :]
+        priors = np.append(0.0, self.regression.interceptVector.toArray())[-len(places) :]
+        table = pa.table({"domain": list(self.vectorizer.vocabulary), "weights": list(weights.T)})
+        known = F.broadcast(counts.sparkSession.createDataFrame(table))
+        sums = (F.sum(F.col("n") * F.coalesce(F.col("weights")[at], F.lit(0.0))) for at in places)
+        margins = F.array(*(total + prior for total, prior in zip(sums, priors.tolist())))
+        grouped = counts.join(known, "domain", "left").groupBy(*keys)
+        summed = grouped.agg(F.sum("n").alias("n_visits"), margins.alias("margins"))
+        best = F.array_max("margins")
+        label = F.element_at(F.lit(self.labels), F.array_position("margins", best).cast("int"))
+        odds = F.aggregate("margins", F.lit(0.0), lambda total, own: total + F.exp(own - best))
+        probability = F.nanvl(1 / odds, F.lit(1.0)).alias("probability")
+        return summed.select(*keys, "n_visits", label.alias("predicted"), probability)
+
     def predict_visits(self, rows: DataFrame) -> DataFrame:
         """Predict for each row from its own ``visits``; this works on streams too."""
         return self.predict(features.vectorize_visits(rows, self.vectorizer))

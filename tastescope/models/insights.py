@@ -42,7 +42,7 @@ def telling_domains(model: DomainClassifier, training: TrainingSet, k: int = 20)
 def score_log_users(model: DomainClassifier, lines: DataFrame) -> DataFrame:
     """``(id, n_hits, gender_age, probability)`` for each known user of raw log lines."""
     hits = log_hits(lines, model.rule)
-    return model.predict_counts(user_domain_counts(hits)).select(
+    return model.score_counts(user_domain_counts(hits)).select(
         "id", F.col("n_visits").alias("n_hits"), F.col("predicted").alias(LABEL), "probability"
     )
 

@@ -11,9 +11,11 @@ from tastescope.models.evaluation import fit_to_convergence
 from tastescope.models.insights import score_log_users
 from tastescope.operators.visits import example_counts, unlabelled_counts
 from tastescope.plans import segments, streams, visits
+from tastescope.sources.schemas import HISTORIES
 from tastescope.sources.tables import read_table
 from tests import odd_tables
-from tests.support import assert_same_rows, data_folder, settings
+from tests.planted import LABELS, planted_histories
+from tests.support import assert_same_rows, data_folder, settings, table
 
 
 @pytest.fixture(scope="module")
@@ -189,3 +191,12 @@ def test_a_refresh_replaces_the_model_only_if_it_is_no_worse(spark, tmp_path, st
         [(f"{old}0", old, 10, 9, old, new, promoted) for old, new in zip("fm", predicted)],
     )
     assert ("new-f.test" in DomainClassifier.load(path).vectorizer.vocabulary) == promoted
+
+
+@pytest.mark.parametrize(("n_labels", "family"), [(3, "multinomial"), (2, "binomial"), (1, "auto")])
+def test_joined_weights_predict_like_vectors(spark, n_labels, family):
+    rows = [row for row in planted_histories() if row[1] in LABELS[:n_labels]]
+    model = TrainingSet.of_histories(table(spark, rows, HISTORIES)).fit(family=family)
+    counts = example_counts(table(spark, [*planted_histories(), ("idle", "", [])], HISTORIES))
+    scored = model.score_counts(counts)
+    assert_same_rows(scored, model.predict_counts(counts).select(scored.columns))
