@@ -117,6 +117,8 @@ def _summed(
     """Return the counts ``found`` for each order to their blocks, and score the documents."""
 
     def scored(block: pa.Table, counts: pa.Table) -> pa.Table:
+        # Arrow keeps what the worker's earlier joins have freed, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
         return _Block(**block.to_pylist()[0]).scores(counts, n_words, backoff, leave_out)
 
     orders = (counts.withColumn("n", F.lit(n)) for n, counts in enumerate(found, 1))
@@ -182,7 +184,7 @@ class _Block:
         for _ in range(n - 1):
             keys = np.roll((keys ^ (keys >> 29)) * np.uint64(0x9E3779B97F4A7C15), 1) + words
         first_ends = np.repeat(bounds_of(self.lengths)[:-1] + n - 1, self.lengths)
-        ends = np.flatnonzero(np.arange(self.n_words) >= first_ends)
+        ends = np.flatnonzero(np.arange(self.n_words) >= first_ends).astype(np.int32)
         return keys[ends], ends
 
     def exploded(self, n: int, n_parts: int) -> pa.RecordBatch:
@@ -200,7 +202,7 @@ class _Block:
     def scores(self, found: pa.Table, n_words: int, backoff: float, leave_out: bool) -> pa.Table:
         """Sum the scores per document, from the counts ``found`` for the exploded n-grams."""
         lengths = np.array(self.lengths)
-        owners = np.repeat(np.arange(len(lengths)), lengths)
+        owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         seen = partial(self._seen, found, owners if leave_out else None)
         shorter, _ = seen(1)
         unknown, backed_off = shorter == 0, shorter == 0
@@ -229,11 +231,17 @@ class _Block:
     ) -> tuple[np.ndarray, np.ndarray]:
         """How often the n-gram ending at each word was seen; with ``owners``, in other rows."""
         keys, ends = self.ngrams(n)
-        distinct, slots = np.unique(keys, return_inverse=True)
-        counts = np.zeros(self.n_words, np.int64)
-        counts[ends] = flat(found.filter(pc.field("n") == n).sort_by("part")["counts"])[slots]
+        # Sorted by key and then position, an n-gram's uses within one document lie together.
+        by_key = np.argsort(keys)
+        keys = keys[by_key]
+        uses = np.sort(np.cumsum(np.diff(keys, prepend=keys[:1]) != 0) << 32 | ends[by_key])
+        del keys, by_key
+        slots, places = (uses >> 32).astype(np.int32), uses.astype(np.int32)
+        totals = flat(found.filter(pc.field("n") == n).sort_by("part")["counts"])[slots]
         if owners is not None:
-            pairs = owners[ends] * len(distinct) + slots
-            _, pair_slots, own = np.unique(pairs, return_inverse=True, return_counts=True)
-            counts[ends] -= own[pair_slots]
-        return np.maximum(counts, 0), ends
+            opens = np.diff(slots, prepend=-1) | np.diff(owners[places], prepend=-1)
+            own = np.diff(np.flatnonzero(opens), append=len(uses))
+            totals -= np.repeat(own, own)
+        counts = np.zeros(self.n_words, np.int64)
+        counts[places] = np.maximum(totals, 0, out=totals)
+        return counts, ends
