@@ -9,8 +9,10 @@ every document and needs no shuffle.
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from tastescope.sources.scratch import materialize
 WORD = re.compile(r"\w+")
 PASSAGE_WORDS = 24
 BATCH_BYTES = 2 * 1024 * 1024
+WORDS_PER_SWEEP = 400_000
 
 # The bounds of the training sample, for each of the two classes.
 MAX_DOCUMENTS = 4_000
@@ -92,10 +95,13 @@ def train(tagged: DataFrame, max_passages: int = MAX_PASSAGES) -> ToxicityModel:
     sample = _each_class(_passages(tagged), has_toxic_word, ["words"], max_passages).toArrow()
     chain = fit_chain(sample["words"].combine_chunks(), flat(sample["tags"]).astype(bool))
 
-    def evidence(words: pa.Array) -> pa.Array:
-        return pa.array(map(_evidence, _marginals(chain, words)), pa.list_(pa.float64()))
+    def evidence(docs: pa.RecordBatch) -> pa.RecordBatch:
+        summaries = list(map(_evidence, _marginals(chain, docs["words"])))
+        return pa.record_batch({"toxic": docs["toxic"], "x": summaries})
 
-    summarised = tagged.select("toxic", F.arrow_udf(evidence, "array<double>")("words").alias("x"))
+    summarised = tagged.select("toxic", "words").mapInArrow(
+        lambda batches: map(evidence, batches), "toxic boolean, x array<double>"
+    )
     sample = _each_class(summarised, F.col("toxic"), ["x"], max_passages).toArrow()
     inputs = flat(sample["x"]).reshape(-1, len(PRIOR_AGGREGATION))
     labels, weights = sample["toxic"].to_numpy().astype(float), np.zeros_like(PRIOR_AGGREGATION)
@@ -120,9 +126,12 @@ def _words(strings: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(found.offsets, pc.utf8_lower(found.values))
 
 
-def _marginals(chain: ChainModel, words: pa.ListArray) -> list[np.ndarray]:
-    ends = np.cumsum(pc.list_value_length(words).to_numpy())
-    return np.split(chain.marginals(words), ends[:-1])
+def _marginals(chain: ChainModel, words: pa.ListArray) -> Iterator[np.ndarray]:
+    """The marginals of each list of words, from sweeps over a bounded number of words at a time."""
+    lengths = pc.list_value_length(words).to_numpy()
+    _, firsts = np.unique(np.cumsum(lengths) // WORDS_PER_SWEEP, return_index=True)
+    for first, stop in pairwise([*firsts, len(words)]):
+        yield from np.split(chain.marginals(words[first:stop]), np.cumsum(lengths[first:stop])[:-1])
 
 
 def _evidence(marginals: np.ndarray) -> np.ndarray:
@@ -172,8 +181,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFra
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = _each_class(present, F.col("toxic"), ["doc_id"], max_documents)
-    sample = texts(docs).join(F.broadcast(chosen), "doc_id")
-    worded = sample.select("toxic", F.arrow_udf(_words, "array<string>")("text").alias("words"))
+    worded = map_texts(
+        texts(docs).join(F.broadcast(chosen), "doc_id"),
+        lambda rows: pa.record_batch({"toxic": rows["toxic"], "words": _words(rows["text"])}),
+        "toxic boolean, words array<string>",
+        BATCH_BYTES,
+    )
     hashes = F.transform(shingles(F.col("words"), 5), lambda shingle: F.xxhash64(shingle))
     likeness = F.xxhash64("toxic", F.array_min(hashes)).alias("example")
     return worded.groupBy(likeness, "toxic").agg(F.min("words").alias("words"))
