@@ -6,12 +6,12 @@ person browses, their vector has at most one entry for each domain of the vocabu
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastescope.functions.arrays import sparse_vector
 from tastescope.functions.times import utc_day
-from tastescope.operators.ranking import top_overall
+from tastescope.operators.ranking import numbered
 from tastescope.operators.visits import accepted_domains
 
 VOCABULARY_SIZE = 262_144
@@ -24,15 +24,8 @@ PLACEHOLDER_DOMAIN = "/"
 
 
 def most_visited(totals: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` domains with the highest ``n_visits``, numbered from 0 in ``feature_index``.
-
-    The few distinct visit counts show where the cut falls, so the long tail is never sorted.
-    """
-    levels = totals.groupBy("n_visits").count().orderBy(F.desc("n_visits")).limit(size)
-    above = F.sum("count").over(Window.orderBy(F.desc("n_visits"))) - F.col("count")
-    cut = levels.withColumn("above", above).where(F.col("above") < size).agg(F.min("n_visits"))
-    contenders = totals.where(F.col("n_visits") >= cut.scalar())
-    ranked = top_overall(contenders, [F.desc("n_visits"), "domain"], size)
+    """The ``size`` domains with the highest ``n_visits``, numbered from 0 in ``feature_index``."""
+    ranked = numbered(totals, [F.desc("n_visits"), "domain"], size)
     return ranked.withColumn("feature_index", F.col("rank") - 1).drop("rank")
 
 

@@ -3,15 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastescope.operators.ranking import Ordering, numbered
+
 
 def number_labels(examples: DataFrame, column: str) -> DataFrame:
     """``(column, label_index, n_examples)``, numbered from 0 with the most frequent label first."""
-    counts = examples.groupBy(column).agg(F.count("*").alias("n_examples"))
-    place = F.row_number().over(Window.orderBy(F.desc("n_examples"), column))
-    return counts.select(column, (place - 1).alias("label_index"), "n_examples")
+    ranked = numbered(_label_counts(examples, column), _by_frequency(column))
+    return ranked.select(column, (F.col("rank") - 1).alias("label_index"), "n_examples")
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class LabelIndex:
     @classmethod
     def fit(cls, examples: DataFrame, column: str) -> "LabelIndex":
         """Number the values of ``column``, given one row per example."""
-        rows = number_labels(examples, column).orderBy("label_index").collect()
+        rows = _label_counts(examples, column).orderBy(*_by_frequency(column)).collect()
         return cls([row[column] for row in rows], [row.n_examples for row in rows])
 
     def encoder(self, label: str, index: str) -> StringIndexerModel:
@@ -34,3 +35,11 @@ class LabelIndex:
     def decoder(self, index: str, label: str) -> IndexToString:
         """A transformer that adds the column ``label`` for the column ``index``."""
         return IndexToString(labels=self.labels, inputCol=index, outputCol=label)
+
+
+def _label_counts(examples: DataFrame, column: str) -> DataFrame:
+    return examples.groupBy(column).agg(F.count("*").alias("n_examples"))
+
+
+def _by_frequency(column: str) -> Ordering:
+    return [F.desc("n_examples"), column]

@@ -1,16 +1,22 @@
 """Top-k selection. Each task keeps only its own best rows before anything is shuffled."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastescope.sources.scratch import materialize
+
 # Scores that agree to this many places tie, so the order of float additions cannot change a rank.
 SCORE_PLACES = 9
 
 # Spark trims a ranking within each task only up to the rank that this setting names.
 TRIMMING_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# Spark's increasing row ids leave this much room for the rows of each partition.
+IDS_PER_PARTITION = 2**33
+
 Ordering = Sequence[Column | str]
 
 
@@ -33,6 +39,21 @@ def top_overall(rows: DataFrame, order: Ordering, k: int) -> DataFrame:
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def numbered(rows: DataFrame, order: Ordering, k: int | None = None) -> DataFrame:
+    """All rows or the first ``k``, stored and numbered from 1 in ``rank``; for long lists.
+
+    The rows are sorted in ranges, each range numbers its own, and only their sizes meet.
+    """
+    is_wanted = F.lit(True) if k is None else F.col("rank") <= k
+    place = F.monotonically_increasing_id() % IDS_PER_PARTITION + 1
+    ranges = rows.orderBy(*order).withColumns({"range": F.spark_partition_id(), "rank": place})
+    ranges = materialize(ranges.where(is_wanted))
+    sizes = dict(ranges.groupBy("range").count().collect())
+    before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    ranked = ranges.withColumn("rank", F.col("rank") + F.lit(list(before))[F.col("range")])
+    return ranked.where(is_wanted).withColumn("rank", F.col("rank").cast("int")).drop("range")
+
+
 def _first_rows(rows: DataFrame, groups: Sequence[str], order: Ordering, k: int) -> DataFrame:
     window = Window.partitionBy(*groups).orderBy(*order)
     return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)

@@ -43,7 +43,7 @@ def segment_domain_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The domains that the segment classifier uses as features, stored as a table."""
     totals = features.domain_totals(visits.example_counts(_histories(spark, data_dir)))
-    vocabulary = features.most_visited(materialize(totals))
+    vocabulary = features.most_visited(totals)
     return write_table(vocabulary, output or result_path(spark, "vocabulary"))
 
 
@@ -69,7 +69,7 @@ def decode_visits_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's traffic goes to domains that the classifier never saw."""
     domains = visits.visited_domains(visits.labelled(_histories(spark, data_dir)))
-    totals = materialize(domains.groupBy("domain").agg(F.count("*").alias("n_visits")))
+    totals = domains.groupBy("domain").agg(F.count("*").alias("n_visits"))
     vectorizer = features.vectorizer_for(features.most_visited(totals))
     messages = valid_messages(read_table(spark, data_dir, "visit_messages"))
     return features.daily_coverage(messages, vectorizer)
