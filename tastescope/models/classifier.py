@@ -150,7 +150,7 @@ class TrainingSet:
         """Learn the vocabulary and the labels from stored counts, and from nothing else."""
         vocabulary = features.most_visited(features.domain_totals(counts))
         vectorizer = features.vectorizer_for(vocabulary, rule)
-        examples = materialize(features.vectorize_counts(counts, vectorizer))
+        examples = features.vectorize_counts(counts, vectorizer)
         return cls(counts, examples, label, vectorizer, LabelIndex.fit(examples, label))
 
     @property

@@ -6,13 +6,15 @@ person browses, their vector has at most one entry for each domain of the vocabu
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tastescope.functions.arrays import sparse_vector
 from tastescope.functions.times import utc_day
 from tastescope.operators.ranking import numbered
 from tastescope.operators.visits import accepted_domains
+from tastescope.sources.scratch import materialize
 
 VOCABULARY_SIZE = 262_144
 
@@ -22,6 +24,10 @@ INPUT_SUFFIX = "_domains"
 # MLlib needs at least one feature; no rule ever yields this one.
 PLACEHOLDER_DOMAIN = "/"
 
+# How MLlib lays out a vector in Parquet, and the type number of a sparse one.
+STORED_VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+SPARSE = 0
+
 
 def most_visited(totals: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` domains with the highest ``n_visits``, numbered from 0 in ``feature_index``."""
@@ -60,7 +66,10 @@ def vocabulary_table(spark: SparkSession, domains: list[str]) -> DataFrame:
 
 
 def vectorize_counts(counts: DataFrame, vectorizer: CountVectorizerModel) -> DataFrame:
-    """``(*keys, n_visits, n_domains, features)``; unknown domains count only in the totals."""
+    """Stored ``(*keys, n_visits, n_domains, features)``; unknown domains count only in the totals.
+
+    Spark SQL cannot build a sparse vector, but it reads one from a stored struct of its parts.
+    """
     keys = counts.drop("domain", "n").columns
     domains = list(vectorizer.vocabulary)
     vocabulary = vocabulary_table(counts.sparkSession, domains)
@@ -74,8 +83,10 @@ def vectorize_counts(counts: DataFrame, vectorizer: CountVectorizerModel) -> Dat
             F.sort_array(F.collect_list(entry)).alias("entries"),
         )
     )
-    features = sparse_vector(len(domains), F.col("entries.feature_index"), F.col("entries.n"))
-    return gathered.withColumn("features", features).drop("entries")
+    parts = F.struct(F.lit(SPARSE), F.lit(len(domains)), "entries.feature_index", "entries.n")
+    rows = gathered.withColumn("features", parts.cast(STORED_VECTOR)).drop("entries")
+    schema = StructType([*rows.drop("features").schema, StructField("features", VectorUDT())])
+    return materialize(rows, schema)
 
 
 def vectorize_visits(rows: DataFrame, vectorizer: CountVectorizerModel) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tastescope.sources.filesystem import make_temporary_folder
 
@@ -38,12 +39,12 @@ def working_path(spark: SparkSession) -> str:
     return f"{make_temporary_folder(spark, shared_folder(spark), 'work')}/data"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a working table and read that from now on.
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute ``rows`` once into a working table and read that from now on, with any ``schema``.
 
     Unlike a cache, the table outlives lost executors and tells the planner its true size.
     """
     spark = rows.sparkSession
     path = working_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(schema or rows.schema).parquet(path)
