@@ -40,11 +40,17 @@ class Lookup:
         self._reread = reread
 
     def attach(
-        self, rows: DataFrame, how: str = "inner", probe: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        probe: DataFrame | None = None,
+        screen: str | None = None,
     ) -> DataFrame:
         """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti.
 
-        A ``probe`` with ``PROBE_SHARE`` of the rows spares storing or rereading them.
+        A ``probe`` with ``PROBE_SHARE`` of the rows spares storing or rereading them. ``screen``
+        names a part of the key that is cheap to read: unless one of its values is hot, no key is,
+        and the rest of the key is not probed.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
@@ -52,15 +58,17 @@ class Lookup:
             rows = rows if self._reread else materialize(rows)
             probe = rows.sample(PROBE_SHARE, seed=0)
         width = shuffle_width(rows.sparkSession)
-        is_hot = F.xxhash64(*self.keys).isin(self._hot_hashes(probe, width * ROWS_PER_SALT))
-        salts = F.when(is_hot, width).otherwise(1)
+        may_be_hot = screen is None or _hot_hashes(probe, [screen], width)
+        hot = _hot_hashes(probe, self.keys, width) if may_be_hot else []
+        salts = F.when(F.xxhash64(*self.keys).isin(hot), width).otherwise(1)
         # The input partition tells even identical rows apart, and a retried task keeps its number.
         salted = rows.withColumn("salt", F.spark_partition_id() % salts)
         copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.keys, "salt"], how).drop("salt")
 
-    def _hot_hashes(self, probe: DataFrame, min_rows: int) -> list[int]:
-        """Hashes of the commonest keys, null included, that have about ``min_rows`` or more."""
-        counts = probe.groupBy(F.xxhash64(*self.keys).alias("key")).count()
-        common = counts.where(F.col("count") >= PROBE_SHARE * min_rows)
-        return [row.key for row in common.orderBy(F.desc("count")).take(HOT_KEYS)]
+
+def _hot_hashes(probe: DataFrame, keys: list[str], n_salts: int) -> list[int]:
+    """Hashes of the commonest keys, null included, that have enough rows for ``n_salts`` salts."""
+    counts = probe.groupBy(F.xxhash64(*keys).alias("key")).count()
+    common = counts.where(F.col("count") >= PROBE_SHARE * n_salts * ROWS_PER_SALT)
+    return [row.key for row in common.orderBy(F.desc("count")).take(HOT_KEYS)]

@@ -1,6 +1,7 @@
 """The size-checked join, on both sides of its limit."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tastescope.operators.joins import Lookup
@@ -37,9 +38,23 @@ def test_large_table_gives_the_rows_of_a_plain_join(spark, skewed, names, how):
         assert joined.exceptAll(expected).union(expected.exceptAll(joined)).isEmpty()
 
 
-def test_hot_and_null_keys_are_spread_over_tasks(spark, skewed, names):
+@pytest.mark.parametrize("screen", [None, "key"])
+def test_hot_and_null_keys_are_spread_over_tasks(spark, skewed, names, screen):
     many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
     with settings(spark, NO_BROADCAST | many_tasks):
-        joined = Lookup(names, "key").attach(skewed, "left_anti")
+        joined = Lookup(names, "key").attach(skewed, "left_anti", screen=screen)
         sizes = joined.groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < ROWS / 8
+
+
+def test_the_costly_part_of_a_key_is_probed_only_if_the_cheap_part_is_hot(spark):
+    def keyed(id_, costly):
+        key = F.struct(id_.cast("long").alias("id"), costly.cast("long").alias("costly"))
+        return spark.range(ROWS).select(key.alias("key"))
+
+    alarm = F.raise_error("the costly part was read")
+    with settings(spark, NO_BROADCAST):
+        lookup = Lookup(keyed(F.col("id"), F.lit(0)), "key", reread=True)
+        lookup.attach(keyed(F.col("id"), alarm), screen="key.id")
+        with pytest.raises(SparkRuntimeException, match="costly part"):
+            lookup.attach(keyed(F.col("id") % 3, alarm), screen="key.id")
