@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastescope.llm.expressions import or_empty
+from tastescope.operators.joins import Lookup
 from tastescope.session import shuffle_width
 from tastescope.sources.filesystem import total_bytes
 from tastescope.sources.tables import table_path
@@ -39,6 +40,11 @@ def identity() -> Column:
     return key.alias("identity")
 
 
+def attach_by_identity(findings: Lookup, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to findings about them; looking for much repeated rows reads only the ids."""
+    return findings.attach(rows, how, screen="identity.doc_id")
+
+
 def whole_row() -> Column:
     """All input columns as one struct ``document``, where no working column can clash with them."""
     return F.struct("*").alias("document")

@@ -7,7 +7,7 @@ meet the positions that they lose.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastescope.llm.documents import identity, whole_row, with_text
+from tastescope.llm.documents import attach_by_identity, identity, whole_row, with_text
 from tastescope.llm.expressions import WHITESPACE, WORD, ascii_lower, let, lines_of, or_empty
 from tastescope.operators.joins import Lookup
 from tastescope.session import shuffles_released
@@ -46,7 +46,7 @@ def _without_shared_lines(docs: DataFrame, min_documents: int) -> DataFrame:
         shared = Lookup(frequent, "key", reread=True).attach(lines, "left_semi")
         positions = shared.groupBy("identity").agg(F.collect_set("position").alias("dropped"))
         losses = Lookup(positions, "identity", reread=True)
-    rows = losses.attach(docs.select(identity(), whole_row()), "left")
+    rows = attach_by_identity(losses, docs.select(identity(), whole_row()), "left")
     return rows.withColumn("text", _reassembled(F.col("document.text"), F.col("dropped")))
 
 

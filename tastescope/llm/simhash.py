@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastescope.llm.components import connected_components
-from tastescope.llm.documents import IDENTITY, identity, whole_row
+from tastescope.llm.documents import IDENTITY, attach_by_identity, identity, whole_row
 from tastescope.llm.expressions import ascii_lower, shingles, words_of
 from tastescope.operators.joins import Lookup
 from tastescope.session import shuffles_released
@@ -53,9 +53,10 @@ def drop_near_duplicates(
     fates = members.groupBy("identity", stays.alias("stays")).count()
     surplus = Lookup(fates.where("NOT stays OR count > 1").drop("count"), "identity", reread=True)
     rows = docs.select(identity(), whole_row())
-    kept = surplus.attach(rows, "left_anti")
+    kept = attach_by_identity(surplus, rows, "left_anti")
     if not surplus.table.where("stays").isEmpty():
-        repeated = surplus.attach(rows).where("stays").drop("stays")
+        staying = Lookup(surplus.table.where("stays"), "identity", reread=True)
+        repeated = attach_by_identity(staying, rows, "left_semi")
         kept = kept.union(repeated.dropDuplicates(["identity"]))
     return kept.select("document.*")
 

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastescope.llm import anchors
 from tastescope.llm.batches import byte_view, map_texts, resized
-from tastescope.llm.documents import IDENTITY, group_count, identity
+from tastescope.llm.documents import IDENTITY, attach_by_identity, group_count, identity
 from tastescope.llm.expressions import or_empty
 from tastescope.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from tastescope.operators.joins import Lookup
@@ -70,7 +70,7 @@ def remove_repeats(
         span = F.array(F.col("start") + F.col("begin"), F.col("start") + F.col("end"))
         spans = located.groupBy("identity").agg(F.collect_set(span).alias("spans"))
         losses = Lookup(spans, "identity", reread=True)
-    marked = losses.attach(contents, "left").select("identity.doc_id", "text", "spans")
+    marked = attach_by_identity(losses, contents, "left").select("identity.doc_id", "text", "spans")
     return map_texts(marked, _cut_out, from_arrow_schema(RESULT), BATCH_BYTES)
 
 
@@ -115,7 +115,7 @@ def _distinct_segments(contents: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     request = F.struct("anchor", "digest", "copies", "source.start", "size")
     wanted = distinct.groupBy("source.identity").agg(F.collect_list(request).alias("wanted"))
-    sources = Lookup(wanted, "identity", reread=True).attach(contents)
+    sources = attach_by_identity(Lookup(wanted, "identity", reread=True), contents)
     text = F.col("text").substr(F.col("start") + 1, F.col("size"))
     return sources.select("text", F.inline("wanted")).select(
         "anchor", "digest", "copies", text.alias("text")
