@@ -20,6 +20,7 @@ FEATURE_SLICES = {"word": (0, None), "last4": (-4, None)} | {
     f"first{length}": (0, length) for length in STEM_LENGTHS
 }
 MAX_SCORE = 40.0
+BLOCK_WORDS = 32_768
 
 
 @dataclass(frozen=True)
@@ -68,23 +69,40 @@ def fit_chain(
     return ChainModel(features.dictionary, values[:-2], float(values[-2]), float(values[-1]))
 
 
-def forward_backward(scores: np.ndarray, stays: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability that each word is marked, and that it and the word before it both are."""
-    if not len(scores):
-        return np.empty(0), np.empty(0)
+def forward_backward(
+    scores: np.ndarray, stays: np.ndarray, block_words: int = BLOCK_WORDS
+) -> tuple[np.ndarray, np.ndarray]:
+    """The probability that each word is marked, and that it and the word before it both are.
+
+    Each block of words hands its last message to the next, so the result is the same for any
+    ``block_words`` and a text of any length needs only a few numbers per word.
+    """
+    blocks = [slice(start, start + block_words) for start in range(0, len(scores), block_words)]
+    before, message = np.empty((2, len(scores))), np.ones((2, 1))
+    for words in blocks:
+        messages = np.hstack([message, _sweep(_moves(scores[words], stays[words]), message)])
+        before[:, words], message = messages[:, :-1], messages[:, -1:]
+    (singles, pairs), message = np.empty((2, len(scores))), np.ones((2, 1))
+    for words in reversed(blocks):
+        moves = _moves(scores[words], stays[words])
+        messages = np.hstack([message, _sweep(moves.transpose(1, 0, 2)[..., ::-1], message)])
+        after, message = messages[:, -2::-1], messages[:, -1:]
+        joint = before[:, None, words] * moves * after
+        total = joint.sum(axis=(0, 1))
+        singles[words], pairs[words] = joint[:, 1].sum(axis=0) / total, joint[1, 1] / total
+    return singles, pairs
+
+
+def _moves(scores: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    """For each word, the weights of going from each tag of the word before to each of its own."""
     moves = np.ones((2, 2, len(scores)))
     moves[0, 1] = np.exp(np.clip(scores, -MAX_SCORE, MAX_SCORE))
     moves[1, 1] = moves[0, 1] * np.exp(stays)
-    free = np.ones((2, 1))
-    before = np.hstack([free, _sweep(moves)[:, :-1]])
-    after = np.hstack([_sweep(moves.transpose(1, 0, 2)[..., ::-1])[:, -2::-1], free])
-    joint = before[:, None] * moves * after
-    total = joint.sum(axis=(0, 1))
-    return joint[:, 1].sum(axis=0) / total, joint[1, 1] / total
+    return moves
 
 
-def _sweep(moves: np.ndarray) -> np.ndarray:
-    """The normalised message after each 2x2 move.
+def _sweep(moves: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The normalised message after each 2x2 move, given the message at the ``start``.
 
     Neighbouring moves are multiplied and the half as long chain is solved first, so the work stays
     linear while even the longest text takes only logarithmically many array operations.
@@ -94,8 +112,8 @@ def _sweep(moves: np.ndarray) -> np.ndarray:
     if size > 1:
         first, second = moves[..., : size - 1 : 2], moves[..., 1::2]
         doubled = first[:, :1] * second[0] + first[:, 1:] * second[1]
-        messages[:, 1::2] = _sweep(doubled / doubled.sum(axis=(0, 1)))
-    before = np.hstack([np.ones((2, 1)), messages[:, 1 : size - 1 : 2]])
+        messages[:, 1::2] = _sweep(doubled / doubled.sum(axis=(0, 1)), start)
+    before = np.hstack([start, messages[:, 1 : size - 1 : 2]])
     moved = before[0] * moves[0, :, ::2] + before[1] * moves[1, :, ::2]
     messages[:, ::2] = moved / moved.sum(axis=0)
     return messages

@@ -26,13 +26,14 @@ def model(spark):
 
 
 @pytest.mark.parametrize("size", range(1, 9))
-def test_marginals_equal_enumerating_all_taggings(size):
+@pytest.mark.parametrize("block_words", [1, 3, 100])
+def test_marginals_equal_enumerating_all_taggings(size, block_words):
     scores, stays = np.random.default_rng(size).normal(0, 3, (2, size))
     stays[::5] = 0
     tags = np.array(list(product([0, 1], repeat=size)))
     pairs = tags * np.roll(tags, 1, axis=1)
     weights = np.exp(tags @ scores + pairs @ stays)
-    singles, doubles = forward_backward(scores, stays)
+    singles, doubles = forward_backward(scores, stays, block_words)
     assert singles == pytest.approx(weights @ tags / weights.sum())
     assert doubles[1:] == pytest.approx((weights @ pairs / weights.sum())[1:])
 
