@@ -1,6 +1,7 @@
 """Byte-pair merging on contiguous rank arrays, for many words at once."""
 
 import heapq
+from functools import cached_property
 
 import numpy as np
 
@@ -64,6 +65,11 @@ class MergeTable:
             ranks[word, pair] = self.rank(ids[starts[word, pair]], ids[starts[word, pair + 1]])
         return starts, ranks
 
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        """The ranks in the form that is quickest for looking up one pair at a time."""
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+
     def _merge_long_word(self, ids: np.ndarray) -> None:
         """The same merges in the same order, in place, with linked boundaries."""
         size = len(ids)
@@ -80,7 +86,8 @@ class MergeTable:
             ranks[start] = ranks[deleted] = NO_MERGE
             for part in (before[start], start):
                 if part >= 0 and after[part] < size:
-                    ranks[part] = int(self.rank(ids[part], ids[after[part]]))
+                    pair = ids.item(part) << 32 | ids.item(after[part])
+                    ranks[part] = self._rank_of_pair.get(pair, NO_MERGE)
                     heapq.heappush(queue, (ranks[part], part))
 
 
