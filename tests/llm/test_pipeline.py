@@ -28,7 +28,7 @@ def test_every_decision_reaches_the_packed_pieces(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("stage", "n_rows"), zip([stage for _, stage in corpus_pipeline.STAGES], [6, 13, 9, 13])
+    ("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [6, 13, 9, 13]))
 )
 def test_stages_keep_the_columns_of_odd_rows(spark, stage, n_rows):
     docs = corpus(spark, ODD_DOCUMENTS)
