@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tastescope.functions.arrays import collect_in_order
 from tastescope.llm.batches import bounds_of, flat, lists_of
+from tastescope.operators.joins import Lookup
 from tastescope.operators.ranking import top_per_group
 from tastescope.session import shuffle_width
 from tastescope.sources.scratch import materialize
@@ -30,6 +31,9 @@ QUERY_BITS = 4
 BLOCK_COMPONENTS = 2 * 1024 * 1024
 TILE = ("dimension", "index_block", "query_block")
 
+# A vector this many doublings larger than the median one has no say in where the centre lies.
+OUTLIER_DOUBLINGS = 4
+
 
 @dataclass(frozen=True)
 class Space:
@@ -61,14 +65,11 @@ def build_index(vectors: DataFrame, seed: int = 0) -> CodeIndex:
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a component
     that is null or not finite. Of rows that share an id, the lexically smallest vector counts.
+    Huge vectors are indexed like any other; a distance that overflows is infinite.
     """
     usable = materialize(_usable(vectors))
-    components = usable.select("dimension", F.posexplode("embedding").alias("axis", "value"))
-    means = components.groupBy("dimension", "axis").agg(
-        F.count("*").alias("n"), F.avg("value").alias("mean")
-    )
-    centres = means.groupBy("dimension").agg(F.max("n"), collect_in_order("mean", "axis"))
-    spaces = {size: Space(n, np.array(centre), seed) for size, n, centre in centres.collect()}
+    centres = _centres(usable).collect()
+    spaces = {size: Space(n, np.array(centre), seed) for size, n, centre in centres}
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,6 +128,27 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return unique.withColumn("dimension", F.size("embedding"))
 
 
+def _centres(vectors: DataFrame) -> DataFrame:
+    """Each ``dimension``, its number of vectors, and the mean of those that are not outliers.
+
+    From a centre that one huge vector has dragged away, all the others would get the same code.
+    """
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    scale = F.floor(F.log2(largest))
+    usual = vectors.groupBy("dimension").agg(F.median(scale).alias("usual_scale"))
+    components = Lookup(usual, "dimension", reread=True).attach(vectors).select(
+        "dimension",
+        (scale <= F.col("usual_scale") + OUTLIER_DOUBLINGS).alias("is_usual"),
+        "embedding",
+    )
+    means = (
+        components.select("*", F.posexplode("embedding").alias("axis", "value"))
+        .groupBy("dimension", "axis")
+        .agg(F.count("*").alias("n"), F.avg(F.expr("if(is_usual, value, NULL)")).alias("mean"))
+    )
+    return means.groupBy("dimension").agg(F.max("n"), collect_in_order("mean", "axis"))
+
+
 def _block_counts(n_rows: dict[int, int], block_components: int, fewest: int) -> Column:
     """Into how many blocks the rows of a row's dimension go; null for other dimensions."""
     blocks = F.lit(None).cast("int")
@@ -199,6 +221,7 @@ def _search_block(
         # The most promising vectors set a distance that any other must be able to match.
         rows, distances = reranked(others[np.argsort(least_squares[others])[: 4 * k]], query)
         reach = distances.max(initial=0) ** 2 * (1 + 1e-9)
-        rows, distances = reranked(np.union1d(rows, others[least_squares[others] <= reach]), query)
+        ruled_out = least_squares[others] > reach
+        rows, distances = reranked(np.union1d(rows, others[~ruled_out]), query)
         found.append((np.full(len(rows), query_id), ids[rows], distances))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])

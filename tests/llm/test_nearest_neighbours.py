@@ -46,6 +46,16 @@ def test_small_blocks_with_a_crowd_of_copies_far_from_the_origin(spark):
     assert recall(rows.collect(), list(range(900)), matrix, range(0, 900, 4)) >= 0.97
 
 
+@pytest.mark.parametrize("size", [1e30, 1e200])
+def test_a_huge_vector_spoils_neither_the_codes_nor_the_results_of_the_others(spark, size):
+    matrix = np.random.default_rng(0).standard_normal((2_000, 64))
+    table = vectors(spark, [*enumerate(matrix.tolist()), (-1, [size] * 64)])
+    index = nearest_neighbours.build_index(table)
+    rows = nearest_neighbours.search(index, table.where("vec_id % 100 = 0")).collect()
+    assert recall(rows, list(range(2_000)), matrix, range(0, 2_000, 100)) >= 0.97
+    assert index.table.select("code").distinct().count() == 2_001
+
+
 def test_error_bounds_hold_and_rule_most_vectors_out():
     space = nearest_neighbours.Space(5_000, np.zeros(128), seed=1)
     directions, _ = space.directions(np.random.default_rng(0).standard_normal((5_000, 128)))
