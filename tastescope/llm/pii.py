@@ -22,6 +22,7 @@ from tastescope.llm.label_model import SpanClassifier, fit_classifier
 from tastescope.llm.pii_labelers import KINDS, LABELERS, SHAPES, SURFACE, Shape, surface_features
 
 CONTEXT_CHARACTERS = 40
+BLOCK_CHARACTERS = 256
 
 
 def learn(docs: DataFrame) -> SpanClassifier:
@@ -112,26 +113,31 @@ def _spans(text: Column, classifier: SpanClassifier) -> Column:
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """The text with marks for the spans. It is cut as a list, where a cut costs only its length."""
+    """The text with marks for the spans.
+
+    Spark finds a code point by walking from the start of a string, so it cuts from short blocks.
+    """
 
     def rewritten(facts: Column) -> Column:
-        letters, reaches = facts["letters"], facts["reaches"]
+        blocks, reaches = facts["blocks"], facts["reaches"]
 
         def between(start: Column, end: Column) -> Column:
-            return F.concat_ws("", F.slice(letters, start + 1, end - start))
+            first, last = ((place / BLOCK_CHARACTERS).cast("int") for place in (start, end))
+            around = F.concat_ws("", F.slice(blocks, first + 1, last - first + 1))
+            return F.substring(around, start % BLOCK_CHARACTERS + 1, end - start)
 
         def piece(span: Column, index: Column) -> Column:
             covered = F.coalesce(F.get(reaches, index - 1), F.lit(0))
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= covered, F.concat(between(covered, span["start"]), mark))
 
-        rest = between(F.array_max(reaches), F.size(letters))
+        rest = between(F.array_max(reaches), F.length(text))
         return F.concat_ws("", F.transform(facts["spans"], piece), rest)
 
     def in_order(ordered: Column) -> Column:
         reaches = running(ordered["end"], lambda a, b: F.greatest(a, b))
-        letters = F.split(text, "")
-        facts = F.struct(letters.alias("letters"), ordered.alias("spans"), reaches.alias("reaches"))
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARACTERS}}}"), 0)
+        facts = F.struct(blocks.alias("blocks"), ordered.alias("spans"), reaches.alias("reaches"))
         return let(facts, rewritten)
 
     by_start = F.array_sort(spans, lambda a, b: a["start"] - b["start"])

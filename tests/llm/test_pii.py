@@ -78,6 +78,14 @@ def test_redaction_masks_personal_data_and_nothing_else(spark):
     assert unordered(redacted.collect()) == unordered(expected.collect())
 
 
+def test_redaction_keeps_every_other_character_wherever_a_span_lies(spark):
+    filler = "😀é\r\n\u2028\x00 " * pii.BLOCK_CHARACTERS
+    around = [filler[:length] for length in range(2 * pii.BLOCK_CHARACTERS + 2)]
+    docs = corpus(spark, [(len(gap), f"{gap}a@b.c,{gap}10.0.0.1{gap}") for gap in around])
+    rows = pii.redact(docs, pii.learn(docs)).collect()
+    assert [row.text for row in rows] == [f"{gap}[EMAIL],{gap}[IP]{gap}" for gap in around]
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     texts = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "x@" + "b." * 50_000]
     texts.append("é a@b.c" * 20_000)
