@@ -1,6 +1,7 @@
 """Logistic regression on standardized domain counts."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tastescope.models import features
 from tastescope.models.labels import LabelIndex
+from tastescope.models.sharded_regression import fit_sharded
 from tastescope.operators.visits import LABEL, example_counts
 from tastescope.session import shuffle_width
 from tastescope.sources.filesystem import ensure_replaceable
@@ -30,12 +32,20 @@ EXAMPLES_PER_TASK = 40_000
 BLOCK_MEGABYTES = 16
 GRADIENTS_PER_MERGE = 16
 
+# MLlib gathers gradients in every iteration. Once those of all tasks hold more numbers than this,
+# the weights are sharded instead, which takes the same steps to the same model.
+GATHERED_WEIGHTS = 65_536
+
 
 class DomainClassifier:
-    """Vocabulary, weights and labels, kept together as one MLlib ``PipelineModel``."""
+    """Vocabulary, weights and labels, kept together as one MLlib ``PipelineModel``.
+
+    A model that was just fitted also knows its ``objectives``, after each iteration from 0.
+    """
 
-    def __init__(self, pipeline: PipelineModel):
+    def __init__(self, pipeline: PipelineModel, objectives: Sequence[float] = ()):
         self.pipeline = pipeline
+        self.objectives = objectives
         self.vectorizer, self.regression, self.decoder = pipeline.stages
 
     @classmethod
@@ -178,6 +188,12 @@ class TrainingSet:
             maxBlockSizeInMB=BLOCK_MEGABYTES,
         )
         encoder = self.index.encoder(self.label, "label_index")
-        indexed = encoder.transform(self.examples.coalesce(tasks))
+        n_features, frequencies = len(self.vectorizer.vocabulary), self.index.frequencies
+        if len(frequencies) > 1 and n_features * len(frequencies) * tasks > GATHERED_WEIGHTS:
+            indexed = encoder.transform(self.examples)
+            regression, objectives = fit_sharded(estimator, indexed, n_features, frequencies)
+        else:
+            regression = estimator.fit(encoder.transform(self.examples.coalesce(tasks)))
+            objectives = regression.summary.objectiveHistory
         decoder = self.index.decoder("prediction", "predicted")
-        return DomainClassifier(PipelineModel([self.vectorizer, estimator.fit(indexed), decoder]))
+        return DomainClassifier(PipelineModel([self.vectorizer, regression, decoder]), objectives)

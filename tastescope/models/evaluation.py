@@ -77,7 +77,7 @@ def cross_validate(
 def fit_to_convergence(training: TrainingSet) -> tuple[DomainClassifier, DataFrame]:
     """The converged model, and the ``objective`` after each ``iteration`` from 0."""
     model = training.fit(max_iterations=CONVERGED_ITERATIONS)
-    history = list(enumerate(model.regression.summary.objectiveHistory))
+    history = list(enumerate(model.objectives))
     spark = training.examples.sparkSession
     return model, spark.createDataFrame(history, "iteration int, objective double").coalesce(1)
 

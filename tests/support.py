@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -77,6 +78,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the bytes that its tasks ``shuffled``, and those ``gathered`` as results."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().numTotalJobs()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs if job for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.update(shuffled=stage.shuffleWriteBytes(), gathered=stage.resultSize())
+
+
 def write_files(folder: Path, files: dict[str, str]) -> str:
     """Write UTF-8 files into a folder and return its path."""
     for name, content in files.items():
