@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tastescope.models import classifier, sharded_regression
+from tastescope.models import classifier, evaluation, sharded_regression
 from tastescope.models.classifier import DomainClassifier, TrainingSet
 from tests.support import assert_same_rows, table, traffic
 
@@ -47,3 +47,11 @@ def test_a_large_model_is_gathered_once_and_not_in_every_iteration(spark):
     with traffic(spark) as moved:
         training.fit(max_iterations=4)
     assert moved["gathered"] < 2 * 8 * 40 * len(training.vectorizer.vocabulary)
+
+
+def test_cross_validation_gathers_one_model_for_each_fit(spark):
+    counts = random_counts(spark, 120, 40, 4_000, 100)
+    with traffic(spark) as moved:
+        results = evaluation.cross_validate(counts, [0.1], folds=2).collect()
+    assert sum(row.n_test for row in results) == 120
+    assert moved["gathered"] < len(results) * 2 * 8 * 40 * 4_000
