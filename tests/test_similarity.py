@@ -20,7 +20,14 @@ from tastescope.operators.vector_search import SearchSizes
 from tastescope.plans.courses import similar_docs_all, similar_docs_approx
 from tastescope.plans.courses_sql import ALL_NEIGHBOURS
 from tastescope.sources.schemas import COURSES
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, table, write_files
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_folder,
+    table,
+    traffic,
+    write_files,
+)
 
 FRUIT = [
     (1, "en", "red apple"),
@@ -184,3 +191,18 @@ def test_recommendations_carry_the_fields_of_revised_records(spark, fruit_file,
 def test_reversed_rank_band_is_refused(spark, index):
     with pytest.raises(ValueError, match="ranks 5 to 2"):
         nearest_to_seeds(index, corpus.id_table(spark, [1]), 5, 2)
+
+
+def long_documents(spark, ids: range):
+    """Made-up texts of 300 different words, and the bytes of their buckets and weights."""
+    rng, words = random.Random(ids.start), [f"w{number}" for number in range(5_000)]
+    courses = [(id_, "en", " ".join(rng.sample(words, 300))) for id_ in ids]
+    return corpus.word_documents(table(spark, courses, COURSES)), len(ids) * 300 * 12
+
+
+def test_exact_search_does_not_shuffle_a_vector_for_each_of_its_buckets(spark):
+    documents, size = long_documents(spark, range(200))
+    indexed = TfIdfIndex.build(documents)
+    with traffic(spark) as moved:
+        assert len(exact_neighbours(indexed).collect()) == 2_000
+    assert moved["shuffled"] < 10 * size
