@@ -206,3 +206,12 @@ def test_exact_search_does_not_shuffle_a_vector_for_each_of_its_buckets(spark):
     with traffic(spark) as moved:
         assert len(exact_neighbours(indexed).collect()) == 2_000
     assert moved["shuffled"] < 10 * size
+
+
+def test_newcomers_do_not_shuffle_the_catalogue_for_each_bucket(spark):
+    documents, size = long_documents(spark, range(200))
+    newcomers, more = long_documents(spark, range(200, 250))
+    indexed = TfIdfIndex.build(documents)
+    with traffic(spark) as moved:
+        assert len(neighbours_of_newcomers(indexed, newcomers).collect()) == 500
+    assert moved["shuffled"] < 10 * (size + more)
