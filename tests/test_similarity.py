@@ -215,3 +215,12 @@ def test_newcomers_do_not_shuffle_the_catalogue_for_each_bucket(spark):
     with traffic(spark) as moved:
         assert len(neighbours_of_newcomers(indexed, newcomers).collect()) == 500
     assert moved["shuffled"] < 10 * (size + more)
+
+
+def test_probing_shuffles_counts_instead_of_weights(spark):
+    documents, size = long_documents(spark, range(400))
+    indexed, sizes = TfIdfIndex.build(documents), SearchSizes(probes=16)
+    with traffic(spark) as moved:
+        assert len(approximate_neighbours(indexed, 10, 1.0, sizes).collect()) == 4_000
+    passes = 2
+    assert moved["shuffled"] < passes * sizes.probes * size / 3
