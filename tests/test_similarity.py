@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -21,9 +22,11 @@ from tastescope.plans.courses import similar_docs_all, similar_docs_approx
 from tastescope.plans.courses_sql import ALL_NEIGHBOURS
 from tastescope.sources.schemas import COURSES
 from tests.support import (
+    NO_BROADCAST,
     assert_matches_sql,
     assert_same_rows,
     data_folder,
+    settings,
     table,
     traffic,
     write_files,
@@ -217,6 +220,25 @@ def test_newcomers_do_not_shuffle_the_catalogue_for_each_bucket(spark):
     assert moved["shuffled"] < 10 * (size + more)
 
 
+def test_newcomers_shuffle_the_stored_weights_only_once(spark, tmp_path):
+    documents, size = long_documents(spark, range(600))
+    newcomers, more = long_documents(spark, range(600, 620))
+    stored = TfIdfIndex.build(documents).save(str(tmp_path))
+    with traffic(spark) as moved:
+        assert len(neighbours_of_newcomers(stored, newcomers).collect()) == 200
+    assert moved["shuffled"] < 1.5 * (size + more)
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_weights_may_be_scattered_over_tasks_and_batches(spark, index, every_pair, joins):
+    is_moved = (index.weights.id % 2 == 0) & (index.weights.term % 3 == 0)
+    moved = index.weights.where(is_moved).repartition(3, "term").sortWithinPartitions("term")
+    scattered = replace(index, weights=index.weights.where(~is_moved).union(moved))
+    expected = [pair for pair in every_pair if pair[4] <= 10]
+    with settings(spark, joins | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(exact_neighbours(scattered), expected)
+
+
 def test_probing_shuffles_counts_instead_of_weights(spark):
     documents, size = long_documents(spark, range(400))
     indexed, sizes = TfIdfIndex.build(documents), SearchSizes(probes=16)
