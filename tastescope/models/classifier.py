@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tastescope.models import features
 from tastescope.models.labels import LabelIndex
-from tastescope.models.sharded_regression import fit_sharded
+from tastescope.models.sharded_regression import count_correct_sharded, fit_sharded
 from tastescope.operators.visits import LABEL, example_counts
 from tastescope.session import shuffle_width
 from tastescope.sources.filesystem import ensure_replaceable
@@ -177,23 +177,59 @@ class TrainingSet:
         """Fit weights with an L2 ``penalty`` and unpenalized intercepts."""
         if not self.size:
             raise ValueError("there are no labelled examples to train on")
-        spark = self.examples.sparkSession
-        tasks = min(math.ceil(self.size / EXAMPLES_PER_TASK), shuffle_width(spark))
-        estimator = LogisticRegression(
+        n_features = len(self.vectorizer.vocabulary)
+        vectors = LabelledVectors(self.examples, n_features, self.label, self.index)
+        regression, objectives = vectors.fit(penalty, max_iterations, family)
+        decoder = self.index.decoder("prediction", "predicted")
+        return DomainClassifier(PipelineModel([self.vectorizer, regression, decoder]), objectives)
+
+
+class LabelledVectors:
+    """Stored examples as the regression sees them, which is without the names of their domains."""
+
+    def __init__(self, examples: DataFrame, n_features: int, label: str, index: LabelIndex):
+        self.examples, self.n_features, self.frequencies = examples, n_features, index.frequencies
+        self.encoder = index.encoder(label, "label_index")
+        needed = math.ceil(sum(self.frequencies) / EXAMPLES_PER_TASK)
+        self.tasks, n_labels = min(needed, shuffle_width(examples.sparkSession)), len(index.labels)
+        self.is_sharded = n_labels > 1 and n_features * n_labels * self.tasks > GATHERED_WEIGHTS
+
+    def fit(
+        self, penalty: float, max_iterations: int = MAX_ITERATIONS, family: str = "multinomial"
+    ) -> tuple[LogisticRegressionModel, list[float]]:
+        """The fitted regression, and its objective after each iteration from 0."""
+        estimator = self._estimator(penalty, max_iterations, family)
+        if self.is_sharded:
+            indexed = self.encoder.transform(self.examples)
+            return fit_sharded(estimator, indexed, self.n_features, self.frequencies)
+        regression = estimator.fit(self.encoder.transform(self.examples.coalesce(self.tasks)))
+        return regression, regression.summary.objectiveHistory
+
+    def count_correct(self, tests: DataFrame, penalties: Sequence[float]) -> list[int]:
+        """For each penalty, how many of one or more ``tests`` its model labels rightly."""
+        # A label that training never saw gets a number that is never predicted.
+        tests = self.encoder.transform(tests, {self.encoder.handleInvalid: "keep"})
+        if self.is_sharded:
+            estimators = list(map(self._estimator, penalties))
+            indexed = self.encoder.transform(self.examples)
+            return count_correct_sharded(
+                estimators, indexed, tests, self.n_features, self.frequencies
+            )
+        hits = [f"is_right_{position}" for position in range(len(penalties))]
+        is_right = F.col("prediction") == F.col("label_index")
+        for hit, penalty in zip(hits, penalties):
+            regression, _ = self.fit(penalty)
+            tests = regression.transform(tests).select(*tests.columns, is_right.alias(hit))
+        return list(tests.agg(*map(F.count_if, hits)).first())
+
+    def _estimator(
+        self, penalty: float, max_iterations: int = MAX_ITERATIONS, family: str = "multinomial"
+    ) -> LogisticRegression:
+        return LogisticRegression(
             family=family,
             regParam=penalty,
             maxIter=max_iterations,
             labelCol="label_index",
-            aggregationDepth=max(2, math.ceil(math.log(tasks, GRADIENTS_PER_MERGE))),
+            aggregationDepth=max(2, math.ceil(math.log(self.tasks, GRADIENTS_PER_MERGE))),
             maxBlockSizeInMB=BLOCK_MEGABYTES,
         )
-        encoder = self.index.encoder(self.label, "label_index")
-        n_features, frequencies = len(self.vectorizer.vocabulary), self.index.frequencies
-        if len(frequencies) > 1 and n_features * len(frequencies) * tasks > GATHERED_WEIGHTS:
-            indexed = encoder.transform(self.examples)
-            regression, objectives = fit_sharded(estimator, indexed, n_features, frequencies)
-        else:
-            regression = estimator.fit(encoder.transform(self.examples.coalesce(tasks)))
-            objectives = regression.summary.objectiveHistory
-        decoder = self.index.decoder("prediction", "predicted")
-        return DomainClassifier(PipelineModel([self.vectorizer, regression, decoder]), objectives)

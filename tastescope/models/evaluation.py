@@ -4,12 +4,19 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from tastescope.models.classifier import MAX_ITERATIONS, DomainClassifier, TrainingSet
-from tastescope.models.features import PLACEHOLDER_DOMAIN, vectorize_counts
+from tastescope.models import features
+from tastescope.models.classifier import (
+    MAX_ITERATIONS,
+    DomainClassifier,
+    LabelledVectors,
+    TrainingSet,
+)
+from tastescope.models.labels import LabelIndex
 from tastescope.operators.visits import LABEL
 from tastescope.sources.scratch import materialize
 
@@ -85,7 +92,7 @@ def fit_to_convergence(training: TrainingSet) -> tuple[DomainClassifier, DataFra
 def convergence_summary(training: TrainingSet, history: DataFrame) -> DataFrame:
     """One row that sets the final objective beside the one at the standard iteration limit."""
     early = F.when(F.col("iteration") <= MAX_ITERATIONS, F.col("objective"))
-    domains = set(training.vectorizer.vocabulary) - {PLACEHOLDER_DOMAIN}
+    domains = set(training.vectorizer.vocabulary) - {features.PLACEHOLDER_DOMAIN}
     return history.select(
         F.lit(training.size).cast("bigint").alias("n_examples"),
         F.lit(len(training.index.labels)).alias("n_labels"),
@@ -97,23 +104,18 @@ def convergence_summary(training: TrainingSet, history: DataFrame) -> DataFrame:
 
 
 def _test_penalties(counts: DataFrame, is_test: Column, penalties: Sequence[float]) -> DataFrame:
-    """Vectorize one split once, and score the models of all penalties in one pass over it."""
-    training = TrainingSet.of_counts(counts.where(~is_test))
-    tests = vectorize_counts(counts.where(is_test), training.vectorizer)
-    results = []
-    for position, penalty in enumerate(penalties):
-        is_right = f"is_right_{position}"
-        if training.size:
-            predicted = training.fit(penalty).predict(tests)
-            hit = F.col("predicted") == F.col(LABEL)
-            tests = predicted.select(*tests.columns, hit.alias(is_right))
-        else:
-            tests = tests.withColumn(is_right, F.lit(False))
-        results.append(
-            F.struct(
-                F.lit(penalty).alias("penalty"),
-                F.count("*").alias("n_test"),
-                F.count_if(is_right).alias("n_correct"),
-            )
-        )
-    return tests.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    """Vectorize one split once, and test the models of all penalties on it.
+
+    Those models are not kept, so their vocabulary and any sharded weights stay on the executors.
+    """
+    vocabulary = features.most_visited(features.domain_totals(counts.where(~is_test)))
+    n_features = max(vocabulary.count(), 1)
+    vectors = features.vectorize_by_table(counts, vocabulary, n_features)
+    examples, tests = vectors.where(~is_test), vectors.where(is_test)
+    index, n_test = LabelIndex.fit(examples, LABEL), tests.count()
+    n_correct = [0] * len(penalties)
+    if index.labels and n_test:
+        training = LabelledVectors(examples, n_features, LABEL, index)
+        n_correct = training.count_correct(tests, penalties)
+    scores = {"penalty": penalties, "n_test": [n_test] * len(penalties), "n_correct": n_correct}
+    return counts.sparkSession.createDataFrame(pa.table(scores)).coalesce(1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tastescope.functions.times import utc_day
+from tastescope.operators.joins import Lookup
 from tastescope.operators.ranking import numbered
 from tastescope.operators.visits import accepted_domains
 from tastescope.sources.scratch import materialize
@@ -66,24 +67,30 @@ def vocabulary_table(spark: SparkSession, domains: list[str]) -> DataFrame:
 
 
 def vectorize_counts(counts: DataFrame, vectorizer: CountVectorizerModel) -> DataFrame:
-    """Stored ``(*keys, n_visits, n_domains, features)``; unknown domains count only in the totals.
-
-    Spark SQL cannot build a sparse vector, but it reads one from a stored struct of its parts.
-    """
-    keys = counts.drop("domain", "n").columns
+    """Stored ``(*keys, n_visits, n_domains, features)``; unknown domains count only in totals."""
     domains = list(vectorizer.vocabulary)
     vocabulary = vocabulary_table(counts.sparkSession, domains)
+    return _count_vectors(counts.join(F.broadcast(vocabulary), "domain", "left"), len(domains))
+
+
+def vectorize_by_table(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
+    """``vectorize_counts`` for stored counts and a ``most_visited`` table, never gathering it."""
+    known = Lookup(
+        vocabulary.select("domain", "feature_index"), "domain", reread=True, broadcast=False
+    )
+    return _count_vectors(known.attach(counts, "left"), size)
+
+
+def _count_vectors(indexed: DataFrame, size: int) -> DataFrame:
+    """Spark SQL cannot build a sparse vector, but reads one from a stored struct of its parts."""
+    keys = indexed.drop("domain", "n", "feature_index").columns
     entry = F.when(F.col("feature_index").isNotNull(), F.struct("feature_index", "n"))
-    gathered = (
-        counts.join(F.broadcast(vocabulary), "domain", "left")
-        .groupBy(*keys)
-        .agg(
-            F.sum("n").alias("n_visits"),
-            F.count("domain").alias("n_domains"),
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-        )
+    gathered = indexed.groupBy(*keys).agg(
+        F.sum("n").alias("n_visits"),
+        F.count("domain").alias("n_domains"),
+        F.sort_array(F.collect_list(entry)).alias("entries"),
     )
-    parts = F.struct(F.lit(SPARSE), F.lit(len(domains)), "entries.feature_index", "entries.n")
+    parts = F.struct(F.lit(SPARSE), F.lit(size), "entries.feature_index", "entries.n")
     rows = gathered.withColumn("features", parts.cast(STORED_VECTOR)).drop("entries")
     schema = StructType([*rows.drop("features").schema, StructField("features", VectorUDT())])
     return materialize(rows, schema)

@@ -67,21 +67,27 @@ def send_weights(number: int, shard: Record, combination: np.ndarray) -> Iterato
         yield block, (number, (weights[:, places], offset))
 
 
+def send_fitted(number: int, shard: Record, moments: Iterable[tuple]) -> Iterator[tuple]:
+    """Give the final weights of their features to the held-out blocks that sent ``moments``."""
+    weights, offset = unscaled(shard)
+    for block, (places, _) in moments:
+        yield block, (number, (weights[:, places], offset))
+
+
+def count_correct(block: Record, received: Iterable[tuple]) -> int:
+    """How many of the block's examples have their own label as the likeliest."""
+    margins, _ = _margins(block, received)
+    return int((margins.argmax(axis=0) == block.labels).sum())
+
+
 def send_gradients(number: int, block: Record, received: Iterable[tuple]) -> Iterator[tuple]:
     """Give each shard its part of the block's gradient, with the summed errors and loss."""
-    parts, offsets = zip(*(message for _, message in sorted(received)))
-    weights = np.empty((len(offsets[0]), len(block.places)))
-    weights[:, np.concatenate(block.routes)] = np.hstack(parts)
+    margins, n_weighted = _margins(block, received)
     rows, columns = block.rows.astype(np.intp), block.columns.astype(np.intp)
-    margins = np.array([np.bincount(rows, own[columns] * block.values) for own in weights])
-    margins -= sum(offsets)[:, None]
-    # A binomial model has weights for its second class only.
-    if len(weights) == 1:
-        margins = np.vstack([np.zeros_like(margins), margins])
     margins -= margins.max(axis=0)
     margins -= np.log(np.exp(margins).sum(axis=0))
     truth = block.labels == np.arange(len(margins))[:, None]
-    errors, loss = (np.exp(margins) - truth)[-len(weights) :], -margins[truth].sum()
+    errors, loss = (np.exp(margins) - truth)[-n_weighted:], -margins[truth].sum()
     gradient = np.array([np.bincount(columns, own[rows] * block.values) for own in errors])
     totals = errors.sum(axis=1)
     for shard, route in enumerate(block.routes):
@@ -110,5 +116,19 @@ def advance(
     return Record(**vars(shard) | changes)
 
 
+def _margins(block: Record, received: Iterable[tuple]) -> tuple[np.ndarray, int]:
+    """Each class's margin for each example, and how many classes have weights."""
+    parts, offsets = zip(*(message for _, message in sorted(received)))
+    weights = np.empty((len(offsets[0]), len(block.places)))
+    weights[:, np.concatenate(block.routes)] = np.hstack(parts)
+    rows, columns = block.rows.astype(np.intp), block.columns.astype(np.intp)
+    margins = np.array([np.bincount(rows, own[columns] * block.values) for own in weights])
+    margins -= sum(offsets)[:, None]
+    # A binomial model has weights for its second class only.
+    if len(weights) == 1:
+        margins = np.vstack([np.zeros_like(margins), margins])
+    return margins, len(weights)
+
+
 def _step(shard: Record, combination: np.ndarray) -> np.ndarray:
     return np.einsum("a,aij->ij", combination, shard.basis)

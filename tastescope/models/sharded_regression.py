@@ -2,17 +2,19 @@
 
 MLlib sends gradients as large as the model to the driver in every iteration. Here blocks of
 examples and shards of weights are joined by shuffles, over the features that they have in common.
-An iteration returns a few hundred dot products per shard, and the weights are gathered once.
+An iteration returns a few hundred dot products per shard. The weights are gathered once for a model
+that is kept, and not at all for one that is only tested.
 """
 
 import math
+from collections.abc import Sequence
 from types import SimpleNamespace
 
 import numpy as np
 from pyspark import RDD, cloudpickle
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.linalg import DenseMatrix, DenseVector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -40,23 +42,15 @@ def fit_sharded(
     The ``features`` of the examples are sparse, and ``frequencies`` counts two or more labels.
     """
     is_multinomial = estimator.getFamily() != "binomial"
-    odds = np.log1p(frequencies)
-    intercepts = odds - odds.mean() if is_multinomial else np.diff(np.log(frequencies))
-    problem = SimpleNamespace(
-        size=sum(frequencies),
-        n_features=n_features,
-        n_shards=math.ceil(n_features * len(intercepts) / WEIGHTS_PER_SHARD),
-        intercepts=intercepts,
-        penalty=estimator.getRegParam(),
-        memory=lbfgs.MEMORY,
-    )
-    objective = _Objective(examples, estimator.getLabelCol(), problem)
+    problem = _problem(estimator, n_features, frequencies)
+    blocks = _blocks(examples, problem.size, estimator.getLabelCol(), problem)
+    objective = _Objective(examples.sparkSession, blocks, problem)
     point, objectives = lbfgs.minimize(objective.start(), objective.move, estimator.getMaxIter())
-    weights, offsets = np.empty((len(intercepts), n_features + 1)), 0.0
+    weights, offsets = np.empty((len(problem.intercepts), n_features + 1)), 0.0
     for number, (part, offset) in point.shards.mapValues(kernel.unscaled).collect():
         weights[:, number :: problem.n_shards], offsets = part, offsets + offset
     point.shards.unpersist()
-    objective.blocks.unpersist()
+    blocks.unpersist()
 
     priors = weights[:, -1] - offsets
     fitted = LogisticRegressionModel._new_java_obj(
@@ -70,21 +64,69 @@ def fit_sharded(
     return estimator._copyValues(LogisticRegressionModel(fitted)), objectives
 
 
+def count_correct_sharded(
+    estimators: Sequence[LogisticRegression],
+    examples: DataFrame,
+    tests: DataFrame,
+    n_features: int,
+    frequencies: list[int],
+) -> list[int]:
+    """How many of one or more ``tests`` the model of ``fit_sharded`` gets right, per estimator.
+
+    The estimators agree in family and label column, so all fits share their blocks.
+    """
+    label = estimators[0].getLabelCol()
+    problems = [_problem(estimator, n_features, frequencies) for estimator in estimators]
+    blocks = _blocks(examples, sum(frequencies), label, problems[0])
+    held_out = _blocks(tests, tests.count(), label, problems[0])
+    moments = held_out.flatMap(lambda block: kernel.send_moments(*block))
+    n_correct = []
+    for estimator, problem in zip(estimators, problems):
+        objective = _Objective(examples.sparkSession, blocks, problem)
+        point, _ = lbfgs.minimize(objective.start(), objective.move, estimator.getMaxIter())
+        weights = _delivered(moments, point.shards).flatMap(lambda own: kernel.send_fitted(*own))
+        hits = _delivered(weights, held_out).map(lambda own: kernel.count_correct(*own[1:]))
+        n_correct.append(hits.sum())
+        point.shards.unpersist()
+    blocks.unpersist()
+    held_out.unpersist()
+    return n_correct
+
+
+def _problem(
+    estimator: LogisticRegression, n_features: int, frequencies: list[int]
+) -> SimpleNamespace:
+    odds = np.log1p(frequencies)
+    is_multinomial = estimator.getFamily() != "binomial"
+    intercepts = odds - odds.mean() if is_multinomial else np.diff(np.log(frequencies))
+    return SimpleNamespace(
+        size=sum(frequencies),
+        n_features=n_features,
+        n_shards=math.ceil(n_features * len(intercepts) / WEIGHTS_PER_SHARD),
+        intercepts=intercepts,
+        penalty=estimator.getRegParam(),
+        memory=lbfgs.MEMORY,
+    )
+
+
+def _blocks(examples: DataFrame, size: int, label: str, problem: SimpleNamespace) -> RDD:
+    n_blocks = math.ceil(size / EXAMPLES_PER_BLOCK)
+    block = F.pmod(F.xxhash64(*examples.drop("features").columns), F.lit(n_blocks))
+    vector = F.unwrap_udt("features")
+    return (
+        examples.select(block, label, vector["indices"], vector["values"])
+        .rdd.map(lambda row: (row[0], row[1:]))
+        .groupByKey(n_blocks)
+        .mapValues(lambda rows: kernel.make_block(rows, problem.n_features, problem.n_shards))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+
+
 class _Objective:
     """The penalized mean loss. Each block and shard stays in the partition of its number."""
 
-    def __init__(self, examples: DataFrame, label: str, problem: SimpleNamespace):
-        self.spark, self.problem = examples.sparkSession, problem
-        n_blocks = math.ceil(problem.size / EXAMPLES_PER_BLOCK)
-        block = F.pmod(F.xxhash64(*examples.drop("features").columns), F.lit(n_blocks))
-        vector = F.unwrap_udt("features")
-        self.blocks = (
-            examples.select(block, label, vector["indices"], vector["values"])
-            .rdd.map(lambda row: (row[0], row[1:]))
-            .groupByKey(n_blocks)
-            .mapValues(lambda rows: kernel.make_block(rows, problem.n_features, problem.n_shards))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+    def __init__(self, spark: SparkSession, blocks: RDD, problem: SimpleNamespace):
+        self.spark, self.blocks, self.problem = spark, blocks, problem
 
     def start(self) -> lbfgs.Point:
         """The point at which only the intercepts count."""

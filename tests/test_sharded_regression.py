@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastescope.models import classifier, evaluation, sharded_regression
 from tastescope.models.classifier import DomainClassifier, TrainingSet
+from tastescope.sources.scratch import materialize
 from tests.support import assert_same_rows, table, traffic
 
 COUNTS = "uid string, gender_age string, domain string, n long"
@@ -55,3 +57,32 @@ def test_cross_validation_gathers_one_model_for_each_fit(spark):
         results = evaluation.cross_validate(counts, [0.1], folds=2).collect()
     assert sum(row.n_test for row in results) == 120
     assert moved["gathered"] < len(results) * 2 * 8 * 40 * 4_000
+
+
+def test_cross_validation_gathers_neither_weights_nor_vocabulary(spark):
+    counts = random_counts(spark, 120, 40, 40_000, 600)
+    counts = materialize(counts.withColumn("domain", F.sha2("domain", 512)))
+    with traffic(spark) as moved:
+        results = evaluation.cross_validate(counts, [0.1], folds=2).collect()
+    assert sum(row.n_test for row in results) == 120
+    # Each fold knows over 20,000 domains, which take 128 bytes each and more for their weights.
+    assert moved["gathered"] < 20_000 * 128
+
+
+def test_sharded_cross_validation_counts_what_the_gathered_models_predict(spark, monkeypatch):
+    loner = table(spark, [("1000", "unseen in the other fold", None, 0)], COUNTS)
+    counts, penalties = random_counts(spark, 300, 4, 60, 5).union(loner), [0.001, 2.0]
+    expected = []
+    for fold in range(2):
+        is_test = F.col("uid").cast("int") % 2 == fold
+        training = TrainingSet.of_counts(counts.where(~is_test))
+        for penalty in penalties:
+            rows = training.fit(penalty).predict_counts(counts.where(is_test)).collect()
+            n_correct = sum(row.predicted == row.gender_age for row in rows)
+            expected.append((penalty, fold, len(rows), n_correct))
+    assert_same_rows(evaluation.cross_validate(counts, penalties, 2).drop("chosen"), expected)
+
+    monkeypatch.setattr(classifier, "GATHERED_WEIGHTS", 0)
+    monkeypatch.setattr(sharded_regression, "WEIGHTS_PER_SHARD", 160)
+    monkeypatch.setattr(sharded_regression, "EXAMPLES_PER_BLOCK", 100)
+    assert_same_rows(evaluation.cross_validate(counts, penalties, 2).drop("chosen"), expected)
