Count related domains in the task of the rarer domain

Symptom: related_domains wrote 182 MB of shuffle and read 184 MB for a 28 MB log.
Evidence: The self-join moved the visits twice (24 MB), 6.1 million partial pair counts moved as rows (88 MB), and ranking moved 40 MB more because each domain's pairs lay in every task.
Fix: Visits move once by user, and each sends a list of its more visited partners to its domain's task, where pairs are counted and trimmed. Pairs of two hot domains are still counted before they move, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 674 -> 666 s, shuffle 2.07 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.41 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 136 MB; at 6 GB of input CPU 2374 -> 1852 s, shuffle 11.26 -> 6.81 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.72 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 336 -> 386 MB; with hot keys, at 1 GB of input CPU 664 -> 658 s, shuffle 2.07 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.41 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 136 MB.

@@ -16,15 +16,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastescope.operators.joins import Lookup
-from tastescope.operators.pairing import ITEMS_PER_SLICE, both_directions, pairs_within, wide_users
+from tastescope.operators.pairing import (
+    ITEMS_PER_SLICE,
+    both_directions,
+    count_pairs,
+    pairs_within,
+    wide_users,
+)
 from tastescope.operators.ranking import top_overall, top_per_group
 from tastescope.operators.vector_search import exact_matches
+from tastescope.session import shuffle_width
 from tastescope.sources.scratch import materialize
 
 # A visit costs a person about their number of domains, and a robot about this many times the number
 # of robots. The widest users are robots for as long as that is cheaper.
 ROBOT_COST = 4
 
+# A domain with more than one in this many of all visits is hot, so no log has more hot domains.
+HOT_DOMAINS = 1_000
+
 # Cosines of visitor sets are compared to all the digits that a double has.
 EXACT_PLACES = 15
 
@@ -44,8 +54,9 @@ def related_domains(
     domains = Lookup(_describe_domains(marked, n_robots), "domain")
 
     people = domains.attach(marked.where(F.col("robot").isNull()))
-    pairs = pairs_within(people.select("id", "code", "visitors", "mask"), wide, "code")
-    candidates = _sharing_people(pairs, n_robots)
+    # A pair is listed under its rarer domain, so a hot domain lists only other hot ones.
+    pairs = pairs_within(people.select("id", "code", "visitors", "mask"), wide, "code", "visitors")
+    candidates = _sharing_people(pairs, n_robots, _is_hot(domains.table))
     if n_robots:
         # A pair found both ways has its full count from the first and its robots from the second.
         candidates = (
@@ -89,12 +100,22 @@ def _describe_domains(marked: DataFrame, n_robots: int) -> DataFrame:
     return coded.withColumn("mask", mask)
 
 
-def _sharing_people(pairs: DataFrame, n_robots: int) -> DataFrame:
+def _is_hot(domains: DataFrame) -> Column:
+    """Whether a domain is hot; with very many tasks, one task's share of all visits is enough."""
+    n_visits = domains.agg(F.sum("visitors")).first()[0] or 0
+    return F.col("visitors") > n_visits // max(shuffle_width(domains.sparkSession), HOT_DOMAINS)
+
+
+def _sharing_people(pairs: DataFrame, n_robots: int, is_hot: Column) -> DataFrame:
     """Common visitors, robots included, of the domains that share a person; in both directions."""
-    common = F.zip_with("mask", "other_mask", lambda own, other: F.bit_count(own.bitwiseAND(other)))
-    robots = F.aggregate(common, F.lit(0), lambda total, n: total + n) if n_robots else F.lit(0)
+
+    def robots(mask: Column) -> Column:
+        common = F.zip_with("mask", mask, lambda own, other: F.bit_count(own.bitwiseAND(other)))
+        return F.aggregate(common, F.lit(0), lambda total, n: total + n) if n_robots else F.lit(0)
+
+    slim = pairs.withColumn("robots", F.transform("other_mask", robots)).drop("mask", "other_mask")
+    counts = count_pairs(slim, "code", ["other_code", "other_visitors", "robots"], is_hot)
     pair = ("code", "visitors", "other_code", "other_visitors")
-    counts = pairs.groupBy(*pair, robots.alias("robots")).count()
     shared = counts.select(*pair, (F.col("count") + F.col("robots")).alias("n_shared"))
     return both_directions(shared, "code", "visitors").drop("visitors")
 

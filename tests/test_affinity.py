@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastescope.jobs import weblog as jobs
-from tastescope.operators import affinity, traffic
+from tastescope.operators import affinity, pairing, traffic
 from tastescope.operators.audience import Audience
 from tastescope.operators.covisits import related_domains
 from tastescope.operators.expansion import expand_audience
@@ -19,6 +19,7 @@ from tastescope.plans import weblog_sql
 from tastescope.sources.files import read_histories
 from tastescope.sources.schemas import AUDIENCE
 from tastescope.sources.tables import read_table
+from tests import support
 from tests.support import assert_matches_sql, assert_same_rows, sorted_rows, table, write_files
 
 HITS = "id bigint, domain string"
@@ -52,6 +53,14 @@ def skewed_hits() -> list[tuple[int, str]]:
     return [*hits, (999, "alone.example")]
 
 
+def long_tailed_hits(n_users: int, n_domains: int, per_user: int) -> list[tuple[int, str]]:
+    """Hits on a few hot domains and many rare ones."""
+    rng = random.Random(4)
+    weights = [1 / (number + 1) for number in range(n_domains)]
+    drawn = rng.choices(range(n_domains), weights, k=n_users * per_user)
+    return [(1_000 + hit // per_user, f"d{number}.example") for hit, number in enumerate(drawn)]
+
+
 @pytest.fixture
 def log(tmp_path):
     return write_files(tmp_path / "log", {"a.log": log_text(VISITORS) + "# remark\n\n"})
@@ -134,6 +143,39 @@ def test_related_domains_with_more_robots_than_one_mask_word_holds(spark):
     assert_related_like_brute_force(spark, hits + skewed_hits(), 16)
 
 
+@pytest.mark.parametrize(
+    ("domains_per_slice", "values"),
+    [(1_000, {}), (8, {}), (8, support.NO_BROADCAST)],
+    ids=["whole users", "slices and robots", "no broadcast"],
+)
+def test_related_domains_among_hot_and_rare_ones(spark, domains_per_slice, values):
+    hits = long_tailed_hits(500, 600, 20) + skewed_hits()
+    with support.settings(spark, values):
+        assert_related_like_brute_force(spark, hits, domains_per_slice)
+
+
+@pytest.mark.parametrize("n_others", [0, 10_000], ids=["hot", "rare"])
+def test_related_domains_of_null_and_repeated_rows(spark, n_others):
+    odd = [(1, "a"), (1, "a"), (1, ""), (1, None), (2, ""), (None, "a"), (None, "c"), (None, None)]
+    others = [(10 + user, "alone") for user in range(n_others)]
+    related = related_domains(table(spark, odd + others, HITS))
+    assert_same_rows(related, [("", 1, "a", 2, 4 / 6), ("a", 1, "", 2, 4 / 6)])
+
+
+def test_related_domains_of_no_rows(spark):
+    assert_same_rows(related_domains(table(spark, [], HITS)), [])
+
+
+def test_related_domains_shuffle_a_few_bytes_per_pair(spark, monkeypatch):
+    # How well a shuffle compresses depends on its width, which otherwise follows the machine.
+    monkeypatch.setattr(pairing, "shuffle_width", lambda spark: 8)
+    visits = sorted(set(long_tailed_hits(1_000, 5_000, 80)))
+    n_pairs = sum(n * (n - 1) // 2 for n in Counter(user for user, _ in visits).values())
+    with support.traffic(spark) as moved:
+        related_domains(table(spark, visits, HITS), k=3).collect()
+    assert moved["shuffled"] < 7 * n_pairs
+
+
 def test_expansion_with_sliced_users_and_domains(spark):
     hits, listed = skewed_hits(), range(100, 130)
     scores = {user: float(user in listed) for user, _ in hits}
