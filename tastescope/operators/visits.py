Build domain bags with one shuffle of domain lists

Symptom: user_domain_bags wrote and read 46 MB of shuffle for 19 MB of histories.
Evidence: 589,034 counts moved by person and domain, each with its uid and label (25 MB), and then moved again to be gathered by person (22 MB).
Fix: Each row's domains move once, as a list, to the partition of their person and label, where they are counted and gathered. Other users of the domain counts keep their plan.
Effect: at 1 GB of input CPU 212 -> 245 s, shuffle 0.57 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 84 -> 68 MB; at 6 GB of input CPU 493 -> 425 s, shuffle 3.65 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 268 -> 103 MB; with hot keys, at 1 GB of input CPU 207 -> 244 s, shuffle 0.57 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 84 -> 68 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tastescope.functions.planning import evaluated_once
 from tastescope.functions.urls import domain_rule, heuristic_domain, standard_host, strict_domain
 from tastescope.operators.joins import Lookup
+from tastescope.session import shuffle_width
 
 # A training example is a person under one label.
 LABEL = "gender_age"
@@ -59,20 +60,32 @@ def labelled(histories: DataFrame) -> DataFrame:
     return histories.where(F.col("uid").isNotNull() & F.col(LABEL).isNotNull())
 
 
-def count_domains(histories: DataFrame, *keys: str, rule: str = "strict") -> DataFrame:
+def count_domains(
+    histories: DataFrame, *keys: str, rule: str = "strict", partitions: int | None = None
+) -> DataFrame:
     """``(*keys, domain, n)``: visits per key and domain.
 
     Every key stays: one without an accepted visit has a row with a null domain and ``n`` of 0.
+
+    Given a number of ``partitions``, each row's domains move as one list to the partition of their
+    key and are counted there. Grouping the counts by key then needs no second shuffle.
     """
-    urls = histories.select(*keys, F.posexplode_outer("visits.url").alias("pos", "url"))
-    domain = F.when(F.col("pos").isNotNull(), domain_rule(rule)(F.col("url")))
-    domains = urls.select(*keys, domain.alias("domain"))
+    if partitions is None:
+        urls = histories.select(*keys, F.posexplode_outer("visits.url").alias("pos", "url"))
+        domain = F.when(F.col("pos").isNotNull(), domain_rule(rule)(F.col("url")))
+        domains = urls.select(*keys, domain.alias("domain"))
+    else:
+        listed = F.transform(visit_urls(), domain_rule(rule)).alias("domains")
+        lists = histories.select(*keys, listed).repartition(partitions, *keys)
+        domains = lists.select(*keys, F.explode_outer("domains").alias("domain"))
     return domains.groupBy(*keys, "domain").agg(F.count("domain").alias("n"))
 
 
-def example_counts(histories: DataFrame, rule: str = "strict") -> DataFrame:
+def example_counts(
+    histories: DataFrame, rule: str = "strict", partitions: int | None = None
+) -> DataFrame:
     """``count_domains`` for every training example."""
-    return count_domains(labelled(histories), *EXAMPLE, rule=rule)
+    return count_domains(labelled(histories), *EXAMPLE, rule=rule, partitions=partitions)
 
 
 def unlabelled_counts(histories: DataFrame, rule: str = "strict") -> DataFrame:
@@ -86,12 +99,14 @@ def unlabelled_counts(histories: DataFrame, rule: str = "strict") -> DataFrame:
 def domain_bags(histories: DataFrame, rule: str = "strict") -> DataFrame:
     """Each training example's ``domains``: a sorted list with one entry per accepted visit.
 
-    Repeats travel as counts and are only spelled out in the finished row.
+    Repeats are held as counts and are only spelled out in the finished row.
     """
+    # A task holds partial counts, final counts and their lists, so it gets a third as many.
+    counts = example_counts(histories, rule, 3 * shuffle_width(histories.sparkSession))
     entry = F.when(F.col("n") > 0, F.struct("domain", F.col("n").cast("int").alias("n")))
     entries = F.sort_array(F.collect_list(entry))
     domains = F.flatten(F.transform(entries, lambda each: F.array_repeat(each.domain, each.n)))
-    return example_counts(histories, rule).groupBy(*EXAMPLE).agg(domains.alias("domains"))
+    return counts.groupBy(*EXAMPLE).agg(domains.alias("domains"))
 
 
 def url_hosts(histories: DataFrame) -> DataFrame:
